@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from forecast_panel.schema import TRUE_FLAGS
 
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A whole number, optionally written with a zero fraction such as 2024.0.
-WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?\z"
 # An ISO calendar date, yyyy-MM-dd.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Leading or trailing white space.
 EDGE_SPACE = r"^\s+|\s+$"
 
