@@ -19,8 +19,8 @@ PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?\z"
 # An ISO calendar date, yyyy-MM-dd.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# Leading or trailing white space.
-EDGE_SPACE = r"^\s+|\s+$"
+# White-space characters removed at both ends of flags and kinds.
+WHITESPACE = " \t\n\r\f\u000b"
 
 
 def blank_to_null(c: Column) -> Column:
@@ -30,7 +30,7 @@ def blank_to_null(c: Column) -> Column:
 
 def strip(c: Column) -> Column:
     """Remove white space (spaces, tabs, line breaks) at both ends."""
-    return F.regexp_replace(c, EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def parse_iso_date(c: Column) -> Column:
@@ -45,8 +45,7 @@ def parse_flag(c: Column) -> Column:
 
 def parse_whole_year(c: Column) -> Column:
     """Whole-number text such as 2024 or 2024.0 as an int; fractions and words give NULL."""
-    integer_part = F.regexp_replace(c, r"\.0+$", "")
-    return F.when(c.rlike(WHOLE_NUMBER), integer_part.try_cast("int"))
+    return F.when(c.rlike(WHOLE_NUMBER), c.try_cast("double").try_cast("int"))
 
 
 def parse_plain_number(c: Column) -> Column:
