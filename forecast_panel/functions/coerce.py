@@ -35,7 +35,7 @@ def strip(c: Column) -> Column:
 
 def parse_iso_date(c: Column) -> Column:
     """Text of the exact form yyyy-MM-dd naming a real calendar date, else NULL."""
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE), c.try_cast("date"))
 
 
 def parse_flag(c: Column) -> Column:
