@@ -55,6 +55,17 @@ def latest_vintage(panel: DataFrame) -> DataFrame:
     return out.select(*LATEST_COLUMNS)
 
 
+def snapshot_slice(latest: DataFrame, years, indicator: str | None = None) -> DataFrame:
+    """Restrict current rows to some target years and, optionally, one indicator.
+
+    The filter is on pass-through columns, so it reaches the Parquet scan.
+    """
+    rows = latest.filter(F.col("target_year").isin(list(years)))
+    if indicator is not None:
+        rows = rows.filter(F.col("indicator") == indicator)
+    return rows
+
+
 def latest_as_of(panel: DataFrame, as_of: dt.date | str) -> DataFrame:
     """What each forecaster expected on ``as_of``: its newest forecast published by then."""
     day = F.lit(as_of).cast("date")

@@ -117,3 +117,35 @@ def test_error_grade(spark, error, severity, grade):
     row = scoring.error_grade(df).first()
     assert (None if row["severity"] is None else round(row["severity"], 6)) == severity
     assert row["grade"] == grade
+
+
+def test_indicator_lookup_defaults_for_unknown_keys(spark):
+    df = spark.createDataFrame([("gdp_growth",), ("house_prices",)], "indicator string")
+    got = by_key(reports.indicator_lookup(df, catalog(spark)).collect(), "indicator")
+    assert (got["gdp_growth"]["label"], got["gdp_growth"]["decimals"]) == ("Output growth", 1)
+    assert (got["house_prices"]["label"], got["house_prices"]["catalog_unit"], got["house_prices"]["decimals"]) == (
+        "house_prices",
+        "",
+        1,
+    )
+
+
+def test_formatted_detail_table(spark):
+    panel = clean_panel(spark)
+    cat = catalog(spark)
+    agencies = reports.ordered_institutions(panel, roster(spark))
+    grid = reports.detail_grid(latest.latest_vintage(panel), agencies, ["gdp_growth", "policy_rate"], 2024)
+    shares = spark.createDataFrame([("gdp_growth", 2024, 100.0)], "indicator string, year int, share double")
+    actuals = reports.base_year_actuals(panel, roster(spark), 2023)
+    table = reports.detail_table(grid, cat, shares, actuals, [("A", 0), ("B", 1), ("C", 2)], 2024)
+    cols = [f"{y} {a}" for y in (2024, 2025) for a in ("A", "B", "C")]
+    text = by_key(reports.format_detail_table(table, cat, cols).collect(), "indicator")
+    assert text["gdp_growth"]["share_of_output"] == "100%"
+    assert text["gdp_growth"]["2024 A"] == "2.0" and text["gdp_growth"]["2024 C"] == ""
+    assert text["policy_rate"]["label"].startswith("    ") and text["policy_rate"]["2024 A"] == "2.25"
+    assert text["gdp_growth"]["2023_actual"] == "1.8"
+
+
+def test_snapshot_slice(spark):
+    rows = latest.snapshot_slice(latest.latest_vintage(clean_panel(spark)), [2025], "gdp_growth").collect()
+    assert sorted((r["institution"], r["value"]) for r in rows) == [("A", 3.0), ("B", 1.5)]
