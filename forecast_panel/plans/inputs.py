@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from forecast_panel.operators.latest import latest_vintage
+from forecast_panel.schema import OUTTURN_SCHEMA, RAW_PANEL_SCHEMA
 from forecast_panel.operators.scoring import annual_growth
 from forecast_panel.sources import tables
 from forecast_panel.sources.outturns import outturn_load
@@ -15,8 +16,8 @@ from forecast_panel.sources.panel import panel_load
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed forecast rows, all text."""
-    return tables.read_table(spark, data_dir, tables.FORECAST_ROWS)
+    """The landed forecast rows, all text; an empty table when none have landed."""
+    return tables.read_table_or_empty(spark, data_dir, tables.FORECAST_ROWS, RAW_PANEL_SCHEMA)
 
 
 def panel(spark: SparkSession, data_dir: str, keep_landing: bool = False) -> DataFrame:
@@ -44,8 +45,9 @@ def roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outturns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarterly outturns with parsed periods."""
-    return outturn_load(tables.read_table(spark, data_dir, tables.OUTTURN_QUARTERS))
+    """Quarterly outturns with parsed periods; no rows when the series has not landed."""
+    raw = tables.read_table_or_empty(spark, data_dir, tables.OUTTURN_QUARTERS, OUTTURN_SCHEMA)
+    return outturn_load(raw)
 
 
 def growth(spark: SparkSession, data_dir: str) -> DataFrame:

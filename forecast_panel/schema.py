@@ -90,3 +90,11 @@ REJECTED_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+
+OUTTURN_SCHEMA = T.StructType(
+    [
+        T.StructField("indicator", T.StringType()),
+        T.StructField("period", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+    ]
+)

@@ -94,3 +94,17 @@ def test_csv_round_trip(spark, tmp_path):
     landed = read_landed_csv(spark, out, multiline=True)
     assert landed.count() == len(notes)
     assert read_landed_csv(spark, str(tmp_path / "missing")).count() == 0
+
+
+def test_missing_tables_give_empty_results(spark, tmp_path):
+    from forecast_panel.plans import consensus, loading, quality
+
+    empty = str(tmp_path / "nothing_landed")
+    assert loading.panel_load(spark, empty).count() == 0
+    assert loading.outturn_load(spark, empty).count() == 0
+    assert consensus.consensus_monthly(spark, empty).count() == 0
+    profile = loading.panel_profile(spark, empty).first()
+    assert (profile["rows"], profile["latest_vintage"]) == (0, None)
+    assert loading.rejected_rows(spark, empty).count() == 0
+    # The catalogue is still needed for the indicator check.
+    assert quality.check_unknown_kind(spark, empty).count() == 0
