@@ -42,7 +42,9 @@ def forecast_comparison(latest: DataFrame, catalog: DataFrame) -> DataFrame:
         [F.col("value").asc_nulls_last(), F.col("institution").asc_nulls_last()],
         name="rank",
     )
-    out = ranked.join(_slice_stats(latest), on=list(SLICE), how="inner").join(
+    # Statistics come from the ranked rows, which are read back from their
+    # checkpoint, so the panel is scanned and reduced only once.
+    out = ranked.join(_slice_stats(ranked), on=list(SLICE), how="inner").join(
         labels, on="indicator", how="left"
     )
     return out.select(

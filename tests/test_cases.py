@@ -149,3 +149,16 @@ def test_formatted_detail_table(spark):
 def test_snapshot_slice(spark):
     rows = latest.snapshot_slice(latest.latest_vintage(clean_panel(spark)), [2025], "gdp_growth").collect()
     assert sorted((r["institution"], r["value"]) for r in rows) == [("A", 3.0), ("B", 1.5)]
+
+
+def test_detail_table_can_hide_empty_agencies(spark):
+    import os
+
+    from forecast_panel.plans import reports as report_jobs
+    from tests.conftest import data_root
+
+    path = os.path.join(data_root(), "sf0.001")
+    full = report_jobs.detail_comparison_table(spark, path)
+    hidden = report_jobs.detail_comparison_table(spark, path, hide_empty=True)
+    assert full.count() == hidden.count() == 30
+    assert len(hidden.columns) < len(full.columns)
