@@ -27,3 +27,13 @@ def test_load_writes_panel_partitioned_by_year(spark, tmp_path):
     folder = os.path.join(data_root(), "sf0.001")
     cli.load(spark, folder, str(tmp_path / "typed"))
     assert any(p.startswith("target_year=") for p in os.listdir(tmp_path / "typed" / "panel"))
+
+
+def test_gate_passes_clean_panel_with_profile(spark, tmp_path, capsys):
+    from tests.panel_cases import CLEAN_ROWS, catalog, raw_frame
+
+    clean = tmp_path / "clean"
+    raw_frame(spark, CLEAN_ROWS).write.parquet(str(clean / "forecast_rows.parquet"))
+    catalog(spark).write.parquet(str(clean / "indicator_catalog.parquet"))
+    assert cli.check(spark, str(clean), None) == 0
+    assert '"rows": "13"' in capsys.readouterr().out

@@ -108,3 +108,28 @@ def test_missing_tables_give_empty_results(spark, tmp_path):
     assert loading.rejected_rows(spark, empty).count() == 0
     # The catalogue is still needed for the indicator check.
     assert quality.check_unknown_kind(spark, empty).count() == 0
+
+
+def test_header_only_and_empty_csv_files(spark, tmp_path):
+    header_only = tmp_path / "header_only.csv"
+    header_only.write_text("institution,vintage,target_year,indicator,value\n")
+    zero_bytes = tmp_path / "zero.csv"
+    zero_bytes.write_text("")
+    for path in (header_only, zero_bytes):
+        raw = read_landed_csv(spark, str(path))
+        typed = panel_load(raw)
+        assert typed.count() == 0
+        assert typed.schema == PANEL_SCHEMA or [f.name for f in typed.schema] == [f.name for f in PANEL_SCHEMA]
+
+
+def test_csv_columns_bind_by_name(spark, tmp_path):
+    # Made-up landed file: columns reordered, one missing, one extra.
+    path = tmp_path / "round.csv"
+    path.write_text(
+        "indicator,value,institution,extra,vintage,target_year,kind\n"
+        "gdp_growth,2.5,A,ignored,2024-01-15,2024.0, Forecast \n"
+    )
+    row = panel_load(read_landed_csv(spark, str(path))).first()
+    assert (row["institution"], row["target_year"], row["kind"], row["value"], row["note"]) == (
+        "A", 2024, "forecast", 2.5, None
+    )
