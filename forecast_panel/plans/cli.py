@@ -5,7 +5,9 @@
     python -m forecast_panel.plans.cli export JOB --data-dir D --out OUT
 
 ``load`` writes the typed panel (partitioned by target_year, so later jobs
-prune whole years) and the quarantine of dropped rows.  ``check`` runs the
+prune whole years) and the quarantine of dropped rows; written into the data
+folder itself, every later job there reads the typed panel instead of
+parsing the landed text again.  ``check`` runs the
 validation gate: it writes the report and the rows loading dropped when
 ``--out`` is given, exits 1 listing the problems when any exist, and prints
 the one-row panel profile and exits 0 otherwise.  ``export`` writes one job's
@@ -26,6 +28,7 @@ from forecast_panel.operators import quality as q
 from forecast_panel.operators import snapshot
 from forecast_panel.plans import consensus, current, inputs, loading, revisions, scoring
 from forecast_panel.sources import panel as panel_src
+from forecast_panel.sources import tables
 from forecast_panel.sources.sinks import write_csv, write_table
 
 EXPORTS = {
@@ -38,9 +41,15 @@ EXPORTS = {
 
 
 def load(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Write the typed panel (with its landing columns) and the quarantine into ``out``.
+
+    With ``out`` equal to ``data_dir`` later jobs on that folder read the typed
+    panel instead of parsing the landed text again.
+    """
     raw = inputs.raw_rows(spark, data_dir)
-    write_table(panel_src.panel_load(raw), os.path.join(out, "panel"), mode="overwrite", partition_by=("target_year",))
-    write_table(panel_src.rejected_rows(raw), os.path.join(out, "quarantine"), mode="overwrite")
+    typed = panel_src.panel_load(raw, keep_landing=True)
+    write_table(typed, tables.table_path(out, inputs.TYPED_PANEL), mode="overwrite", partition_by=("target_year",))
+    write_table(panel_src.rejected_rows(raw), tables.table_path(out, "rejected_rows"), mode="overwrite")
 
 
 def check(spark: SparkSession, data_dir: str, out: str | None) -> int:

@@ -6,9 +6,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from forecast_panel.operators.latest import latest_vintage
-from forecast_panel.schema import OUTTURN_SCHEMA, RAW_PANEL_SCHEMA
+from forecast_panel.schema import OUTTURN_SCHEMA, PANEL_COLUMNS, PANEL_SCHEMA, RAW_PANEL_SCHEMA
 from forecast_panel.operators.scoring import annual_growth
 from forecast_panel.sources import tables
 from forecast_panel.sources.outturns import outturn_load
@@ -20,8 +21,26 @@ def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table_or_empty(spark, data_dir, tables.FORECAST_ROWS, RAW_PANEL_SCHEMA)
 
 
+TYPED_PANEL = "typed_panel"
+TYPED_PANEL_SCHEMA = T.StructType(
+    list(PANEL_SCHEMA.fields)
+    + [T.StructField("source_file", T.StringType()), T.StructField("received_at", T.TimestampType())]
+)
+
+
 def panel(spark: SparkSession, data_dir: str, keep_landing: bool = False) -> DataFrame:
-    """The typed panel of the landed rows."""
+    """The typed panel of the landed rows.
+
+    When the folder holds a typed panel written by ``plans.cli load`` (a
+    ``typed_panel`` table partitioned by target_year), it is read directly:
+    the text is parsed once, and filters on target_year prune whole folders.
+    Otherwise the landed rows are parsed on the fly.
+    """
+    typed_path = tables.table_path(data_dir, TYPED_PANEL)
+    if tables.exists(spark, typed_path):
+        typed = spark.read.schema(TYPED_PANEL_SCHEMA).parquet(typed_path)
+        cols = list(PANEL_COLUMNS) + (["source_file", "received_at"] if keep_landing else [])
+        return typed.select(*cols)
     return panel_load(raw_rows(spark, data_dir), keep_landing=keep_landing)
 
 

@@ -23,10 +23,23 @@ def test_export_writes_csv_with_header(spark, tmp_path):
     assert back.count() == cli.EXPORTS["consensus_monthly"](spark, folder).count()
 
 
-def test_load_writes_panel_partitioned_by_year(spark, tmp_path):
-    folder = os.path.join(data_root(), "sf0.001")
-    cli.load(spark, folder, str(tmp_path / "typed"))
-    assert any(p.startswith("target_year=") for p in os.listdir(tmp_path / "typed" / "panel"))
+def test_load_writes_a_typed_panel_later_jobs_read(spark, tmp_path):
+    import shutil
+
+    from forecast_panel.plans import consensus, revisions
+    from tests.conftest import assert_same_rows
+
+    source = os.path.join(data_root(), "sf0.001")
+    folder = tmp_path / "data"
+    shutil.copytree(source, folder)
+    before = consensus.consensus_monthly(spark, str(folder)).collect()
+    late_before = revisions.out_of_order_rounds(spark, str(folder)).collect()
+    cli.load(spark, str(folder), str(folder))
+    assert any(p.startswith("target_year=") for p in os.listdir(folder / "typed_panel.parquet"))
+    plan = consensus.consensus_monthly(spark, str(folder))._jdf.queryExecution().executedPlan().toString()
+    assert "vintage:date" in plan
+    assert_same_rows(consensus.consensus_monthly(spark, str(folder)).collect(), before, "typed")
+    assert_same_rows(revisions.out_of_order_rounds(spark, str(folder)).collect(), late_before, "typed")
 
 
 def test_gate_passes_clean_panel_with_profile(spark, tmp_path, capsys):
