@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from forecast_panel.operators import quality
@@ -84,7 +82,6 @@ def test_csv_round_trip(spark, tmp_path):
     # Notes made up for the test: commas, quotes, a line break and non-ASCII text.
     notes = ['plain', 'comma, inside', 'quote " inside', 'line\nbreak', 'ünïcödé', None]
     rows = [variant(vintage=f"2024-01-{i + 10}") for i in range(len(notes))]
-    raw = raw_frame(spark, rows).withColumn("idx", F.monotonically_increasing_id())
     panel = panel_load(raw_frame(spark, rows))
     panel = panel.withColumn("note", F.element_at(F.array(*[F.lit(n) for n in notes]), F.dayofmonth("vintage") - 9))
     out = str(tmp_path / "export")
