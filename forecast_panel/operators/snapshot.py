@@ -14,6 +14,9 @@ from forecast_panel.functions.ranking import positions
 from forecast_panel.operators.latest import forecasts_only
 from forecast_panel.schema import SLICE
 
+# Slices (indicator x target year) are bounded: the catalogue and the fixed
+# calendar span limit them, whatever the number of forecasters or rounds.
+
 
 def _slice_stats(latest: DataFrame) -> DataFrame:
     return latest.groupBy(*SLICE).agg(
@@ -41,6 +44,7 @@ def forecast_comparison(latest: DataFrame, catalog: DataFrame) -> DataFrame:
         SLICE,
         [F.col("value").asc_nulls_last(), F.col("institution").asc_nulls_last()],
         name="rank",
+        bounded_groups=True,
     )
     # Statistics come from the ranked rows, which are read back from their
     # checkpoint, so the panel is scanned and reduced only once.
@@ -168,6 +172,7 @@ def canonical_order(panel: DataFrame) -> DataFrame:
             F.col("vintage").asc_nulls_first(),
             F.col("value").desc_nulls_last(),
         ],
+        bounded_groups=True,
     )
     return numbered.select(
         *SLICE, "institution", "vintage", "kind", "value", F.col("pos").cast("int").alias("pos")
