@@ -66,9 +66,14 @@ def coerce_rows(raw: DataFrame, keep_landing: bool = False) -> DataFrame:
 
 
 def _usable(df: DataFrame) -> Column:
-    return F.col("institution").isNotNull() & F.col("vintage").isNotNull() & F.col(
-        "target_year"
-    ).isNotNull() & F.col("indicator").isNotNull()
+    # Cheap NULL tests first: the conjunction stops before the date and year
+    # patterns are evaluated for rows that already fail.
+    return (
+        F.col("institution").isNotNull()
+        & F.col("indicator").isNotNull()
+        & F.col("target_year").isNotNull()
+        & F.col("vintage").isNotNull()
+    )
 
 
 def panel_load(raw: DataFrame, keep_landing: bool = False) -> DataFrame:
