@@ -55,6 +55,19 @@ def latest_vintage(panel: DataFrame) -> DataFrame:
     return out.select(*LATEST_COLUMNS)
 
 
+def pick_slice(df: DataFrame, indicator: str | None = None, target_year: int | None = None) -> DataFrame:
+    """Optionally restrict rows to one indicator and/or one target year.
+
+    Every slice-oriented operator accepts these pickers; without them it
+    computes all slices in one job.  The filters reach the Parquet scan.
+    """
+    if indicator is not None:
+        df = df.filter(F.col("indicator") == indicator)
+    if target_year is not None:
+        df = df.filter(F.col("target_year") == target_year)
+    return df
+
+
 def snapshot_slice(latest: DataFrame, years, indicator: str | None = None) -> DataFrame:
     """Restrict current rows to some target years and, optionally, one indicator.
 

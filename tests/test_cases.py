@@ -162,3 +162,14 @@ def test_detail_table_can_hide_empty_agencies(spark):
     hidden = report_jobs.detail_comparison_table(spark, path, hide_empty=True)
     assert full.count() == hidden.count() == 30
     assert len(hidden.columns) < len(full.columns)
+
+
+def test_slice_pickers_match_the_all_slice_results(spark):
+    from forecast_panel.operators import revisions as revision_ops
+    from tests.conftest import assert_same_rows
+
+    panel = clean_panel(spark)
+    whole = consensus.consensus_monthly(panel).filter("indicator = 'gdp_growth' AND target_year = 2024")
+    assert_same_rows(consensus.consensus_monthly(panel, "gdp_growth", 2024).collect(), whole.collect(), "picked")
+    history = revision_ops.revision_history(panel, target_year=2025).collect()
+    assert {r["target_year"] for r in history} == {2025} and len(history) == 2
