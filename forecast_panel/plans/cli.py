@@ -3,6 +3,7 @@
     python -m forecast_panel.plans.cli load   --data-dir D --out OUT
     python -m forecast_panel.plans.cli check  --data-dir D [--out OUT]
     python -m forecast_panel.plans.cli export JOB --data-dir D --out OUT
+    python -m forecast_panel.plans.cli run    JOB --data-dir D --out OUT [--csv]
 
 ``load`` writes the typed panel (partitioned by target_year, so later jobs
 prune whole years) and the quarantine of dropped rows; written into the data
@@ -12,7 +13,8 @@ validation gate: it writes the report and the rows loading dropped when
 ``--out`` is given, exits 1 listing the problems when any exist, and prints
 the one-row panel profile and exits 0 otherwise.  ``export`` writes one job's
 result as a CSV folder with a header; scoring falls back to the recent
-outturns when nothing can be scored yet.
+outturns when nothing can be scored yet.  ``run`` writes any job's result as
+a Parquet table (or CSV with ``--csv``).
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecast_panel.operators import quality as q
 from forecast_panel.operators import snapshot
-from forecast_panel.plans import consensus, current, inputs, loading, revisions, scoring
+from forecast_panel.plans import cadence, consensus, current, inputs, loading, quality, reports, revisions, scoring
 from forecast_panel.sources import panel as panel_src
 from forecast_panel.sources import tables
 from forecast_panel.sources.sinks import write_csv, write_table
@@ -40,6 +42,33 @@ EXPORTS = {
 }
 
 
+JOB_MODULES = (loading, quality, consensus, current, revisions, scoring, reports, cadence)
+
+
+def job_names() -> list[str]:
+    """Every job that takes (spark, data_dir) and returns a DataFrame."""
+    names = []
+    for module in JOB_MODULES:
+        for name, fn in vars(module).items():
+            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+                names.append(name)
+    return sorted(names)
+
+
+def run_job(spark: SparkSession, job: str, data_dir: str, out: str, csv: bool = False) -> None:
+    """Write one job's result to ``out`` as Parquet, or as CSV with a header."""
+    for module in JOB_MODULES:
+        fn = getattr(module, job, None)
+        if fn is not None and getattr(fn, "__module__", "") == module.__name__:
+            result = fn(spark, data_dir)
+            if csv:
+                write_csv(result, out, mode="overwrite")
+            else:
+                write_table(result, out, mode="overwrite")
+            return
+    raise KeyError(f"unknown job {job!r}")
+
+
 def load(spark: SparkSession, data_dir: str, out: str) -> None:
     """Write the typed panel (with its landing columns) and the quarantine into ``out``.
 
@@ -85,7 +114,10 @@ def main(argv: list[str] | None = None) -> int:
     p_check = sub.add_parser("check")
     p_export = sub.add_parser("export")
     p_export.add_argument("job", choices=sorted(EXPORTS))
-    for p in (p_load, p_check, p_export):
+    p_run = sub.add_parser("run")
+    p_run.add_argument("job", choices=job_names())
+    p_run.add_argument("--csv", action="store_true")
+    for p in (p_load, p_check, p_export, p_run):
         p.add_argument("--data-dir", required=True)
         p.add_argument("--out", required=p is not p_check)
     args = parser.parse_args(argv)
@@ -95,6 +127,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "check":
         return check(spark, args.data_dir, args.out)
+    if args.command == "run":
+        run_job(spark, args.job, args.data_dir, args.out, csv=args.csv)
+        return 0
     print(export(spark, args.job, args.data_dir, args.out))
     return 0
 

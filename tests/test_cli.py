@@ -50,3 +50,12 @@ def test_gate_passes_clean_panel_with_profile(spark, tmp_path, capsys):
     catalog(spark).write.parquet(str(clean / "indicator_catalog.parquet"))
     assert cli.check(spark, str(clean), None) == 0
     assert '"rows": "13"' in capsys.readouterr().out
+
+
+def test_run_writes_any_job(spark, tmp_path):
+    assert "consensus_monthly" in cli.job_names() and "detail_grid" in cli.job_names()
+    assert "inputs" not in cli.job_names()
+    folder = os.path.join(data_root(), "sf0.001")
+    out = str(tmp_path / "spine")
+    cli.run_job(spark, "month_spine", folder, out)
+    assert spark.read.parquet(out).count() == cli.consensus.month_spine(spark, folder).count()
