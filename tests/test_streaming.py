@@ -91,3 +91,21 @@ def test_incremental_merge_resumes_without_loss_or_repeats(spark, tmp_path):
     incremental.append_batches(raw, table, quarantine, progress, interval_days=365)
     merged = incremental.read_merged_panel(spark, table, progress)
     assert_same_rows(merged.collect(), panel_load(raw).collect(), "merged")
+
+
+def test_empty_landing_gives_empty_tables(spark, tmp_path):
+    from forecast_panel.schema import RAW_PANEL_SCHEMA
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    ck = str(tmp_path / "ck")
+    panel_path, quarantine_path = str(tmp_path / "panel"), str(tmp_path / "quarantine")
+    run_until_drained(ingest.start_panel_ingest(landing_stream(spark, str(landing)), panel_path, quarantine_path, ck))
+    assert ingest.read_panel_table(spark, panel_path).count() == 0
+    latest_path = str(tmp_path / "current")
+    run_until_drained([current.start_latest_stream(landing_stream(spark, str(landing)), latest_path, str(tmp_path / "ck2"))])
+    assert current.read_latest_table(spark, latest_path).count() == 0
+    empty = spark.createDataFrame([], RAW_PANEL_SCHEMA)
+    table, quarantine, progress = (str(tmp_path / p) for p in ("t", "q", "p"))
+    assert incremental.append_batches(empty, table, quarantine, progress) == []
+    assert incremental.read_merged_panel(spark, table, progress).count() == 0
