@@ -144,6 +144,25 @@ def resolve_unit(latest: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def resolve_history_unit(panel: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The unit to print with a slice's revision history.
+
+    The first non-NULL unit typed on its forecast rows, ordering by
+    institution then vintage; else the catalogue unit; else the empty string.
+    """
+    first = F.min(
+        F.when(
+            F.col("unit").isNotNull(),
+            F.struct(F.col("institution").alias("i"), F.col("vintage").alias("d"), F.col("unit").alias("u")),
+        )
+    )
+    units = forecasts_only(panel).groupBy(*SLICE).agg(first.alias("_first"))
+    cat = F.broadcast(catalog.select("indicator", F.col("unit").alias("_cat_unit")))
+    return units.join(cat, on="indicator", how="left").select(
+        *SLICE, F.coalesce("_first.u", "_cat_unit", F.lit("")).alias("unit")
+    )
+
+
 def institution_types(panel: DataFrame) -> DataFrame:
     """One type per forecaster: that of its first row in canonical order (may be NULL)."""
     first = F.min(

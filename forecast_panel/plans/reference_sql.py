@@ -352,6 +352,20 @@ LEFT JOIN indicator_catalog c ON c.indicator = s.indicator
 """
 )
 
+HISTORY_UNIT_SQL = _q(
+    """
+SELECT s.indicator, s.target_year, coalesce(u.unit, c.unit, '') AS unit
+FROM (SELECT DISTINCT indicator, target_year FROM fc) s
+LEFT JOIN (
+  SELECT indicator, target_year, unit FROM (
+    SELECT *, row_number() OVER (PARTITION BY indicator, target_year
+                                 ORDER BY institution, vintage, unit) AS rn
+    FROM fc WHERE unit IS NOT NULL) t WHERE rn = 1) u
+  ON u.indicator = s.indicator AND u.target_year = s.target_year
+LEFT JOIN indicator_catalog c ON c.indicator = s.indicator
+"""
+)
+
 INSTITUTION_ACTIVITY_SQL = _q(
     """
 SELECT institution, count(*) AS rows, count(DISTINCT vintage) AS rounds,
@@ -626,6 +640,7 @@ def reference_queries() -> dict[str, str]:
         "institution_freshness": INSTITUTION_FRESHNESS_SQL,
         "available_years": AVAILABLE_YEARS_SQL,
         "resolve_unit": RESOLVE_UNIT_SQL,
+        "revision_unit": HISTORY_UNIT_SQL,
         "institution_activity": INSTITUTION_ACTIVITY_SQL,
         "revision_depth": REVISION_DEPTH_SQL,
         "latest_revision": LATEST_REVISION_SQL,
