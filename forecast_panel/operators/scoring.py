@@ -119,6 +119,25 @@ def forecast_accuracy(scored: DataFrame) -> DataFrame:
     )
 
 
+def accuracy_by_indicator(latest: DataFrame, growth: DataFrame) -> DataFrame:
+    """Bias and mean absolute error per forecaster and indicator, for every indicator with outturns.
+
+    Scores each final forecast against realised growth of the same indicator
+    and year (inner match), like ``outturn_scoring`` but for all indicators in
+    one pass; NULL values are skipped.
+    """
+    realised = growth.select("indicator", F.col("year").alias("target_year"), "growth")
+    scored = latest.filter(F.col("value").isNotNull()).join(
+        realised, on=["indicator", "target_year"], how="inner"
+    )
+    error = F.col("value") - F.col("growth")
+    return scored.groupBy("institution", "indicator").agg(
+        F.avg(error).alias("mean_error"),
+        F.avg(F.abs(error)).alias("mean_abs_error"),
+        F.count(F.lit(1)).alias("years"),
+    )
+
+
 def scored_outturns(growth: DataFrame, scored: DataFrame, indicator: str = "gdp_growth") -> DataFrame:
     """Realised growth for the years on which at least one forecast was scored."""
     years = scored.select(F.col("target_year").alias("year"))

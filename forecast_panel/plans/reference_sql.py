@@ -471,6 +471,16 @@ WHERE rank <= 10
 """
 )
 
+ACCURACY_BY_INDICATOR_SQL = _q(
+    """
+SELECT l.institution, l.indicator, avg(l.value - g.growth) AS mean_error,
+       avg(abs(l.value - g.growth)) AS mean_abs_error, count(*) AS years
+FROM latest l JOIN growth g ON g.indicator = l.indicator AND g.year = l.target_year
+WHERE l.value IS NOT NULL
+GROUP BY l.institution, l.indicator
+"""
+)
+
 ACCURACY_BY_HORIZON_SQL = _q(
     """
 SELECT d.indicator, CAST(12 * (d.target_year - year(d.vintage)) + 12 - month(d.vintage) AS INTEGER) AS horizon,
@@ -655,6 +665,7 @@ def reference_queries() -> dict[str, str]:
         "scored_outturns": SCORED_OUTTURNS_SQL,
         "recent_outturns": RECENT_OUTTURNS_SQL,
         "accuracy_by_horizon": ACCURACY_BY_HORIZON_SQL,
+        "accuracy_by_indicator": ACCURACY_BY_INDICATOR_SQL,
         "band_coverage": BAND_COVERAGE_SQL,
         "available_indicators": AVAILABLE_INDICATORS_SQL,
         "ordered_institutions": ORDERED_INSTITUTIONS_SQL,

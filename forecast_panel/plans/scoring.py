@@ -68,6 +68,11 @@ def error_matrix(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_IN
     return s.error_matrix(scored, years)
 
 
+def accuracy_by_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bias and mean absolute error per forecaster and indicator over scorable years."""
+    return s.accuracy_by_indicator(inputs.latest(spark, data_dir), inputs.growth(spark, data_dir))
+
+
 def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of all deduplicated forecasts by months before the year's close."""
     deduped = latest_ops.panel_dedup(inputs.panel(spark, data_dir))
