@@ -7,14 +7,16 @@ before.  Dates are taken in the session time zone, which should stay fixed
 between runs (UTC is the usual choice).  For each pending batch, in order:
 
 1. the rows are coerced and filtered as in ``panel.panel_load``; kept rows are
-   written to ``<table>/batch=k`` and dropped rows, with reasons, to
-   ``<quarantine>/batch=k``, each replacing whatever an interrupted earlier
-   attempt left there;
-2. only then is ``<progress>/batch=k`` written, marking the batch committed.
+   written to a new folder ``<table>/batch=k/attempt=<id>`` and dropped rows,
+   with reasons, to ``<quarantine>/batch=k/attempt=<id>``;
+2. only then is a marker naming that attempt appended to ``<progress>``,
+   committing the batch.
 
-Readers see committed batches only, so a batch is visible all at once or not
+Readers see committed attempts only, so a batch is visible all at once or not
 at all.  A restart resumes after the newest committed batch: a batch that
-failed half-way is rewritten whole and no row is skipped or doubled.  Two
+failed half-way is written again under a new attempt, the unfinished one is
+never read, and nothing already written is deleted or overwritten, so no row
+is skipped or doubled.  Two
 landings of the same file are two sets of rows and both are kept.  The
 filter on ``received_at`` reaches the Parquet scan, so each batch reads only
 the row groups of its time range.
@@ -23,6 +25,7 @@ the row groups of its time range.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +36,10 @@ from forecast_panel.sources.panel import conform_raw, panel_load, rejected_rows
 
 PROGRESS_SCHEMA = T.StructType(
     [
+        T.StructField("batch", T.LongType()),
+        T.StructField("attempt", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
-        T.StructField("batch", T.LongType()),
     ]
 )
 
@@ -89,20 +93,26 @@ def append_batches(
         start = _day(int(b) * interval_days).cast("timestamp")
         end = _day((int(b) + 1) * interval_days).cast("timestamp")
         rows = landed.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
-        panel_load(rows).write.mode("overwrite").parquet(f"{table_path}/batch={b}")
-        rejected_rows(rows).write.mode("overwrite").parquet(f"{quarantine_path}/batch={b}")
-        kept = spark.read.parquet(f"{table_path}/batch={b}").count()
-        marker = spark.createDataFrame([(kept, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "rows long, committed_at timestamp")
-        marker.write.mode("overwrite").parquet(f"{progress_path}/batch={b}")
+        attempt = uuid.uuid4().hex
+        data_path = f"{table_path}/batch={b}/attempt={attempt}"
+        panel_load(rows).write.mode("errorifexists").parquet(data_path)
+        rejected_rows(rows).write.mode("errorifexists").parquet(f"{quarantine_path}/batch={b}/attempt={attempt}")
+        kept = spark.read.parquet(data_path).count()
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        marker = spark.createDataFrame([(int(b), attempt, kept, now)], PROGRESS_SCHEMA)
+        marker.write.mode("append").parquet(progress_path)
         committed.append(b)
     return committed
 
 
 def read_merged_panel(spark: SparkSession, table_path: str, progress_path: str) -> DataFrame:
-    """The typed panel rows of all committed batches."""
+    """The typed panel rows of all committed batches (one committed attempt per batch)."""
     if not _exists(spark, table_path):
         return spark.createDataFrame([], PANEL_SCHEMA)
-    schema = T.StructType(list(PANEL_SCHEMA.fields) + [T.StructField("batch", T.LongType())])
+    schema = T.StructType(
+        list(PANEL_SCHEMA.fields)
+        + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+    )
     rows = spark.read.schema(schema).parquet(table_path)
-    done = committed_batches(spark, progress_path).select("batch")
-    return rows.join(F.broadcast(done), on="batch", how="left_semi").select(*PANEL_COLUMNS)
+    done = committed_batches(spark, progress_path).select("batch", "attempt")
+    return rows.join(F.broadcast(done), on=["batch", "attempt"], how="left_semi").select(*PANEL_COLUMNS)

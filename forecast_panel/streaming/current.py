@@ -10,11 +10,13 @@ the slices it carries:
   vintage (larger value, NULL last, on a tie), so a late round never
   overrides a newer one, and replaying a batch after a restart changes
   nothing.
-* ``start_consensus_stream`` appends the batch's forecast rows to a state
-  table under a folder named by the batch id (rewritten whole on a replay,
-  so a restart never doubles rows) and recomputes the consensus of the
-  touched slices from the state, replacing their partitions of the result.
-  Late rounds therefore revise the months they affect.
+* ``start_consensus_stream`` writes the batch's forecast rows to a new state
+  folder for the batch and attempt, then appends a marker naming that
+  attempt; state readers keep only each batch's latest marked attempt, so a
+  replayed batch never doubles rows and nothing written is deleted.  It then
+  recomputes the consensus of the touched slices from the state, replacing
+  their partitions of the result.  Late rounds therefore revise the months
+  they affect.
 
 Partition overwrites use Spark's dynamic partition-overwrite mode, which
 replaces only the partitions present in the written DataFrame.
@@ -22,7 +24,9 @@ replaces only the partitions present in the written DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +42,15 @@ from forecast_panel.streaming.landing import path_exists
 LATEST_SCHEMA = T.StructType([PANEL_SCHEMA[c] for c in LATEST_COLUMNS])
 STATE_COLUMNS = ("institution", "indicator", "target_year", "vintage", "kind", "value")
 STATE_SCHEMA = T.StructType(
-    [PANEL_SCHEMA[c] for c in STATE_COLUMNS] + [T.StructField("batch", T.LongType())]
+    [PANEL_SCHEMA[c] for c in STATE_COLUMNS]
+    + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+)
+MARKER_SCHEMA = T.StructType(
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
 )
 CONSENSUS_SCHEMA = T.StructType(
     [
@@ -129,17 +141,28 @@ def start_consensus_stream(
     spark = landed.sparkSession
     typed = forecasts_only(panel_load(landed)).select(*STATE_COLUMNS)
 
+    rows_path = os.path.join(state_path, "rows")
+    markers_path = os.path.join(state_path, "markers")
+
     def recompute(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        attempt = uuid.uuid4().hex
         (
-            rows.write.mode("overwrite")
+            batch.write.mode("errorifexists")
             .partitionBy(*SLICE)
-            .parquet(os.path.join(state_path, f"batch={batch_id}"))
+            .parquet(os.path.join(rows_path, f"batch={batch_id}", f"attempt={attempt}"))
         )
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        marker = spark.createDataFrame([(int(batch_id), attempt, now)], MARKER_SCHEMA)
+        marker.write.mode("append").parquet(markers_path)
         slices = _slices_of(batch).persist()
         keys = [(r["indicator"], r["target_year"]) for r in slices.collect()]
         if keys:
-            state = spark.read.schema(STATE_SCHEMA).option("basePath", state_path).parquet(state_path)
+            markers = spark.read.schema(MARKER_SCHEMA).parquet(markers_path)
+            current_attempts = F.broadcast(
+                markers.groupBy("batch").agg(F.max_by("attempt", "written_at").alias("attempt"))
+            )
+            state = spark.read.schema(STATE_SCHEMA).option("basePath", rows_path).parquet(rows_path)
+            state = state.join(current_attempts, on=["batch", "attempt"], how="left_semi")
             touched = _restrict(state, slices, keys)
             _overwrite_slices(consensus_monthly(touched), result_path)
         slices.unpersist()

@@ -8,7 +8,6 @@ drained, receive the remaining files and resume from their checkpoints.
 from __future__ import annotations
 
 import os
-import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,12 +84,19 @@ def test_incremental_merge_resumes_without_loss_or_repeats(spark, tmp_path):
     table, quarantine, progress = (str(tmp_path / p) for p in ("panel", "quarantine", "progress"))
     first = incremental.append_batches(raw, table, quarantine, progress, interval_days=365, max_batches=3)
     assert len(first) == 3
-    # A run that stopped after writing the next batch's rows but before committing it.
-    pending = incremental.append_batches(raw, table, quarantine, progress, interval_days=365, max_batches=1)
-    shutil.rmtree(os.path.join(progress, f"batch={pending[0]}"))
-    incremental.append_batches(raw, table, quarantine, progress, interval_days=365)
-    merged = incremental.read_merged_panel(spark, table, progress)
+    # A run that stopped after writing the next batch's rows but before committing it:
+    # its rows are written under an attempt no marker names.
+    (nxt,) = incremental.append_batches(raw, table, quarantine, progress, interval_days=365, max_batches=1)
+    markers = spark.read.parquet(progress)
+    kept_markers = markers.filter(markers["batch"] != nxt)
+    staged = str(tmp_path / "progress_without_last")
+    kept_markers.write.parquet(staged)
+    resumed = incremental.append_batches(raw, table, quarantine, staged, interval_days=365)
+    assert resumed[0] == nxt
+    merged = incremental.read_merged_panel(spark, table, staged)
     assert_same_rows(merged.collect(), panel_load(raw).collect(), "merged")
+    again = incremental.append_batches(raw, table, quarantine, staged, interval_days=365)
+    assert again == []
 
 
 def test_empty_landing_gives_empty_tables(spark, tmp_path):
