@@ -1,12 +1,13 @@
 """Streaming upkeep of the current forecasts and of the monthly consensus.
 
 Both jobs process each micro-batch with ``foreachBatch`` and keep their
-tables partitioned by slice (indicator, target_year), so a batch touches only
-the slices it carries:
+tables partitioned by indicator, so a batch rewrites only the indicators it
+carries (one folder per indicator keeps files few and large; a finer
+layout per target year would multiply small files):
 
-* ``start_latest_stream`` upserts the current table: for every slice in the
-  batch it merges the stored current rows with the batch's newest rows per
-  series and rewrites those slice partitions.  The merge keeps the newest
+* ``start_latest_stream`` upserts the current table: for every indicator in
+  the batch it merges the stored current rows with the batch's newest rows
+  per series and rewrites those indicator partitions.  The merge keeps the newest
   vintage (larger value, NULL last, on a tie), so a late round never
   overrides a newer one, and replaying a batch after a restart changes
   nothing.
@@ -14,8 +15,8 @@ the slices it carries:
   folder for the batch and attempt, then appends a marker naming that
   attempt; state readers keep only each batch's latest marked attempt, so a
   replayed batch never doubles rows and nothing written is deleted.  It then
-  recomputes the consensus of the touched slices from the state, replacing
-  their partitions of the result.  Late rounds therefore revise the months
+  recomputes the consensus of every slice of the touched indicators from the
+  state, replacing their partitions of the result.  Late rounds therefore revise the months
   they affect.
 
 Partition overwrites use Spark's dynamic partition-overwrite mode, which
@@ -35,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecast_panel.operators.consensus import CONSENSUS_COLUMNS, consensus_monthly
 from forecast_panel.operators.latest import LATEST_COLUMNS, forecasts_only, latest_vintage
-from forecast_panel.schema import PANEL_SCHEMA, SLICE
+from forecast_panel.schema import PANEL_SCHEMA
 from forecast_panel.sources.panel import panel_load
 from forecast_panel.streaming.landing import path_exists
 
@@ -66,28 +67,24 @@ CONSENSUS_SCHEMA = T.StructType(
 )
 
 
-def _slices_of(batch: DataFrame) -> DataFrame:
-    """The (indicator, target_year) pairs a batch touches, with partition-pruning filters."""
-    return batch.select(*SLICE).distinct()
+def _indicators_of(batch: DataFrame) -> list[str]:
+    """The indicators a batch touches (bounded by the catalogue and a few unknown keys)."""
+    return sorted(r["indicator"] for r in batch.select("indicator").distinct().collect())
 
 
-def _restrict(table: DataFrame, slices: DataFrame, keys: list) -> DataFrame:
-    """Rows of ``table`` in the touched slices.
+def _restrict(table: DataFrame, indicators: list[str]) -> DataFrame:
+    """Rows of ``table`` for the touched indicators; the filter prunes partition folders."""
+    return table.filter(F.col("indicator").isin(indicators))
 
-    The ``isin`` filters on the partition columns prune the table's folders;
-    the semi join then keeps exactly the touched pairs.
-    """
-    indicators = sorted({k[0] for k in keys})
-    years = sorted({k[1] for k in keys})
-    pruned = table.filter(F.col("indicator").isin(indicators) & F.col("target_year").isin(years))
-    return pruned.join(F.broadcast(slices), on=list(SLICE), how="left_semi")
 
-
-def _overwrite_slices(df: DataFrame, path: str) -> None:
+def _overwrite_indicators(df: DataFrame, path: str) -> None:
+    # Clustering by indicator first writes one file per indicator folder
+    # instead of one per task and indicator.
     (
-        df.write.mode("overwrite")
+        df.repartition("indicator")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*SLICE)
+        .partitionBy("indicator")
         .parquet(path)
     )
 
@@ -114,17 +111,15 @@ def start_latest_stream(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         candidates = latest_vintage(batch)
-        slices = _slices_of(candidates).persist()
-        keys = [(r["indicator"], r["target_year"]) for r in slices.collect()]
-        if keys:
+        indicators = _indicators_of(candidates)
+        if indicators:
             rows = candidates
             if path_exists(spark, current_path):
                 stored = spark.read.schema(LATEST_SCHEMA).parquet(current_path)
-                rows = rows.unionByName(_restrict(stored, slices, keys))
+                rows = rows.unionByName(_restrict(stored, indicators))
             as_panel = rows.withColumn("kind", F.lit("forecast"))
             merged = latest_vintage(as_panel).checkpoint(eager=True)
-            _overwrite_slices(merged, current_path)
-        slices.unpersist()
+            _overwrite_indicators(merged, current_path)
 
     return _writer(typed, checkpoint_dir, available_now, processing_time).foreachBatch(upsert).start()
 
@@ -147,25 +142,23 @@ def start_consensus_stream(
     def recompute(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         (
-            batch.write.mode("errorifexists")
-            .partitionBy(*SLICE)
+            batch.repartition("indicator")
+            .write.mode("errorifexists")
+            .partitionBy("indicator")
             .parquet(os.path.join(rows_path, f"batch={batch_id}", f"attempt={attempt}"))
         )
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         marker = spark.createDataFrame([(int(batch_id), attempt, now)], MARKER_SCHEMA)
         marker.write.mode("append").parquet(markers_path)
-        slices = _slices_of(batch).persist()
-        keys = [(r["indicator"], r["target_year"]) for r in slices.collect()]
-        if keys:
+        indicators = _indicators_of(batch)
+        if indicators:
             markers = spark.read.schema(MARKER_SCHEMA).parquet(markers_path)
             current_attempts = F.broadcast(
                 markers.groupBy("batch").agg(F.max_by("attempt", "written_at").alias("attempt"))
             )
             state = spark.read.schema(STATE_SCHEMA).option("basePath", rows_path).parquet(rows_path)
             state = state.join(current_attempts, on=["batch", "attempt"], how="left_semi")
-            touched = _restrict(state, slices, keys)
-            _overwrite_slices(consensus_monthly(touched), result_path)
-        slices.unpersist()
+            _overwrite_indicators(consensus_monthly(_restrict(state, indicators)), result_path)
 
     return _writer(typed, checkpoint_dir, available_now, processing_time).foreachBatch(recompute).start()
 
