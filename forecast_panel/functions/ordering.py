@@ -21,15 +21,3 @@ def newest_row(vintage: str | Column, value: str | Column, *payload: Column) ->
     v = F.col(vintage) if isinstance(vintage, str) else vintage
     x = F.col(value) if isinstance(value, str) else value
     return F.struct(v.alias("vintage"), x.alias("value"), *payload)
-
-
-def value_desc_nulls_last(value: str | Column) -> list[Column]:
-    """Ascending key parts that order by value descending with NULL last."""
-    x = F.col(value) if isinstance(value, str) else value
-    return [x.isNull().alias("_value_missing"), (-x).alias("_value_negated")]
-
-
-def value_asc_nulls_last(value: str | Column) -> list[Column]:
-    """Ascending key parts that order by value ascending with NULL last."""
-    x = F.col(value) if isinstance(value, str) else value
-    return [x.isNull().alias("_value_missing"), x.alias("_value")]

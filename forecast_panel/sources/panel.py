@@ -18,9 +18,7 @@ from forecast_panel.functions import coerce
 from forecast_panel.schema import (
     LANDING_COLUMNS,
     PANEL_COLUMNS,
-    PANEL_SCHEMA,
     RAW_PANEL_SCHEMA,
-    REJECTED_SCHEMA,
 )
 
 _KEY_CHECKS = ("institution", "vintage", "target_year", "indicator")
@@ -107,15 +105,6 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def empty_panel(spark: SparkSession) -> DataFrame:
-    """An empty typed panel, for a missing or header-only source."""
-    return spark.createDataFrame([], PANEL_SCHEMA)
-
-
-def empty_rejected(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REJECTED_SCHEMA)
-
-
 def read_landed_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read landed CSV files by header name, every column as text.
 
