@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from forecast_panel.functions.checkpoints import require_checkpoint_dir
 from forecast_panel.operators.latest import latest_vintage
 from forecast_panel.schema import OUTTURN_SCHEMA, PANEL_COLUMNS, PANEL_SCHEMA, RAW_PANEL_SCHEMA
 from forecast_panel.operators.scoring import annual_growth
@@ -80,15 +81,7 @@ def shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder: streaming and incremental "
-            "jobs keep their state and output tables there"
-        )
-    return root
+    return spark.conf.get("spark.checkpoint.dir", None) or require_checkpoint_dir(spark)
 
 
 def work_folder(spark: SparkSession, job: str) -> str:

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from forecast_panel.functions.checkpoints import reliable_checkpoint
 from forecast_panel.operators.consensus import CONSENSUS_COLUMNS, consensus_monthly
 from forecast_panel.operators.latest import LATEST_COLUMNS, forecasts_only, latest_vintage
 from forecast_panel.schema import PANEL_SCHEMA
@@ -118,7 +119,7 @@ def start_latest_stream(
                 stored = spark.read.schema(LATEST_SCHEMA).parquet(current_path)
                 rows = rows.unionByName(_restrict(stored, indicators))
             as_panel = rows.withColumn("kind", F.lit("forecast"))
-            merged = latest_vintage(as_panel).checkpoint(eager=True)
+            merged = reliable_checkpoint(latest_vintage(as_panel))
             _overwrite_indicators(merged, current_path)
 
     return _writer(typed, checkpoint_dir, available_now, processing_time).foreachBatch(upsert).start()

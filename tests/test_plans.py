@@ -53,3 +53,9 @@ def test_positions_match_row_number(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     whole = positions(df, [], [F.col("g").asc_nulls_first(), F.col("i").asc()])
     assert sorted(r["pos"] for r in whole.collect()) == list(range(1, df.count() + 1))
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    from forecast_panel.functions.checkpoints import require_checkpoint_dir
+
+    assert require_checkpoint_dir(spark) == spark.sparkContext.getCheckpointDir()
