@@ -166,3 +166,24 @@ def test_period_labels_follow_cadence(spark, name):
             assert {3: True, 6: q in (1, 3), 12: q == 1}[p["step_months"]]
         else:
             assert r.label == r.period.strftime("%b-%y")
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_consensus_by_type_from_standing_values(spark, name):
+    path = folder(name)
+    carried = consensus.carry_forward(spark, path).toPandas()
+    types = current.institution_types(spark, path).toPandas()
+    merged = carried.merge(types, on="institution", how="left")
+    merged = merged[merged["value"].notna()]
+    merged["institution_type"] = merged["institution_type"].astype(object).where(merged["institution_type"].notna(), "<no type>")
+    expected = {}
+    for key, g in merged.groupby(["indicator", "target_year", "institution_type", "month"]):
+        v = g["value"]
+        expected[key] = (v.mean(), v.median(), v.min(), v.max(), len(v))
+    got = consensus.consensus_by_type(spark, path).toPandas()
+    assert len(got) == len(expected)
+    for r in got.itertuples():
+        key = (r.indicator, r.target_year, r.institution_type if r.institution_type is not None else "<no type>", r.month)
+        mean, median, lo, hi, n = expected[key]
+        assert (r.n, r.min, r.max) == (n, lo, hi)
+        assert r.mean == pytest.approx(mean) and r.median == pytest.approx(median)
