@@ -36,16 +36,28 @@ def conform_raw(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+def _key_columns() -> dict[str, Column]:
+    """The parsed key columns, by name."""
+    text = {c: coerce.blank_to_null(F.col(c)) for c in _KEY_CHECKS}
+    return {
+        "institution": text["institution"],
+        "vintage": coerce.parse_iso_date(text["vintage"]),
+        "target_year": coerce.parse_whole_year(text["target_year"]),
+        "indicator": text["indicator"],
+    }
+
+
 def _typed_columns(keep_landing: bool) -> list[Column]:
     text = {c: coerce.blank_to_null(F.col(c)) for c in PANEL_COLUMNS}
+    keys = _key_columns()
     cols = [
-        text["institution"].alias("institution"),
+        keys["institution"].alias("institution"),
         text["institution_type"].alias("institution_type"),
-        coerce.parse_iso_date(text["vintage"]).alias("vintage"),
+        keys["vintage"].alias("vintage"),
         coerce.parse_flag(text["vintage_approx"]).alias("vintage_approx"),
-        coerce.parse_whole_year(text["target_year"]).alias("target_year"),
+        keys["target_year"].alias("target_year"),
         coerce.clean_kind(text["kind"]).alias("kind"),
-        text["indicator"].alias("indicator"),
+        keys["indicator"].alias("indicator"),
         coerce.parse_plain_number(text["value"]).alias("value"),
         coerce.parse_plain_number(text["low"]).alias("low"),
         coerce.parse_plain_number(text["high"]).alias("high"),
@@ -63,7 +75,7 @@ def coerce_rows(raw: DataFrame, keep_landing: bool = False) -> DataFrame:
     return conform_raw(raw).select(*_typed_columns(keep_landing))
 
 
-def _usable(df: DataFrame) -> Column:
+def _usable() -> Column:
     # Cheap NULL tests first: the conjunction stops before the date and year
     # patterns are evaluated for rows that already fail.
     return (
@@ -81,23 +93,20 @@ def panel_load(raw: DataFrame, keep_landing: bool = False) -> DataFrame:
     With ``keep_landing`` the ``source_file`` and ``received_at`` columns are
     carried along for arrival-order analyses.
     """
-    typed = coerce_rows(raw, keep_landing=keep_landing)
-    return typed.filter(_usable(typed))
+    return coerce_rows(raw, keep_landing=keep_landing).filter(_usable())
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Landed rows that ``panel_load`` drops, with the unusable key columns as the reason."""
-    conformed = conform_raw(raw)
-    typed = conformed.select(
+    typed = _key_columns()
+    checked = conform_raw(raw).select(
         *[F.col(c).alias(f"_raw_{c}") for c in _KEY_CHECKS],
         "source_file",
         "received_at",
-        *_typed_columns(False)[:7],
-    )
-    reason = F.concat_ws(
-        ",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in _KEY_CHECKS]
+        *[typed[c].alias(c) for c in _KEY_CHECKS],
     )
-    return typed.filter(~_usable(typed)).select(
+    reason = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in _KEY_CHECKS])
+    return checked.filter(~_usable()).select(
         *[F.col(f"_raw_{c}").alias(c) for c in _KEY_CHECKS],
         "source_file",
         "received_at",
