@@ -59,3 +59,13 @@ def test_run_writes_any_job(spark, tmp_path):
     out = str(tmp_path / "spine")
     cli.run_job(spark, "month_spine", folder, out)
     assert spark.read.parquet(out).count() == cli.consensus.month_spine(spark, folder).count()
+
+
+def test_main_runs_jobs_and_reports_gate_status(spark, tmp_path):
+    folder = os.path.join(data_root(), "sf0.001")
+    out = str(tmp_path / "years_csv")
+    assert cli.main(["run", "available_years", "--data-dir", folder, "--out", out, "--csv"]) == 0
+    back = spark.read.option("header", True).csv(out)
+    assert back.columns == ["target_year", "has_forecast", "is_newest", "is_oldest"]
+    assert back.count() == cli.current.available_years(spark, folder).count()
+    assert cli.main(["check", "--data-dir", folder]) == 1
