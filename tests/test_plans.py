@@ -59,3 +59,15 @@ def test_checkpoint_folder_comes_from_the_session(spark):
     from forecast_panel.functions.checkpoints import require_checkpoint_dir
 
     assert require_checkpoint_dir(spark) == spark.sparkContext.getCheckpointDir()
+
+
+def test_positions_split_a_hot_group_of_identical_copies(spark):
+    # One group made of thousands of identical rows, as repeated landings of one round would give.
+    hot = spark.range(6000).select(F.lit("hot").alias("g"), F.lit(1.0).alias("v"))
+    cold = spark.range(500).select(F.lit("cold").alias("g"), F.col("id").cast("double").alias("v"))
+    df = hot.unionByName(cold).repartition(6)
+    ranked = positions(df, ["g"], [F.col("v").asc()])
+    per_group = {r["g"]: (r["n"], r["lo"], r["hi"], r["d"]) for r in ranked.groupBy("g").agg(
+        F.count(F.lit(1)).alias("n"), F.min("pos").alias("lo"), F.max("pos").alias("hi"),
+        F.count_distinct("pos").alias("d")).collect()}
+    assert per_group == {"hot": (6000, 1, 6000, 6000), "cold": (500, 1, 500, 500)}
