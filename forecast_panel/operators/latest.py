@@ -44,15 +44,21 @@ def _newest_per_series(rows: DataFrame, payload: tuple[str, ...]) -> DataFrame:
     )
 
 
-def latest_vintage(panel: DataFrame) -> DataFrame:
+# Columns a latest row can carry besides its series, vintage and value.
+LATEST_PAYLOAD = ("vintage_approx", "low", "high", "unit")
+
+
+def latest_vintage(panel: DataFrame, payload: tuple[str, ...] = LATEST_PAYLOAD) -> DataFrame:
     """Each series' forecast row with the newest vintage, kept even when its value is NULL.
 
     Among rows sharing that vintage the larger value wins, NULL last.  The
     operator is idempotent: applied to its own output it changes nothing.
+    ``payload`` names the extra columns a caller needs; columns left out are
+    not read from the scan, since an aggregate keeps every field it carries.
     """
-    payload = ("vintage_approx", "low", "high", "unit")
-    out = _newest_per_series(forecasts_only(panel), payload)
-    return out.select(*LATEST_COLUMNS)
+    out = _newest_per_series(forecasts_only(panel), tuple(payload))
+    wanted = {*SERIES, "vintage", "value", *payload}
+    return out.select(*[c for c in LATEST_COLUMNS if c in wanted])
 
 
 def pick_slice(df: DataFrame, indicator: str | None = None, target_year: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from forecast_panel.functions.checkpoints import require_checkpoint_dir
-from forecast_panel.operators.latest import latest_vintage
+from forecast_panel.operators.latest import LATEST_PAYLOAD, latest_vintage
 from forecast_panel.schema import OUTTURN_SCHEMA, PANEL_COLUMNS, PANEL_SCHEMA, RAW_PANEL_SCHEMA
 from forecast_panel.operators.scoring import annual_growth
 from forecast_panel.sources import tables
@@ -45,9 +45,9 @@ def panel(spark: SparkSession, data_dir: str, keep_landing: bool = False) -> Dat
     return panel_load(raw_rows(spark, data_dir), keep_landing=keep_landing)
 
 
-def latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' current forecast row."""
-    return latest_vintage(panel(spark, data_dir))
+def latest(spark: SparkSession, data_dir: str, payload: tuple[str, ...] = LATEST_PAYLOAD) -> DataFrame:
+    """Each series' current forecast row, with the ``payload`` columns the caller needs."""
+    return latest_vintage(panel(spark, data_dir), payload)
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def annual_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, data_dir: str, indicator: str) -> DataFrame:
-    return s.outturn_scoring(inputs.latest(spark, data_dir), inputs.growth(spark, data_dir), indicator)
+    return s.outturn_scoring(inputs.latest(spark, data_dir, ()), inputs.growth(spark, data_dir), indicator)
 
 
 def outturn_scoring(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
@@ -70,7 +70,7 @@ def error_matrix(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_IN
 
 def accuracy_by_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias and mean absolute error per forecaster and indicator over scorable years."""
-    return s.accuracy_by_indicator(inputs.latest(spark, data_dir), inputs.growth(spark, data_dir))
+    return s.accuracy_by_indicator(inputs.latest(spark, data_dir, ()), inputs.growth(spark, data_dir))
 
 
 def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +81,4 @@ def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often final published ranges contained the realised outturn."""
-    return s.band_coverage(inputs.latest(spark, data_dir), inputs.growth(spark, data_dir))
+    return s.band_coverage(inputs.latest(spark, data_dir, ("low", "high")), inputs.growth(spark, data_dir))

@@ -36,28 +36,36 @@ def conform_raw(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def _key_columns() -> dict[str, Column]:
-    """The parsed key columns, by name."""
-    text = {c: coerce.blank_to_null(F.col(c)) for c in _KEY_CHECKS}
+def _key_usable() -> dict[str, Column]:
+    """Per key column, whether the landed text is usable.
+
+    Institution and indicator are checked on the raw column (present and not
+    empty), so they pass through unchanged and later filters on them still
+    reach the Parquet scan; vintage and target year must parse.
+    """
     return {
-        "institution": text["institution"],
-        "vintage": coerce.parse_iso_date(text["vintage"]),
-        "target_year": coerce.parse_whole_year(text["target_year"]),
-        "indicator": text["indicator"],
+        "institution": F.col("institution").isNotNull() & (F.col("institution") != ""),
+        "vintage": coerce.parse_iso_date(coerce.blank_to_null(F.col("vintage"))).isNotNull(),
+        "target_year": coerce.parse_whole_year(coerce.blank_to_null(F.col("target_year"))).isNotNull(),
+        "indicator": F.col("indicator").isNotNull() & (F.col("indicator") != ""),
     }
 
 
-def _typed_columns(keep_landing: bool) -> list[Column]:
+def _typed_columns(keep_landing: bool, keys_checked: bool = False) -> list[Column]:
     text = {c: coerce.blank_to_null(F.col(c)) for c in PANEL_COLUMNS}
-    keys = _key_columns()
+    if keys_checked:
+        # Usable institution and indicator texts are never empty, so they pass
+        # through as they are and a filter on them still reaches the scan.
+        text["institution"] = F.col("institution")
+        text["indicator"] = F.col("indicator")
     cols = [
-        keys["institution"].alias("institution"),
+        text["institution"].alias("institution"),
         text["institution_type"].alias("institution_type"),
-        keys["vintage"].alias("vintage"),
+        coerce.parse_iso_date(text["vintage"]).alias("vintage"),
         coerce.parse_flag(text["vintage_approx"]).alias("vintage_approx"),
-        keys["target_year"].alias("target_year"),
+        coerce.parse_whole_year(text["target_year"]).alias("target_year"),
         coerce.clean_kind(text["kind"]).alias("kind"),
-        keys["indicator"].alias("indicator"),
+        text["indicator"].alias("indicator"),
         coerce.parse_plain_number(text["value"]).alias("value"),
         coerce.parse_plain_number(text["low"]).alias("low"),
         coerce.parse_plain_number(text["high"]).alias("high"),
@@ -76,14 +84,10 @@ def coerce_rows(raw: DataFrame, keep_landing: bool = False) -> DataFrame:
 
 
 def _usable() -> Column:
-    # Cheap NULL tests first: the conjunction stops before the date and year
-    # patterns are evaluated for rows that already fail.
-    return (
-        F.col("institution").isNotNull()
-        & F.col("indicator").isNotNull()
-        & F.col("target_year").isNotNull()
-        & F.col("vintage").isNotNull()
-    )
+    # Cheap tests on raw text first: the conjunction stops before the date and
+    # year patterns are evaluated for rows that already fail.
+    checks = _key_usable()
+    return checks["institution"] & checks["indicator"] & checks["target_year"] & checks["vintage"]
 
 
 def panel_load(raw: DataFrame, keep_landing: bool = False) -> DataFrame:
@@ -93,24 +97,18 @@ def panel_load(raw: DataFrame, keep_landing: bool = False) -> DataFrame:
     With ``keep_landing`` the ``source_file`` and ``received_at`` columns are
     carried along for arrival-order analyses.
     """
-    return coerce_rows(raw, keep_landing=keep_landing).filter(_usable())
+    rows = conform_raw(raw).filter(_usable())
+    return rows.select(*_typed_columns(keep_landing, keys_checked=True))
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Landed rows that ``panel_load`` drops, with the unusable key columns as the reason."""
-    typed = _key_columns()
-    checked = conform_raw(raw).select(
-        *[F.col(c).alias(f"_raw_{c}") for c in _KEY_CHECKS],
-        "source_file",
-        "received_at",
-        *[typed[c].alias(c) for c in _KEY_CHECKS],
-    )
-    reason = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in _KEY_CHECKS])
-    return checked.filter(~_usable()).select(
-        *[F.col(f"_raw_{c}").alias(c) for c in _KEY_CHECKS],
-        "source_file",
-        "received_at",
-        reason.alias("reason"),
+    checks = _key_usable()
+    reason = F.concat_ws(",", *[F.when(~checks[c], F.lit(c)) for c in _KEY_CHECKS])
+    return (
+        conform_raw(raw)
+        .filter(~_usable())
+        .select(*_KEY_CHECKS, "source_file", "received_at", reason.alias("reason"))
     )
 
 

@@ -37,11 +37,16 @@ def test_plans_stay_in_the_jvm_without_product_joins(spark, job):
         assert node not in plan, f"{job.__name__} plans {node}"
 
 
-def test_filters_and_columns_reach_the_scan(spark):
+def test_filters_and_columns_reach_the_panel_scan(spark):
     folder = os.path.join(data_root(), "sf0.001")
     plan = plan_text(scoring.outturn_scoring(spark, folder))
-    assert "PushedFilters: [IsNotNull(indicator), EqualTo(indicator,gdp_growth)" in plan
-    assert "note" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    panel_scans = [line for line in plan.split("\n") if "FileScan" in line and "vintage" in line]
+    assert panel_scans
+    for scan in panel_scans:
+        assert "EqualTo(indicator,gdp_growth)" in scan
+        read_schema = scan.split("ReadSchema:")[1]
+        for unused in ("note", "source_url", "unit", "low", "high", "vintage_approx"):
+            assert f"{unused}:" not in read_schema
 
 
 def test_positions_match_row_number(spark):
