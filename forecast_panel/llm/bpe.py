@@ -16,6 +16,7 @@ from __future__ import annotations
 import itertools
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -26,8 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: White-space-delimited strings whose tokens a worker remembers.
-REMEMBERED = 400_000
-_SPACE = regex.compile(r"[ \t\n\r]+")
+REMEMBERED = 800_000
+#: str.split takes these for white space, but the tokenizer encodes them.
+_SEPARATORS = {"\x1c", "\x1d", "\x1e", "\x1f"}
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 
 
@@ -49,23 +51,29 @@ class WordBpe:
         self.end = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split = regex.compile(next(s["pattern"]["Regex"] for s in spec["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split"))
+        self.special_starts = {t[0] for t in self.special}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.strings = {i: t for t, i in [*self.vocabulary.items(), *self.special.items()]}
-        self.reach: dict[str, int] = {}  # length of the longest token by its first two characters
+        self.reach: dict[str, int] = {}  # length of the longest token by its first three characters
         for token in self.vocabulary:
             bare = token.removesuffix(self.end)
-            self.reach[bare[:2]] = max(len(bare), self.reach.get(bare[:2], 1))
+            self.reach[bare[:3]] = max(len(bare), self.reach.get(bare[:3], 1))
         self.characters = str.maketrans(dict(enumerate(byte_characters())))
         self.pairs: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Exact encoding: join the adjacent pair of lowest rank, leftmost first, until none is left."""
-        while len(symbols) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(itertools.pairwise(symbols)))
-            if rank == len(self.ranks):
-                break
-            symbols = [*symbols[:at], symbols[at] + symbols[at + 1], *symbols[at + 2 :]]
+        rank, never = self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, never) for pair in itertools.pairwise(symbols)]
+        while ranks and (least := min(ranks)) < never:
+            at = ranks.index(least)
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank((symbols[at - 1], symbols[at]), never)
+            if at < len(ranks):
+                ranks[at] = rank((symbols[at], symbols[at + 1]), never)
         return symbols
 
     def _symbols(self, word: str) -> list[str]:
@@ -79,7 +87,7 @@ class WordBpe:
         ids, at, n = [], 0, len(word)
         find, reach = self.vocabulary.get, self.reach.get
         while at < n:
-            for stop in range(min(n, at + reach(word[at : at + 2], 1)), at, -1):
+            for stop in range(min(n, at + reach(word[at : at + 3], 2)), at, -1):
                 token = find(word[at:stop] + self.end if stop == n else word[at:stop])
                 if token is not None:
                     ids.append(token)
@@ -112,6 +120,9 @@ class WordBpe:
         """Encode strings without white space at which texts may be cut."""
         plan: list[list[str | int]] = []
         for string in strings:
+            if string.isascii() and string.isprintable() and self.special_starts.isdisjoint(string):
+                plan.append(self.split.findall(string.lower()))  # stands for itself in byte characters
+                continue
             parts: list[str | int] = []
             for part in self.special_split.split(string) if self.special_split else [string]:
                 if part in self.special:
@@ -121,16 +132,18 @@ class WordBpe:
                     parts += [w.encode().decode("latin-1").translate(self.characters) for w in self.split.findall(lowered)]
             plan.append(parts)
         words = list({p for parts in plan for p in parts if isinstance(p, str)})
-        ids = dict(zip(words, self.encode_words(words), strict=True))
+        ids: dict[str | int, list[int]] = dict(zip(words, self.encode_words(words), strict=True))
+        ids.update((i, [i]) for i in self.special.values())
         for string, parts in zip(strings, plan, strict=True):
-            self.known[string] = np.array([i for p in parts for i in (ids[p] if isinstance(p, str) else [p])], np.int32).tobytes()
+            found = ids[parts[0]] if len(parts) == 1 else [i for p in parts for i in ids[p]]
+            self.known[string] = array("i", found).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as 32-bit numbers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        cut = [_SPACE.split(t) for t in texts]
-        self._learn(list({s for strings in cut for s in strings} - self.known.keys()))
+        cut = [t.split() if _SEPARATORS.isdisjoint(t) else t.split(" ") for t in texts]
+        self._learn([s for s in set().union(*cut) if s not in self.known])
         return [b"".join(map(self.known.__getitem__, strings)) for strings in cut]
 
     def decode(self, ids: list[int]) -> str:

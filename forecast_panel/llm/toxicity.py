@@ -23,9 +23,9 @@ from forecast_panel.llm.text import Words, lower_ascii_table, span_hashes, word_
 WINDOW, STRIDE = 16, 8
 BUCKETS, INPUTS, WIDTH, HIDDEN = 1 << 13, 4, 8, 8
 #: Windows scored at once.
-CHUNK = 1 << 15
+CHUNK = 1 << 13
 #: Labelled texts of each class that are sampled for training, and their largest length in characters.
-TRAINING_TEXTS, TRAINING_CHARS = 2000, 6000
+TRAINING_TEXTS, TRAINING_CHARS = 1500, 5000
 EPOCHS = 12
 
 _LETTERS = np.zeros(256, bool)
