@@ -140,7 +140,7 @@ def accuracy_by_indicator(latest: DataFrame, growth: DataFrame) -> DataFrame:
 
 def scored_outturns(growth: DataFrame, scored: DataFrame, indicator: str = "gdp_growth") -> DataFrame:
     """Realised growth for the years on which at least one forecast was scored."""
-    years = scored.select(F.col("target_year").alias("year"))
+    years = scored.select(F.col("target_year").alias("year")).distinct()
     realised = growth.filter(F.col("indicator") == indicator)
     return realised.join(years, on="year", how="left_semi").select("year", "growth")
 

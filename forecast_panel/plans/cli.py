@@ -25,10 +25,11 @@ import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecast_panel.operators import quality as q
 from forecast_panel.operators import snapshot
-from forecast_panel.plans import cadence, consensus, current, inputs, loading, quality, reports, revisions, scoring
+from forecast_panel.plans import cadence, consensus, current, inputs, loading, quality, reports, revisions, scoring, streams
 from forecast_panel.sources import panel as panel_src
 from forecast_panel.sources import tables
 from forecast_panel.sources.sinks import write_csv, write_table
@@ -42,7 +43,9 @@ EXPORTS = {
 }
 
 
-JOB_MODULES = (loading, quality, consensus, current, revisions, scoring, reports, cadence)
+#: Tasks, and so files, that share one year of the typed panel.
+WRITERS_PER_YEAR = 16
+JOB_MODULES = (loading, quality, consensus, current, revisions, scoring, reports, cadence, streams)
 
 
 def job_names() -> list[str]:
@@ -55,12 +58,20 @@ def job_names() -> list[str]:
     return sorted(names)
 
 
-def run_job(spark: SparkSession, job: str, data_dir: str, out: str, csv: bool = False) -> None:
-    """Write one job's result to ``out`` as Parquet, or as CSV with a header."""
+def run_job(
+    spark: SparkSession, job: str, data_dir: str, out: str, csv: bool = False, picks: dict | None = None, work: str | None = None
+) -> None:
+    """Write one job's result to ``out`` as Parquet, or as CSV with a header.
+
+    ``picks`` keeps the rows with the given column values; the filter reaches the scan where
+    the job treats those values separately.  ``work`` is the folder a streaming job goes on in.
+    """
     for module in JOB_MODULES:
         fn = getattr(module, job, None)
         if fn is not None and getattr(fn, "__module__", "") == module.__name__:
-            result = fn(spark, data_dir)
+            result = fn(spark, data_dir, work=work) if module is streams else fn(spark, data_dir)
+            for column, value in (picks or {}).items():
+                result = result.filter(F.col(column) == value)
             if csv:
                 write_csv(result, out, mode="overwrite")
             else:
@@ -72,12 +83,12 @@ def run_job(spark: SparkSession, job: str, data_dir: str, out: str, csv: bool =
 def load(spark: SparkSession, data_dir: str, out: str) -> None:
     """Write the typed panel (with its landing columns) and the quarantine into ``out``.
 
-    With ``out`` equal to ``data_dir`` later jobs on that folder read the typed
-    panel instead of parsing the landed text again.
+    The typed panel is a snapshot for other tools; jobs always read the landed rows.
     """
     raw = inputs.raw_rows(spark, data_dir)
     typed = panel_src.panel_load(raw, keep_landing=True)
-    write_table(typed, tables.table_path(out, inputs.TYPED_PANEL), mode="overwrite", partition_by=("target_year",))
+    typed = typed.repartition("target_year", F.pmod(F.xxhash64("institution"), F.lit(WRITERS_PER_YEAR)))
+    write_table(typed, tables.table_path(out, "typed_panel"), mode="overwrite", partition_by=("target_year",))
     write_table(panel_src.rejected_rows(raw), tables.table_path(out, "rejected_rows"), mode="overwrite")
 
 
@@ -117,6 +128,9 @@ def main(argv: list[str] | None = None) -> int:
     p_run = sub.add_parser("run")
     p_run.add_argument("job", choices=job_names())
     p_run.add_argument("--csv", action="store_true")
+    p_run.add_argument("--indicator")
+    p_run.add_argument("--target-year", type=int)
+    p_run.add_argument("--work")
     for p in (p_load, p_check, p_export, p_run):
         p.add_argument("--data-dir", required=True)
         p.add_argument("--out", required=p is not p_check)
@@ -128,7 +142,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "check":
         return check(spark, args.data_dir, args.out)
     if args.command == "run":
-        run_job(spark, args.job, args.data_dir, args.out, csv=args.csv)
+        picks = {c: v for c, v in (("indicator", args.indicator), ("target_year", args.target_year)) if v is not None}
+        run_job(spark, args.job, args.data_dir, args.out, csv=args.csv, picks=picks, work=args.work)
         return 0
     print(export(spark, args.job, args.data_dir, args.out))
     return 0

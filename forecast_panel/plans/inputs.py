@@ -10,38 +10,23 @@ from pyspark.sql import types as T
 
 from forecast_panel.functions.checkpoints import require_checkpoint_dir
 from forecast_panel.operators.latest import LATEST_PAYLOAD, latest_vintage
-from forecast_panel.schema import OUTTURN_SCHEMA, PANEL_COLUMNS, PANEL_SCHEMA, RAW_PANEL_SCHEMA
+from forecast_panel.schema import OUTTURN_SCHEMA, RAW_PANEL_SCHEMA, SHARE_MEASURES
 from forecast_panel.operators.scoring import annual_growth
 from forecast_panel.sources import tables
 from forecast_panel.sources.outturns import outturn_load
-from forecast_panel.sources.panel import panel_load
+from forecast_panel.sources.panel import panel_load, read_landed_csv
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed forecast rows, all text; an empty table when none have landed."""
+    """The landed forecast rows, all text: a Parquet table or, failing that, CSV files; empty when none have landed."""
+    csv_path = os.path.join(data_dir, f"{tables.FORECAST_ROWS}.csv")
+    if not tables.exists(spark, tables.table_path(data_dir, tables.FORECAST_ROWS)) and tables.exists(spark, csv_path):
+        return read_landed_csv(spark, csv_path)
     return tables.read_table_or_empty(spark, data_dir, tables.FORECAST_ROWS, RAW_PANEL_SCHEMA)
 
 
-TYPED_PANEL = "typed_panel"
-TYPED_PANEL_SCHEMA = T.StructType(
-    list(PANEL_SCHEMA.fields)
-    + [T.StructField("source_file", T.StringType()), T.StructField("received_at", T.TimestampType())]
-)
-
-
 def panel(spark: SparkSession, data_dir: str, keep_landing: bool = False) -> DataFrame:
-    """The typed panel of the landed rows.
-
-    When the folder holds a typed panel written by ``plans.cli load`` (a
-    ``typed_panel`` table partitioned by target_year), it is read directly:
-    the text is parsed once, and filters on target_year prune whole folders.
-    Otherwise the landed rows are parsed on the fly.
-    """
-    typed_path = tables.table_path(data_dir, TYPED_PANEL)
-    if tables.exists(spark, typed_path):
-        typed = spark.read.schema(TYPED_PANEL_SCHEMA).parquet(typed_path)
-        cols = list(PANEL_COLUMNS) + (["source_file", "received_at"] if keep_landing else [])
-        return typed.select(*cols)
+    """The typed panel of all rows landed so far."""
     return panel_load(raw_rows(spark, data_dir), keep_landing=keep_landing)
 
 
@@ -76,7 +61,9 @@ def growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, tables.EXPENDITURE_SHARES)
+    """Shares of output by year; none when the table has not landed."""
+    fields = [T.StructField("year", T.IntegerType()), *(T.StructField(m, T.DoubleType()) for m in SHARE_MEASURES)]
+    return tables.read_table_or_empty(spark, data_dir, tables.EXPENDITURE_SHARES, T.StructType(fields))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -22,6 +22,15 @@ def annual_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.growth(spark, data_dir)
 
 
+def scorable(forecasts: DataFrame, growth: DataFrame) -> DataFrame:
+    """Forecasts of the few indicators that have realised growth, so that no others are shuffled."""
+    return forecasts.join(F.broadcast(growth.select("indicator").distinct()), on="indicator", how="left_semi")
+
+
+def _latest(spark: SparkSession, data_dir: str, payload: tuple[str, ...] = ()) -> DataFrame:
+    return latest_ops.latest_vintage(scorable(inputs.panel(spark, data_dir), inputs.growth(spark, data_dir)), payload)
+
+
 def _scored(spark: SparkSession, data_dir: str, indicator: str) -> DataFrame:
     return s.outturn_scoring(inputs.latest(spark, data_dir, ()), inputs.growth(spark, data_dir), indicator)
 
@@ -70,15 +79,16 @@ def error_matrix(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_IN
 
 def accuracy_by_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias and mean absolute error per forecaster and indicator over scorable years."""
-    return s.accuracy_by_indicator(inputs.latest(spark, data_dir, ()), inputs.growth(spark, data_dir))
+    return s.accuracy_by_indicator(_latest(spark, data_dir), inputs.growth(spark, data_dir))
 
 
 def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of all deduplicated forecasts by months before the year's close."""
-    deduped = latest_ops.panel_dedup(inputs.panel(spark, data_dir))
-    return s.accuracy_by_horizon(deduped, inputs.growth(spark, data_dir))
+    growth = inputs.growth(spark, data_dir)
+    deduped = latest_ops.panel_dedup(scorable(inputs.panel(spark, data_dir), growth))
+    return s.accuracy_by_horizon(deduped, growth)
 
 
 def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often final published ranges contained the realised outturn."""
-    return s.band_coverage(inputs.latest(spark, data_dir, ("low", "high")), inputs.growth(spark, data_dir))
+    return s.band_coverage(_latest(spark, data_dir, ("low", "high")), inputs.growth(spark, data_dir))

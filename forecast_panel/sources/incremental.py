@@ -12,11 +12,12 @@ between runs (UTC is the usual choice).  For each pending batch, in order:
 2. only then is a marker naming that attempt appended to ``<progress>``,
    committing the batch.
 
-Readers see committed attempts only, so a batch is visible all at once or not
-at all.  A restart resumes after the newest committed batch: a batch that
-failed half-way is written again under a new attempt, the unfinished one is
-never read, and nothing already written is deleted or overwritten, so no row
-is skipped or doubled.  Two
+The marker also holds how many landed rows the batch had.  A run processes every
+batch that has no marker or has grown since: rows that land later in an old period
+are not missed, as their whole batch is written again under a new attempt.
+Readers see each batch's newest committed attempt only, so a batch is visible all at once or not
+at all, and nothing already written is deleted or overwritten.  Rows without an
+arrival time are a batch of their own.  Two
 landings of the same file are two sets of rows and both are kept.  The
 filter on ``received_at`` reaches the Parquet scan, so each batch reads only
 the row groups of its time range.
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forecast_panel.schema import PANEL_COLUMNS, PANEL_SCHEMA
+from forecast_panel.schema import PANEL_COLUMNS, PANEL_SCHEMA, RAW_PANEL_SCHEMA
 from forecast_panel.sources.panel import conform_raw, panel_load, rejected_rows
 
 PROGRESS_SCHEMA = T.StructType(
@@ -39,11 +40,16 @@ PROGRESS_SCHEMA = T.StructType(
         T.StructField("batch", T.LongType()),
         T.StructField("attempt", T.StringType()),
         T.StructField("rows", T.LongType()),
+        T.StructField("landed", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
 
 
+#: The batch of rows without an arrival time; it comes first.
+UNDATED = -(10**6)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -57,14 +63,17 @@ def _day(offset: int):
 def batch_of(interval_days: int):
     """Expression giving a row's batch number from its arrival date."""
     days = F.datediff(F.to_date("received_at"), _day(0))
-    return F.floor(days / F.lit(interval_days)).cast("long")
+    return F.coalesce(F.floor(days / F.lit(interval_days)).cast("long"), F.lit(UNDATED))
 
 
 def committed_batches(spark: SparkSession, progress_path: str) -> DataFrame:
-    """The batches whose rows are committed."""
+    """The newest committed attempt of each batch."""
     if not _exists(spark, progress_path):
         return spark.createDataFrame([], PROGRESS_SCHEMA)
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
+    markers = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
+    others = [c for c in PROGRESS_SCHEMA.names if c != "batch"]
+    newest = F.max_by(F.struct(*others), F.struct("committed_at", "attempt"))
+    return markers.groupBy("batch").agg(newest.alias("marker")).select("batch", "marker.*")
 
 
 def append_batches(
@@ -82,37 +91,45 @@ def append_batches(
     """
     spark = landed.sparkSession
     landed = conform_raw(landed)
-    done = committed_batches(spark, progress_path).agg(F.max("batch").alias("b")).first()["b"]
-    keyed = landed.withColumn("_batch", batch_of(interval_days))
-    pending_rows = keyed if done is None else keyed.filter(F.col("_batch") > done)
-    pending = [r["_batch"] for r in pending_rows.select("_batch").distinct().orderBy("_batch").collect()]
+    landed_now = landed.groupBy(batch_of(interval_days).alias("batch")).agg(F.count("*").alias("now"))
+    done = committed_batches(spark, progress_path).select("batch", "landed")
+    grown = landed_now.join(done, on="batch", how="left").filter("landed is null or landed <> now")
+    pending = {r["batch"]: r["now"] for r in grown.orderBy("batch").collect()}
     if max_batches is not None:
-        pending = pending[:max_batches]
+        pending = dict(list(pending.items())[:max_batches])
     committed = []
-    for b in pending:
-        start = _day(int(b) * interval_days).cast("timestamp")
-        end = _day((int(b) + 1) * interval_days).cast("timestamp")
-        rows = landed.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
+    for b, landed_rows in pending.items():
+        first = 0 if b == UNDATED else int(b) * interval_days
+        start, end = (_day(day).cast("timestamp") for day in (first, first + interval_days))
+        arrived = (F.col("received_at") >= start) & (F.col("received_at") < end)
+        rows = landed.filter(F.col("received_at").isNull() if b == UNDATED else arrived)
         attempt = uuid.uuid4().hex
         data_path = f"{table_path}/batch={b}/attempt={attempt}"
         panel_load(rows).write.mode("errorifexists").parquet(data_path)
         rejected_rows(rows).write.mode("errorifexists").parquet(f"{quarantine_path}/batch={b}/attempt={attempt}")
         kept = spark.read.parquet(data_path).count()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        marker = spark.createDataFrame([(int(b), attempt, kept, now)], PROGRESS_SCHEMA)
+        marker = spark.createDataFrame([(int(b), attempt, kept, landed_rows, now)], PROGRESS_SCHEMA)
         marker.write.mode("append").parquet(progress_path)
         committed.append(b)
     return committed
 
 
+def _committed_rows(spark: SparkSession, path: str, progress_path: str, schema: T.StructType) -> DataFrame:
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    keys = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+    rows = spark.read.schema(T.StructType([*schema.fields, *keys])).parquet(path)
+    done = committed_batches(spark, progress_path).select("batch", "attempt")
+    return rows.join(F.broadcast(done), on=["batch", "attempt"], how="left_semi").select(*schema.names)
+
+
 def read_merged_panel(spark: SparkSession, table_path: str, progress_path: str) -> DataFrame:
     """The typed panel rows of all committed batches (one committed attempt per batch)."""
-    if not _exists(spark, table_path):
-        return spark.createDataFrame([], PANEL_SCHEMA)
-    schema = T.StructType(
-        list(PANEL_SCHEMA.fields)
-        + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
-    )
-    rows = spark.read.schema(schema).parquet(table_path)
-    done = committed_batches(spark, progress_path).select("batch", "attempt")
-    return rows.join(F.broadcast(done), on=["batch", "attempt"], how="left_semi").select(*PANEL_COLUMNS)
+    return _committed_rows(spark, table_path, progress_path, PANEL_SCHEMA).select(*PANEL_COLUMNS)
+
+
+def read_rejected(spark: SparkSession, quarantine_path: str, progress_path: str) -> DataFrame:
+    """The dropped rows, with reasons, of all committed batches."""
+    schema = rejected_rows(spark.createDataFrame([], RAW_PANEL_SCHEMA)).schema
+    return _committed_rows(spark, quarantine_path, progress_path, schema)

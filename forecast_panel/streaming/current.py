@@ -1,26 +1,17 @@
 """Streaming upkeep of the current forecasts and of the monthly consensus.
 
-Both jobs process each micro-batch with ``foreachBatch`` and keep their
-tables partitioned by indicator, so a batch rewrites only the indicators it
-carries (one folder per indicator keeps files few and large; a finer
-layout per target year would multiply small files):
-
-* ``start_latest_stream`` upserts the current table: for every indicator in
-  the batch it merges the stored current rows with the batch's newest rows
-  per series and rewrites those indicator partitions.  The merge keeps the newest
+Both jobs process each micro-batch with ``foreachBatch`` and keep their results
+in versioned tables, so a stop at any point leaves the last complete state:
+
+* ``start_latest_stream`` merges the stored current rows of the indicators a batch
+  carries with the batch's newest rows per series.  The merge keeps the newest
   vintage (larger value, NULL last, on a tie), so a late round never
-  overrides a newer one, and replaying a batch after a restart changes
-  nothing.
+  overrides a newer one, and replaying a batch changes nothing.
 * ``start_consensus_stream`` writes the batch's forecast rows to a new state
   folder for the batch and attempt, then appends a marker naming that
-  attempt; state readers keep only each batch's latest marked attempt, so a
-  replayed batch never doubles rows and nothing written is deleted.  It then
-  recomputes the consensus of every slice of the touched indicators from the
-  state, replacing their partitions of the result.  Late rounds therefore revise the months
-  they affect.
-
-Partition overwrites use Spark's dynamic partition-overwrite mode, which
-replaces only the partitions present in the written DataFrame.
+  attempt; state readers keep only each batch's latest marked attempt.  It then
+  recomputes the consensus of the slices the batch touches.  Late rounds
+  therefore revise the months they affect.
 """
 
 from __future__ import annotations
@@ -34,12 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from forecast_panel.functions.checkpoints import reliable_checkpoint
 from forecast_panel.operators.consensus import CONSENSUS_COLUMNS, consensus_monthly
 from forecast_panel.operators.latest import LATEST_COLUMNS, forecasts_only, latest_vintage
 from forecast_panel.schema import PANEL_SCHEMA
 from forecast_panel.sources.panel import panel_load
-from forecast_panel.streaming.landing import path_exists
+from forecast_panel.streaming.versioned import SPREAD, VersionedTable
 
 LATEST_SCHEMA = T.StructType([PANEL_SCHEMA[c] for c in LATEST_COLUMNS])
 STATE_COLUMNS = ("institution", "indicator", "target_year", "vintage", "kind", "value")
@@ -78,16 +68,12 @@ def _restrict(table: DataFrame, indicators: list[str]) -> DataFrame:
     return table.filter(F.col("indicator").isin(indicators))
 
 
-def _overwrite_indicators(df: DataFrame, path: str) -> None:
-    # Clustering by indicator first writes one file per indicator folder
-    # instead of one per task and indicator.
-    (
-        df.repartition("indicator")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("indicator")
-        .parquet(path)
-    )
+def _latest_table(path: str) -> VersionedTable:
+    return VersionedTable(path, LATEST_SCHEMA, ("indicator",))
+
+
+def _consensus_table(path: str) -> VersionedTable:
+    return VersionedTable(path, CONSENSUS_SCHEMA, ("indicator", "target_year"))
 
 
 def _writer(df: DataFrame, checkpoint_dir: str, available_now: bool, processing_time: str | None):
@@ -114,13 +100,10 @@ def start_latest_stream(
         candidates = latest_vintage(batch)
         indicators = _indicators_of(candidates)
         if indicators:
-            rows = candidates
-            if path_exists(spark, current_path):
-                stored = spark.read.schema(LATEST_SCHEMA).parquet(current_path)
-                rows = rows.unionByName(_restrict(stored, indicators))
-            as_panel = rows.withColumn("kind", F.lit("forecast"))
-            merged = reliable_checkpoint(latest_vintage(as_panel))
-            _overwrite_indicators(merged, current_path)
+            table = _latest_table(current_path)
+            rows = candidates.unionByName(_restrict(table.read(spark), indicators))
+            merged = latest_vintage(rows.withColumn("kind", F.lit("forecast")))
+            table.replace(merged, candidates, batch_id, spread_by="institution")
 
     return _writer(typed, checkpoint_dir, available_now, processing_time).foreachBatch(upsert).start()
 
@@ -143,7 +126,7 @@ def start_consensus_stream(
     def recompute(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         (
-            batch.repartition("indicator")
+            batch.repartition("indicator", F.pmod(F.xxhash64("institution"), F.lit(SPREAD)))
             .write.mode("errorifexists")
             .partitionBy("indicator")
             .parquet(os.path.join(rows_path, f"batch={batch_id}", f"attempt={attempt}"))
@@ -159,18 +142,16 @@ def start_consensus_stream(
             )
             state = spark.read.schema(STATE_SCHEMA).option("basePath", rows_path).parquet(rows_path)
             state = state.join(current_attempts, on=["batch", "attempt"], how="left_semi")
-            _overwrite_indicators(consensus_monthly(_restrict(state, indicators)), result_path)
+            slices = batch.select("indicator", "target_year").distinct()
+            touched = _restrict(state, indicators).join(F.broadcast(slices), on=["indicator", "target_year"], how="left_semi")
+            _consensus_table(result_path).replace(consensus_monthly(touched), slices, batch_id, spread_by="target_year")
 
     return _writer(typed, checkpoint_dir, available_now, processing_time).foreachBatch(recompute).start()
 
 
 def read_latest_table(spark: SparkSession, current_path: str) -> DataFrame:
-    if not path_exists(spark, current_path):
-        return spark.createDataFrame([], LATEST_SCHEMA)
-    return spark.read.schema(LATEST_SCHEMA).parquet(current_path).select(*LATEST_COLUMNS)
+    return _latest_table(current_path).read(spark).select(*LATEST_COLUMNS)
 
 
 def read_consensus_table(spark: SparkSession, result_path: str) -> DataFrame:
-    if not path_exists(spark, result_path):
-        return spark.createDataFrame([], CONSENSUS_SCHEMA)
-    return spark.read.schema(CONSENSUS_SCHEMA).parquet(result_path).select(*CONSENSUS_COLUMNS)
+    return _consensus_table(result_path).read(spark).select(*CONSENSUS_COLUMNS)

@@ -145,11 +145,12 @@ def test_indicator_matrix_cells(spark, name):
     wide = reports.indicator_matrix(spark, path, target_year=year).toPandas().set_index("institution")
     cat = inputs.catalog(spark, path).toPandas()
     label = dict(zip(cat["indicator"], cat["label"]))
-    rows = latest[(latest["target_year"] == year) & latest["value"].notna() & latest["indicator"].isin(label)]
+    rows = latest[(latest["target_year"] == year) & latest["value"].notna()]
     assert set(wide.index) == set(rows["institution"])
     assert not wide.isna().all(axis=0).any()
     for r in rows.itertuples():
-        cols = [c for c in wide.columns if c == label[r.indicator] or c == f"{label[r.indicator]} ({r.indicator})"]
+        name = label.get(r.indicator, r.indicator)
+        cols = [c for c in wide.columns if c in (name, f"{name} ({r.indicator})")]
         assert r.value in set(wide.loc[r.institution, cols])
 
 

@@ -160,8 +160,14 @@ def test_detail_table_can_hide_empty_agencies(spark):
     path = os.path.join(data_root(), "sf0.001")
     full = report_jobs.detail_comparison_table(spark, path)
     hidden = report_jobs.detail_comparison_table(spark, path, hide_empty=True)
-    assert full.count() == hidden.count() == 30
-    assert len(hidden.columns) < len(full.columns)
+    grid = report_jobs.detail_grid(spark, path).filter("value is not null")
+    year = min(int(c[:4]) for c in full.columns if c.endswith("_value"))
+    filled = sum(full.filter(f"`{y}_value` is not null").count() for y in (year, year + 1))
+    assert filled == grid.count() > 0
+    assert hidden.count() < full.count()
+    names = [r["institution"] for r in grid.select("institution").distinct().limit(2).collect()]
+    wide = report_jobs.detail_comparison_table(spark, path, institutions=names)
+    assert wide.count() == 30 and f"{year} {names[0]}" in wide.columns
 
 
 def test_slice_pickers_match_the_all_slice_results(spark):

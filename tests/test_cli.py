@@ -23,23 +23,50 @@ def test_export_writes_csv_with_header(spark, tmp_path):
     assert back.count() == cli.EXPORTS["consensus_monthly"](spark, folder).count()
 
 
-def test_load_writes_a_typed_panel_later_jobs_read(spark, tmp_path):
-    import shutil
+def test_jobs_see_rows_that_land_after_a_load(spark, tmp_path):
+    from tests.panel_cases import CLEAN_ROWS, catalog, raw_frame
+
+    folder = str(tmp_path / "data")
+    landed = f"{folder}/forecast_rows.parquet"
+    raw_frame(spark, CLEAN_ROWS[:5]).write.parquet(landed)
+    catalog(spark).write.parquet(f"{folder}/indicator_catalog.parquet")
+    cli.load(spark, folder, folder)
+    assert any(p.startswith("target_year=") for p in os.listdir(f"{folder}/typed_panel.parquet"))
+    raw_frame(spark, CLEAN_ROWS[5:]).write.mode("append").parquet(landed)
+    assert cli.loading.panel_profile(spark, folder).first()["rows"] == len(CLEAN_ROWS)
+    assert cli.inputs.panel(spark, folder).count() == len(CLEAN_ROWS)
+
 
-    from forecast_panel.plans import consensus, revisions
+def test_picks_equal_the_filtered_result_and_reach_the_scan(spark, tmp_path):
     from tests.conftest import assert_same_rows
 
-    source = os.path.join(data_root(), "sf0.001")
-    folder = tmp_path / "data"
-    shutil.copytree(source, folder)
-    before = consensus.consensus_monthly(spark, str(folder)).collect()
-    late_before = revisions.out_of_order_rounds(spark, str(folder)).collect()
-    cli.load(spark, str(folder), str(folder))
-    assert any(p.startswith("target_year=") for p in os.listdir(folder / "typed_panel.parquet"))
-    plan = consensus.consensus_monthly(spark, str(folder))._jdf.queryExecution().executedPlan().toString()
-    assert "vintage:date" in plan
-    assert_same_rows(consensus.consensus_monthly(spark, str(folder)).collect(), before, "typed")
-    assert_same_rows(revisions.out_of_order_rounds(spark, str(folder)).collect(), late_before, "typed")
+    folder, out = os.path.join(data_root(), "sf0.001"), str(tmp_path / "picked")
+    assert cli.main(["run", "consensus_monthly", "--indicator", "gdp_growth", "--target-year", "2020", "--data-dir", folder, "--out", out]) == 0
+    picked = cli.consensus.consensus_monthly(spark, folder).filter("indicator = 'gdp_growth' and target_year = 2020")
+    assert_same_rows(spark.read.parquet(out).collect(), picked.collect(), "picked")
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = cli.consensus.consensus_monthly(spark, folder).filter("indicator = 'gdp_growth'")._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    assert "EqualTo(indicator,gdp_growth)" in plan
+
+
+def test_exported_text_keeps_its_spaces(spark, tmp_path):
+    from forecast_panel.sources.sinks import read_csv, write_csv
+
+    rows = spark.createDataFrame([(" A", 1), ("A ", 2), ("A", 3)], "name string, n int")
+    write_csv(rows, str(tmp_path / "csv"))
+    assert sorted(r["name"] for r in read_csv(spark, str(tmp_path / "csv"), rows.schema).collect()) == [" A", "A", "A "]
+
+
+def test_landed_csv_files_load(spark, tmp_path):
+    from tests.panel_cases import CLEAN_ROWS, raw_frame
+
+    folder = str(tmp_path / "data")
+    raw_frame(spark, CLEAN_ROWS).drop("received_at").write.option("header", True).csv(f"{folder}/forecast_rows.csv")
+    assert cli.inputs.panel(spark, folder).count() == len(CLEAN_ROWS)
+    merged = cli.streams.panel_incremental_merge(spark, folder)
+    assert merged.count() == len(CLEAN_ROWS)
 
 
 def test_gate_passes_clean_panel_with_profile(spark, tmp_path, capsys):

@@ -115,3 +115,25 @@ def test_empty_landing_gives_empty_tables(spark, tmp_path):
     table, quarantine, progress = (str(tmp_path / p) for p in ("t", "q", "p"))
     assert incremental.append_batches(empty, table, quarantine, progress) == []
     assert incremental.read_merged_panel(spark, table, progress).count() == 0
+
+
+def test_incremental_merge_takes_late_rows_of_old_periods(spark, tmp_path):
+    raw = spark.read.parquet(source_table())
+    table, quarantine, progress = (str(tmp_path / p) for p in ("panel", "quarantine", "progress"))
+    incremental.append_batches(raw.filter("received_at < '2025-06-01'"), table, quarantine, progress)
+    assert incremental.append_batches(raw, table, quarantine, progress)
+    assert_same_rows(incremental.read_merged_panel(spark, table, progress).collect(), panel_load(raw).collect(), "merged")
+    assert_same_rows(incremental.read_rejected(spark, quarantine, progress).collect(), rejected_rows(raw).collect(), "rejected")
+
+
+@pytest.mark.parametrize("job", ["panel_stream_ingest", "latest_vintage_stream", "consensus_stream"])
+def test_stream_jobs_read_tables_of_several_files_and_go_on(spark, tmp_path, job):
+    from forecast_panel.plans import streams
+
+    raw, folder, work = spark.read.parquet(source_table()), str(tmp_path / "data"), str(tmp_path / "work")
+    batch = {"panel_stream_ingest": panel_load, "latest_vintage_stream": lambda r: latest_vintage(panel_load(r)), "consensus_stream": lambda r: consensus_monthly(panel_load(r))}[job]
+    early = raw.filter("received_at < '2015-01-01'")
+    early.repartition(3).write.parquet(f"{folder}/forecast_rows.parquet")
+    assert_same_rows(getattr(streams, job)(spark, folder, work).collect(), batch(early).collect(), "first")
+    raw.filter("received_at >= '2015-01-01' or received_at is null").repartition(2).write.mode("append").parquet(f"{folder}/forecast_rows.parquet")
+    assert_same_rows(getattr(streams, job)(spark, folder, work).collect(), batch(raw).collect(), "all")
