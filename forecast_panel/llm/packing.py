@@ -17,15 +17,18 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecast_panel.llm.bpe import byte_characters
 from forecast_panel.llm.frames import shuffle_partitions, store
 
 #: Distinct sizes for which configurations are optimised.
@@ -33,14 +36,17 @@ GROUPS = 64
 #: Lengths above this part of the capacity count as large.
 LARGE = 1 / 4
 #: Pieces of text whose tokens a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
+#: How byte-level BPE splits text before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class PieceEncoder:
     """Token ids of texts, as the tokenizer gives them, with the ids of frequent words remembered.
 
     Byte-level BPE never joins a word with the text before its single leading space, so the text can be
-    cut there.  Where a cut touches other white space or a special token, the whole text is encoded.
+    cut there.  Words are encoded by the vocabulary's ranks, which is faster.  Texts where a
+    cut touches other white space, or that hold a special token, go to the tokenizer as a whole.
     """
 
     def __init__(self, path: str):
@@ -51,24 +57,29 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        to_byte = {c: b for b, c in enumerate(byte_characters())}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        ranks = {bytes(map(to_byte.__getitem__, token)): i for token, i in vocabulary.items() if token not in self.special}
+        self.words = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes | None] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _word(self, piece: str) -> bytes | None:
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            return None
+        return array("I", self.words.encode_ordinary(" " + piece)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
         head, *pieces = text.split(" ")
-        if not pieces or not head or head[-1].isspace() or any(s in text for s in self.special):
-            return self._encode([text])[0]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in set(pieces) if p not in self.known]
-        plain = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
-        self.known.update(dict.fromkeys(new))
-        self.known.update(zip(plain, self._encode([" " + p for p in plain]), strict=True))
-        ids = [self.known[p] for p in pieces]
-        return self._encode([text])[0] if None in ids else b"".join([*self._encode([head]), *ids])
+        if head and not head[-1].isspace() and not any(s in text for s in self.special):
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            for piece in {p for p in pieces if p not in self.known}:
+                self.known[piece] = self._word(piece)
+            ids = [self.known[p] for p in pieces]
+            if None not in ids:
+                return b"".join([array("I", self.words.encode_ordinary(head)).tobytes(), *ids])
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -143,11 +143,12 @@ class ToxicityNetwork:
     def best_windows(self, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text its highest window score (-inf without words) and that window's words."""
         text, start, end = windows(bounds)
-        driven = self.drive(self.embed(rows).astype(np.float32))
         score = np.empty(len(text), np.float32)
         for first in range(0, len(text), CHUNK):
-            at, real = window_words(start[first : first + CHUNK], end[first : first + CHUNK], len(rows) - 1)
-            score[first : first + CHUNK] = self.forward(driven, at, real)[0]
+            chunk = slice(first, first + CHUNK)
+            lo, hi = start[first], end[chunk][-1]  # windows are in order, so their words lie together
+            driven = self.drive(self.embed(np.concatenate([rows[lo:hi], rows[-1:]])))
+            score[chunk] = self.forward(driven, *window_words(start[chunk] - lo, end[chunk] - lo, hi - lo))[0]
         order = np.lexsort((score, text))
         last = np.flatnonzero(np.r_[text[1:] != text[:-1], True][: len(text)])
         best = np.full(len(bounds) - 1, -np.inf)
