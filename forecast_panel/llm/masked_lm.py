@@ -69,20 +69,20 @@ def _contexts(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where((at == inside) & (owner[inside] == owner[:, None]), classes[inside], CLASSES)
 
 
-def _predict(p: Parameters, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and class log-probabilities."""
+def _predict(p: Parameters, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hidden values, class scores, their exponentials and the sums of those."""
     hidden = np.tanh(sum(p["context"][k][context[:, k]] for k in range(len(PLACES))))
     scores = hidden @ p["output"] + p["bias"]
     scores -= scores.max(axis=1, keepdims=True)
-    return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    weights = np.exp(scores)
+    return hidden, scores, weights, weights.sum(axis=1)
 
 
 def learn(p: Parameters, squares: Parameters, context: np.ndarray, target: np.ndarray) -> None:
     """One step with a rate that falls for parameters that have moved much."""
-    hidden, scores = _predict(p, context)
-    error = np.exp(scores)
-    error[np.arange(len(target)), target] -= 1
-    error /= len(target)
+    hidden, _, error, total = _predict(p, context)
+    error /= (total * len(target))[:, None]
+    error[np.arange(len(target)), target] -= np.float32(1 / len(target))
     back = (error @ p["output"].T) * (1 - hidden * hidden)
     grad = {"output": hidden.T @ error, "bias": error.sum(axis=0), "context": np.zeros_like(p["context"])}
     for k in range(len(PLACES)):
@@ -117,7 +117,8 @@ def _score(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, parameters
             context, found = _contexts(classes, words.bounds), vocabulary.within[bucket].astype(np.float64)
             for i in range(0, len(classes), BATCH):
                 part = classes[i : i + BATCH]
-                found[i : i + BATCH] += _predict(parameters, context[i : i + BATCH])[1][np.arange(len(part)), part]
+                _, scores, _, total = _predict(parameters, context[i : i + BATCH])
+                found[i : i + BATCH] += scores[np.arange(len(part)), part] - np.log(total)
             sums = np.r_[0, np.cumsum(found)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, end - first), pa.array(np.diff(words.bounds)), pa.array(sums[words.bounds[1:]] - sums[words.bounds[:-1]])],
