@@ -6,9 +6,7 @@
     python -m forecast_panel.plans.cli run    JOB --data-dir D --out OUT [--csv]
 
 ``load`` writes the typed panel (partitioned by target_year, so later jobs
-prune whole years) and the quarantine of dropped rows; written into the data
-folder itself, every later job there reads the typed panel instead of
-parsing the landed text again.  ``check`` runs the
+prune whole years) and the quarantine of dropped rows.  ``check`` runs the
 validation gate: it writes the report and the rows loading dropped when
 ``--out`` is given, exits 1 listing the problems when any exist, and prints
 the one-row panel profile and exits 0 otherwise.  ``export`` writes one job's
@@ -29,7 +27,7 @@ from pyspark.sql import functions as F
 
 from forecast_panel.operators import quality as q
 from forecast_panel.operators import snapshot
-from forecast_panel.plans import cadence, consensus, current, inputs, loading, quality, reports, revisions, scoring, streams
+from forecast_panel.plans import cadence, consensus, current, inputs, insights, loading, quality, reports, revisions, scoring, streams
 from forecast_panel.sources import panel as panel_src
 from forecast_panel.sources import tables
 from forecast_panel.sources.sinks import write_csv, write_table
@@ -45,7 +43,7 @@ EXPORTS = {
 
 #: Tasks, and so files, that share one year of the typed panel.
 WRITERS_PER_YEAR = 16
-JOB_MODULES = (loading, quality, consensus, current, revisions, scoring, reports, cadence, streams)
+JOB_MODULES = (loading, quality, consensus, current, revisions, scoring, reports, cadence, insights, streams)
 
 
 def job_names() -> list[str]:

@@ -619,6 +619,146 @@ GROUP BY institution
 )
 
 
+FORECAST_VALIDITY_SQL = _q(
+    """
+SELECT institution, indicator, target_year, received_at AS valid_from, lead(received_at) OVER s AS valid_to, vintage, value
+FROM (
+  SELECT *, lag(vintage) OVER s AS old_vintage, lag(value) OVER s AS old_value FROM (
+    SELECT m.*, f.vintage, f.value, row_number() OVER (
+             PARTITION BY m.institution, m.indicator, m.target_year, m.received_at
+             ORDER BY f.vintage DESC, f.value DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT institution, indicator, target_year, received_at FROM landed WHERE kind = 'forecast') m
+    JOIN landed f ON f.kind = 'forecast' AND f.institution = m.institution AND f.indicator = m.indicator
+                 AND f.target_year = m.target_year AND f.received_at <= m.received_at) k
+  WHERE rn = 1
+  WINDOW s AS (PARTITION BY institution, indicator, target_year ORDER BY received_at)) c
+WHERE old_vintage IS DISTINCT FROM vintage OR old_value IS DISTINCT FROM value
+WINDOW s AS (PARTITION BY institution, indicator, target_year ORDER BY received_at)
+"""
+)
+
+LANDING_REVIEW_SQL = _q(
+    """
+SELECT t.source_file, t.rows, t.rejected, coalesce(j.keys, 0) AS keys, coalesce(j.added, 0) AS added,
+       coalesce(j.rewritten, 0) AS rewritten, coalesce(j.repeated, 0) AS repeated
+FROM (SELECT source_file, count(*) AS rows, count(*) FILTER (
+               institution IS NULL OR vintage IS NULL OR target_year IS NULL OR indicator IS NULL) AS rejected
+      FROM typed GROUP BY 1) t
+LEFT JOIN (
+  SELECT source_file, count(*) AS keys, count(*) FILTER (held_at IS NULL) AS added,
+         count(*) FILTER (held_at IS NOT NULL AND held IS DISTINCT FROM value) AS rewritten,
+         count(*) FILTER (held_at IS NOT NULL AND held IS NOT DISTINCT FROM value) AS repeated
+  FROM (
+    SELECT k.source_file, k.value, o.received_at AS held_at, o.value AS held, row_number() OVER (
+             PARTITION BY k.source_file, k.institution, k.vintage, k.target_year, k.indicator
+             ORDER BY o.received_at DESC NULLS LAST, o.value DESC NULLS LAST) AS rn
+    FROM (SELECT source_file, institution, vintage, target_year, indicator, min(received_at) AS first_at, max(value) AS value
+          FROM landed GROUP BY 1, 2, 3, 4, 5) k
+    LEFT JOIN landed o ON o.institution = k.institution AND o.vintage = k.vintage AND o.target_year = k.target_year
+                      AND o.indicator = k.indicator AND o.received_at < k.first_at) h
+  WHERE rn = 1 GROUP BY 1) j ON j.source_file = t.source_file
+"""
+)
+
+# Every late round and month again from the rows known before and after it.
+CONSENSUS_REVISION_IMPACT_SQL = _q(
+    """
+SELECT indicator, target_year, institution, vintage, received_at, month, mean_before, mean_after,
+       CASE WHEN abs(mean_after - mean_before) < 1e-9 THEN 0 ELSE mean_after - mean_before END AS change
+FROM (
+  SELECT indicator, target_year, institution, vintage, received_at, month,
+         avg(value) FILTER (NOT own) AS mean_before, avg(value) FILTER (own) AS mean_after,
+         max(value) FILTER (NOT own AND other = institution) AS old_value,
+         max(value) FILTER (own AND other = institution) AS new_value
+  FROM (
+    SELECT r.*, f.institution AS other, f.value, own, row_number() OVER (
+             PARTITION BY r.indicator, r.target_year, r.institution, r.vintage, r.received_at, r.month, own, f.institution
+             ORDER BY f.vintage DESC, f.value DESC NULLS LAST) AS rn
+    FROM (
+      SELECT *, CAST(unnest(generate_series(date_trunc('month', vintage), date_trunc('month', received_at) - INTERVAL 1 MONTH,
+                                            INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM (SELECT DISTINCT indicator, target_year, institution, vintage, received_at FROM landed WHERE kind = 'forecast') d) r
+    CROSS JOIN (VALUES (false), (true)) o(own)
+    JOIN landed f ON f.kind = 'forecast' AND f.indicator = r.indicator AND f.target_year = r.target_year
+                 AND f.vintage <= last_day(r.month)
+                 AND (f.received_at < r.received_at OR (own AND f.institution = r.institution AND f.vintage = r.vintage
+                                                        AND f.received_at = r.received_at))
+    WHERE EXISTS (SELECT 1 FROM landed s WHERE s.kind = 'forecast' AND s.indicator = r.indicator AND s.target_year = r.target_year
+                  AND s.received_at < r.received_at AND s.vintage >= r.month)) k
+  WHERE rn = 1 GROUP BY 1, 2, 3, 4, 5, 6) m
+WHERE mean_before IS NOT NULL AND old_value IS DISTINCT FROM new_value
+"""
+)
+
+FORECASTER_HERDING_SQL = _q(
+    """
+SELECT institution, indicator, target_year, vintage, prior_vintage, previous, value, consensus, n,
+       CASE WHEN abs(toward) < 1e-9 THEN 0 ELSE toward END AS toward
+FROM (
+  SELECT p.*, c.mean AS consensus, c.n, abs(previous - c.mean) - abs(p.value - c.mean) AS toward
+  FROM (SELECT *, lag(vintage) OVER s AS prior_vintage, lag(value) OVER s AS previous FROM per_vintage
+        WINDOW s AS (PARTITION BY institution, indicator, target_year ORDER BY vintage)) p
+  LEFT JOIN consensus c ON c.indicator = p.indicator AND c.target_year = p.target_year
+                       AND c.month = date_trunc('month', p.vintage) - INTERVAL 1 MONTH
+  WHERE p.value IS NOT NULL AND previous IS NOT NULL) t
+"""
+)
+
+GROWTH_CONTRIBUTIONS_SQL = _q(
+    """
+SELECT *, growth - (consumption + government + investment + exports + imports) AS gap FROM (
+  SELECT p.institution, p.vintage, p.target_year, p.gdp_growth AS growth, s.pce * p.private_consumption / 100 AS consumption,
+         s.gce * p.public_consumption / 100 AS government, s.gfcf_total * p.gfcf / 100 AS investment,
+         s.exports_gs * p.exports_volume / 100 AS exports, -s.imports_gs * p.imports_volume / 100 AS imports
+  FROM (PIVOT (SELECT institution, vintage, target_year, indicator, value FROM per_vintage)
+        ON indicator IN ('gdp_growth', 'private_consumption', 'public_consumption', 'gfcf', 'exports_volume', 'imports_volume')
+        USING max(value)) p
+  JOIN (SELECT *, lead(year) OVER (ORDER BY year) AS next_year FROM expenditure_shares) s
+    ON s.year < p.target_year AND (s.next_year IS NULL OR s.next_year >= p.target_year)) t
+WHERE growth + consumption + government + investment + exports + imports IS NOT NULL
+"""
+)
+
+_SPELLINGS = r"""
+spelled AS (
+  SELECT institution, count(*) AS rows, lower(trim(regexp_replace(institution, '[\s\p{Z}]+', ' ', 'g'))) AS name
+  FROM panel GROUP BY institution
+)
+"""
+
+FORECASTER_NAME_VARIANTS_SQL = _q(
+    r"""
+SELECT s.institution,
+       coalesce((SELECT first(r.institution ORDER BY r.pos) FROM forecaster_roster r
+                 WHERE lower(trim(regexp_replace(r.institution, '[\s\p{Z}]+', ' ', 'g'))) = s.name),
+                (SELECT first(o.institution ORDER BY o.rows DESC, o.institution) FROM spelled o WHERE o.name = s.name)) AS suggested,
+       s.rows,
+       (SELECT count(*) FROM (SELECT n.name FROM latest l JOIN spelled n ON n.institution = l.institution
+                              GROUP BY n.name, l.indicator, l.target_year HAVING count(*) > 1) d WHERE d.name = s.name) AS double_slices
+FROM spelled s
+WHERE (SELECT count(*) FROM spelled o WHERE o.name = s.name) > 1
+""",
+    extra=_SPELLINGS,
+)
+
+SLICE_BRIEFING_SQL = _q(
+    """
+SELECT l.indicator, l.target_year, coalesce(any_value(k.label), l.indicator) AS label,
+       count(l.value) AS forecasters, avg(l.value) AS mean, median(l.value) AS median, max(l.value) - min(l.value) AS spread,
+       first(l.institution ORDER BY l.value, l.institution) FILTER (l.value IS NOT NULL) AS lowest,
+       first(l.institution ORDER BY l.value DESC, l.institution) FILTER (l.value IS NOT NULL) AS highest,
+       count(*) FILTER (r.change > 0) AS revised_up, count(*) FILTER (r.change < 0) AS revised_down,
+       any_value(CASE WHEN abs(h.drift) < 1e-9 THEN 0 ELSE h.drift END) AS drift
+FROM latest l
+JOIN revisions r ON r.institution = l.institution AND r.indicator = l.indicator AND r.target_year = l.target_year
+LEFT JOIN indicator_catalog k ON k.indicator = l.indicator
+LEFT JOIN (SELECT indicator, target_year, arg_max(mean, month) - arg_min(mean, month) AS drift FROM consensus GROUP BY 1, 2) h
+  ON h.indicator = l.indicator AND h.target_year = l.target_year
+GROUP BY l.indicator, l.target_year
+"""
+)
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -677,4 +817,11 @@ def reference_queries() -> dict[str, str]:
         "detail_grid": DETAIL_GRID_SQL,
         "formatted_cells": FORMATTED_CELLS_SQL,
         "cadence_profile": CADENCE_PROFILE_SQL,
+        "forecast_validity": FORECAST_VALIDITY_SQL,
+        "landing_review": LANDING_REVIEW_SQL,
+        "consensus_revision_impact": CONSENSUS_REVISION_IMPACT_SQL,
+        "forecaster_herding": FORECASTER_HERDING_SQL,
+        "growth_contributions": GROWTH_CONTRIBUTIONS_SQL,
+        "forecaster_name_variants": FORECASTER_NAME_VARIANTS_SQL,
+        "slice_briefing": SLICE_BRIEFING_SQL,
     }

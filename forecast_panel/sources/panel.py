@@ -112,6 +112,11 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def file_counts(raw: DataFrame) -> DataFrame:
+    """Per landed file, its rows and how many of them ``panel_load`` drops."""
+    return conform_raw(raw).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), F.count_if(~_usable()).alias("rejected"))
+
+
 def read_landed_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read landed CSV files by header name, every column as text.
 
