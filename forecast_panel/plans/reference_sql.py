@@ -744,7 +744,7 @@ WHERE (SELECT count(*) FROM spelled o WHERE o.name = s.name) > 1
 SLICE_BRIEFING_SQL = _q(
     """
 SELECT l.indicator, l.target_year, coalesce(any_value(k.label), l.indicator) AS label,
-       count(l.value) AS forecasters, avg(l.value) AS mean, median(l.value) AS median, max(l.value) - min(l.value) AS spread,
+       count(*) AS forecasters, avg(l.value) AS mean, median(l.value) AS median, max(l.value) - min(l.value) AS spread,
        first(l.institution ORDER BY l.value, l.institution) FILTER (l.value IS NOT NULL) AS lowest,
        first(l.institution ORDER BY l.value DESC, l.institution) FILTER (l.value IS NOT NULL) AS highest,
        count(*) FILTER (r.change > 0) AS revised_up, count(*) FILTER (r.change < 0) AS revised_down,

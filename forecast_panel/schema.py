@@ -38,6 +38,12 @@ INSTITUTION_TYPES = ("official", "international", "bank", "other")
 # Texts that mark an approximate vintage, after trimming and lower-casing.
 TRUE_FLAGS = ("true", "1", "yes", "y")
 
+# Cells of hand-kept CSV files that stand for a missing value.
+MISSING_TEXTS = (
+    None, "", "NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "#N/A N/A", "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
 # Share-of-output measures of the yearly expenditure table, in column order.
 SHARE_MEASURES = (
     "pce",

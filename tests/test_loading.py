@@ -88,7 +88,7 @@ def test_csv_round_trip(spark, tmp_path):
     write_csv(panel, out)
     back = read_csv(spark, out, PANEL_SCHEMA)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, panel.collect()), key=str)
-    landed = read_landed_csv(spark, out, multiline=True)
+    landed = read_landed_csv(spark, out)
     assert landed.count() == len(notes)
     assert read_landed_csv(spark, str(tmp_path / "missing")).count() == 0
 
@@ -130,3 +130,15 @@ def test_csv_columns_bind_by_name(spark, tmp_path):
     assert (row["institution"], row["target_year"], row["kind"], row["value"], row["note"]) == (
         "A", 2024, "forecast", 2.5, None
     )
+
+
+def test_csv_files_with_their_own_headers(spark, tmp_path):
+    # Made-up rounds: other column order, an unknown column, spelt-out gaps, a line break and outer spaces.
+    (tmp_path / "a.csv").write_text('institution,vintage,target_year,indicator,value,note\n" A ",2024-01-05,2024,gdp,1.5,"two\nlines, ""quoted"""\n')
+    (tmp_path / "b.csv").write_text("extra,indicator,target_year,vintage,institution,unit\nx,gdp,2025,2024-02-05,B,N/A\nx,gdp,2025,2024-02-05,NULL,%\n")
+    (tmp_path / "empty.csv").write_text("")
+    rows = sorted(panel_load(read_landed_csv(spark, str(tmp_path)), keep_landing=True).collect(), key=lambda r: r["source_file"])
+    assert [(r["institution"], r["target_year"], r["value"], r["unit"], r["note"], r["source_file"]) for r in rows] == [
+        (" A ", 2024, 1.5, None, 'two\nlines, "quoted"', "a.csv"),
+        ("B", 2025, None, None, None, "b.csv"),
+    ]
