@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from forecast_panel.operators import consensus, latest, quality, reports, revisions, scoring, snapshot
+from forecast_panel.operators import consensus, insights, latest, quality, reports, revisions, scoring, snapshot
 from tests.panel_cases import catalog, clean_panel, roster
 
 D = dt.date
@@ -179,3 +179,9 @@ def test_slice_pickers_match_the_all_slice_results(spark):
     assert_same_rows(consensus.consensus_monthly(panel, "gdp_growth", 2024).collect(), whole.collect(), "picked")
     history = revision_ops.revision_history(panel, target_year=2025).collect()
     assert {r["target_year"] for r in history} == {2025} and len(history) == 2
+
+
+def test_briefing_of_a_picked_slice(spark):
+    found = insights.slice_briefing(clean_panel(spark), catalog(spark), "gdp_growth", 2024).collect()
+    assert [tuple(r) for r in found] == [("gdp_growth", 2024, "Output growth", 3, 2.75, 2.75, 1.5, "A", "B", 0, 2, -0.25)]
+    assert insights.slice_briefing(clean_panel(spark), catalog(spark), "unknown").count() == 0
