@@ -16,7 +16,6 @@ from __future__ import annotations
 import itertools
 import json
 import unicodedata
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -39,104 +38,207 @@ def byte_characters() -> list[str]:
     return [chr(b if b in _PRINTABLE else next(others)) for b in range(256)]
 
 
+def _firsts(word: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers starts."""
+    return np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places starts[i] to starts[i] + lengths[i], one range after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
+
+
+def _in_order(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Parts of (ids, word of each) as one, by word; within a word as they come."""
+    if not parts:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    ids, word = (np.concatenate(p) for p in zip(*parts, strict=True))
+    order = np.argsort(word, kind="stable")
+    return ids[order], word[order]
+
+
 class WordBpe:
-    """Encoder and decoder for one tokenizer file."""
+    """Encoder and decoder for one tokenizer file.
+
+    Words are worked on many at a time, as one array of numbers with the word of each
+    beside it.  A word's symbols are the tokens of its single characters, the last with the
+    word end.
+    """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
-        self.vocabulary: dict[str, int] = model["vocab"]
-        self.ranks = {tuple(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(model["merges"])}
-        self.end = model["end_of_word_suffix"]
+        vocabulary: dict[str, int] = model["vocab"]
+        end = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split = regex.compile(next(s["pattern"]["Regex"] for s in spec["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split"))
         self.special_starts = {t[0] for t in self.special}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.strings = {i: t for t, i in [*self.vocabulary.items(), *self.special.items()]}
-        self.reach: dict[str, int] = {}  # length of the longest token by its first three characters
-        for token in self.vocabulary:
-            bare = token.removesuffix(self.end)
-            self.reach[bare[:3]] = max(len(bare), self.reach.get(bare[:3], 1))
+        self.strings = {i: t for t, i in [*vocabulary.items(), *self.special.items()]}
         self.characters = str.maketrans(dict(enumerate(byte_characters())))
+        self.inner = np.array([vocabulary.get(chr(c), -1) for c in range(512)])
+        self.last = np.array([vocabulary.get(chr(c) + end, -1) for c in range(512)])
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        self.size = max(self.strings) + 1
+        keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in merges])
+        self.pair_rank = np.argsort(keys)
+        self.pair_keys = keys[self.pair_rank]
+        self.merged = np.array([vocabulary[a + b] for a, b in merges])
+        self._spell([(t.removesuffix(end), t.endswith(end), i) for t, i in vocabulary.items() if t not in self.special])
         self.pairs: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
 
-    def merge(self, symbols: list[str]) -> list[str]:
-        """Exact encoding: join the adjacent pair of lowest rank, leftmost first, until none is left."""
-        rank, never = self.ranks.get, len(self.ranks)
-        ranks = [rank(pair, never) for pair in itertools.pairwise(symbols)]
-        while ranks and (least := min(ranks)) < never:
-            at = ranks.index(least)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank((symbols[at - 1], symbols[at]), never)
-            if at < len(ranks):
-                ranks[at] = rank((symbols[at], symbols[at + 1]), never)
-        return symbols
-
-    def _symbols(self, word: str) -> list[str]:
-        """Characters of a word or token, the last with the word end if it has one."""
-        if word.endswith(self.end):
-            bare = word.removesuffix(self.end)
-            return [*bare[:-1], bare[-1] + self.end]
-        return list(word)
-
-    def _greedy(self, word: str) -> list[int]:
-        ids, at, n = [], 0, len(word)
-        find, reach = self.vocabulary.get, self.reach.get
-        while at < n:
-            for stop in range(min(n, at + reach(word[at : at + 3], 2)), at, -1):
-                token = find(word[at:stop] + self.end if stop == n else word[at:stop])
-                if token is not None:
-                    ids.append(token)
-                    at = stop
-                    break
-        return ids
-
-    def _fits(self, pair: int) -> bool:
-        left, right = self.strings[pair >> 32], self.strings[pair & 0xFFFFFFFF]
-        return self.merge(self._symbols(left) + self._symbols(right)) == [left, right]
-
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Token ids of words in byte characters."""
-        guesses = [self._greedy(w) for w in words]
-        lengths = np.fromiter(map(len, guesses), np.int64, len(guesses))
-        ids = np.fromiter((i for g in guesses for i in g), np.int64, int(lengths.sum()))
-        owner = np.repeat(np.arange(len(words)), lengths)
-        inner = np.flatnonzero(owner[1:] == owner[:-1])
+    def _spell(self, tokens: list[tuple[str, bool, int]]) -> None:
+        """Note the symbols of every token, and a tree of them for the search of the longest one."""
+        self.spelled_at, self.spelled_length = np.zeros(self.size, np.int64), np.zeros(self.size, np.int64)
+        symbols: list[int] = []
+        edges: dict[int, int] = {}
+        ends = {}
+        inner, last = self.inner.tolist(), self.last.tolist()
+        for bare, closes, token in tokens:
+            spelled = [inner[ord(c)] for c in bare]
+            if closes:
+                spelled[-1] = last[ord(bare[-1])]
+            self.spelled_at[token], self.spelled_length[token] = len(symbols), len(spelled)
+            symbols += spelled
+            node = 0
+            for symbol in spelled:
+                node = edges.setdefault(node * self.size + symbol, len(edges) + 1)
+            ends[node] = token
+        self.spelled = np.array(symbols)
+        self.edge_keys = np.array(sorted(edges))
+        self.edge_nodes = np.array([edges[k] for k in self.edge_keys.tolist()])
+        self.node_token = np.full(len(edges) + 1, -1)
+        self.node_token[list(ends)] = list(ends.values())
+
+    def _ranks(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each place in ``at`` with the next one, or the number of merges if there is none."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        keys = ids[at] * self.size + ids[after]
+        found = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        joins = (self.pair_keys[found] == keys) & (word[at] == word[after]) & (after > at)
+        return np.where(joins, self.pair_rank[found], len(self.merged))
+
+    def merge(self, ids: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exact encoding: in each word join the pair of lowest rank wherever it stands, until no pair is left.
+
+        A token is made by one merge, before any that uses it, so joining all
+        places of a pair at once gives what joining them one by one would.
+        """
+        done = []
+        rank = self._ranks(ids, word, np.arange(len(ids)))
+        while len(ids):
+            firsts = _firsts(word)
+            least = np.repeat(np.minimum.reduceat(rank, firsts), np.diff(np.append(firsts, len(ids))))
+            open_ = least < len(self.merged)
+            if not open_.all():
+                done.append((ids[~open_], word[~open_]))
+                ids, word, rank, least = ids[open_], word[open_], rank[open_], least[open_]
+            at = np.flatnonzero(rank == least)
+            order = np.arange(len(at))
+            run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, order, 0))
+            at = at[(order - run) % 2 == 0]  # in a row of equal symbols, every other pair
+            ids[at] = self.merged[rank[at]]
+            keep = np.ones(len(ids), bool)
+            keep[at + 1] = False
+            ids, word, rank = ids[keep], word[keep], rank[keep]
+            at = at - np.arange(len(at))
+            for changed in (at, np.maximum(at - 1, 0)):
+                rank[changed] = self._ranks(ids, word, changed)
+        return _in_order(done)
+
+    def _longest(self, symbols: np.ndarray, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token from each place on, and where it stops."""
+        token, stop = np.zeros(len(at), np.int64), at + 1
+        live, node, place = np.arange(len(at)), np.zeros(len(at), np.int64), at
+        while len(live):
+            keys = node * self.size + symbols[place]
+            edge = np.minimum(np.searchsorted(self.edge_keys, keys), len(self.edge_keys) - 1)
+            on = self.edge_keys[edge] == keys
+            live, node, place = live[on], self.edge_nodes[edge[on]], place[on] + 1
+            found = self.node_token[node]
+            whole = found >= 0
+            token[live[whole]], stop[live[whole]] = found[whole], place[whole]
+            on = place < end[live]
+            live, node, place = live[on], node[on], place[on]
+        return token, stop
+
+    def _greedy(self, symbols: np.ndarray, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word cut into the longest tokens from left to right."""
+        found, word = [], np.arange(len(at))
+        while len(word):
+            token, at = self._longest(symbols, at, end)
+            found.append((token, word))
+            on = at < end
+            at, end, word = at[on], end[on], word[on]
+        return _in_order(found)
+
+    def _fits(self, pairs: np.ndarray) -> np.ndarray:
+        """Whether merging the text of two tokens gives these two."""
+        both = np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1)
+        lengths = self.spelled_length[both]
+        symbols = self.spelled[_ranges(self.spelled_at[both].ravel(), lengths.ravel())]
+        ids, pair = self.merge(symbols, np.repeat(np.arange(len(pairs)), lengths.sum(axis=1)))
+        firsts = _firsts(pair)
+        two = np.diff(np.append(firsts, len(ids))) == 2
+        return two & (ids[firsts] == both[:, 0]) & (ids[np.minimum(firsts + 1, len(ids) - 1)] == both[:, 1])
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of words in byte characters, and the number of the word of each."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(lengths)
+        codes = np.frombuffer("".join(words).encode("utf-16-le"), np.uint16)
+        symbols = self.inner[codes]
+        symbols[ends - 1] = self.last[codes[ends - 1]]
+        ids, word = self._greedy(symbols, ends - lengths, ends)
+        inner = np.flatnonzero(word[1:] == word[:-1])
         pairs, place = np.unique((ids[inner] << 32) | ids[inner + 1], return_inverse=True)
-        fits = np.ones(len(pairs), bool)
-        for i, pair in enumerate(pairs.tolist()):
-            if pair not in self.pairs:
-                self.pairs[pair] = self._fits(pair)
-            fits[i] = self.pairs[pair]
-        for i in np.unique(owner[inner[~fits[place]]]).tolist():
-            guesses[i] = [self.vocabulary[t] for t in self.merge(self._symbols(words[i] + self.end))]
-        return guesses
+        new = np.array([p for p in pairs.tolist() if p not in self.pairs], np.int64)
+        if len(new):
+            self.pairs.update(zip(new.tolist(), self._fits(new).tolist(), strict=True))
+        fits = np.fromiter(map(self.pairs.__getitem__, pairs.tolist()), bool, len(pairs))
+        wrong = np.zeros(len(words), bool)
+        wrong[word[inner[~fits[place]]]] = True
+        again = np.flatnonzero(wrong)
+        merged = self.merge(symbols[_ranges(ends[again] - lengths[again], lengths[again])], np.repeat(again, lengths[again]))
+        right = ~wrong[word]
+        return _in_order([(ids[right], word[right]), merged])
+
+    def _parts(self, string: str) -> list[str | int]:
+        """Words in byte characters, and ids of special tokens."""
+        if string.isascii() and string.isprintable() and self.special_starts.isdisjoint(string):
+            return self.split.findall(string.lower())  # stands for itself in byte characters
+        parts: list[str | int] = []
+        for part in self.special_split.split(string) if self.special_split else [string]:
+            if part in self.special:
+                parts.append(self.special[part])
+            else:
+                text = unicodedata.normalize("NFC", part)
+                # A capital sigma by itself: in a word, lower() minds its place.
+                text = "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
+                parts += [w.encode().decode("latin-1").translate(self.characters) for w in self.split.findall(text)]
+        return parts
 
     def _learn(self, strings: list[str]) -> None:
         """Encode strings without white space at which texts may be cut."""
-        plan: list[list[str | int]] = []
+        numbers: dict[str | int, int] = {i: n for n, i in enumerate(self.special.values())}
+        order, counts = [], []
         for string in strings:
-            if string.isascii() and string.isprintable() and self.special_starts.isdisjoint(string):
-                plan.append(self.split.findall(string.lower()))  # stands for itself in byte characters
-                continue
-            parts: list[str | int] = []
-            for part in self.special_split.split(string) if self.special_split else [string]:
-                if part in self.special:
-                    parts.append(self.special[part])
-                else:
-                    lowered = "".join(map(str.lower, unicodedata.normalize("NFC", part)))
-                    parts += [w.encode().decode("latin-1").translate(self.characters) for w in self.split.findall(lowered)]
-            plan.append(parts)
-        words = list({p for parts in plan for p in parts if isinstance(p, str)})
-        ids: dict[str | int, list[int]] = dict(zip(words, self.encode_words(words), strict=True))
-        ids.update((i, [i]) for i in self.special.values())
-        for string, parts in zip(strings, plan, strict=True):
-            found = ids[parts[0]] if len(parts) == 1 else [i for p in parts for i in ids[p]]
-            self.known[string] = array("i", found).tobytes()
+            parts = self._parts(string)
+            counts.append(len(parts))
+            for part in parts:
+                order.append(numbers.setdefault(part, len(numbers)))
+        special = np.array(list(self.special.values()), np.int64)
+        words = list(numbers)[len(special) :]
+        ids, word = self.encode_words(words) if words else (special[:0], special[:0])
+        lengths = np.concatenate((np.ones(len(special), np.int64), np.bincount(word, minlength=len(words))))
+        ids = np.concatenate((special, ids))
+        used = np.array(order, np.int64)
+        flat = ids[_ranges((np.cumsum(lengths) - lengths)[used], lengths[used])].astype(np.int32).tobytes()
+        ends = np.concatenate(([0], np.cumsum(lengths[used]) * 4))[np.cumsum([0, *counts])].tolist()
+        self.known.update((s, flat[a:b]) for s, (a, b) in zip(strings, itertools.pairwise(ends), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as 32-bit numbers."""
