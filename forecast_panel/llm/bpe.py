@@ -4,7 +4,7 @@ Words are cut greedily into the longest tokens, which is nearly always what merg
 give.  A cut is right exactly if every two adjacent tokens are: merging the
 text of the pair must give the pair.  Those checks are looked up for all
 adjacent pairs of a batch at once, and only words that fail one are merged step by step.
-Frequent words are remembered between batches.
+Every distinct word of a batch is encoded once.
 
 The tokenizer is one with word ends (``</w>``) over byte characters: text is normalised
 to NFC, lower-cased and cut into contractions, runs of letters, single digits
@@ -13,7 +13,6 @@ and runs of other signs.  White space is not encoded.
 
 from __future__ import annotations
 
-import itertools
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -21,14 +20,15 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: White-space-delimited strings whose tokens a worker remembers.
-REMEMBERED = 800_000
-#: str.split takes these for white space, but the tokenizer encodes them.
-_SEPARATORS = {"\x1c", "\x1d", "\x1e", "\x1f"}
+#: Bytes of text encoded together; a longer text is encoded alone.
+SLICE_BYTES = 8 << 20
+#: Rows of ids decoded together.
+DECODED_ROWS = 500
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 
 
@@ -59,7 +59,7 @@ def _in_order(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
 
 
 class WordBpe:
-    """Encoder and decoder for one tokenizer file.
+    """Encoder for one tokenizer file.
 
     Words are worked on many at a time, as one array of numbers with the word of each
     beside it.  A word's symbols are the tokens of its single characters, the last with the
@@ -73,34 +73,31 @@ class WordBpe:
         vocabulary: dict[str, int] = model["vocab"]
         end = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.split = regex.compile(next(s["pattern"]["Regex"] for s in spec["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split"))
-        self.special_starts = {t[0] for t in self.special}
+        self.split = regex.compile(next(s["pattern"]["Regex"] for s in spec["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split") + "|\n")
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.strings = {i: t for t, i in [*vocabulary.items(), *self.special.items()]}
-        self.characters = str.maketrans(dict(enumerate(byte_characters())))
-        self.inner = np.array([vocabulary.get(chr(c), -1) for c in range(512)])
-        self.last = np.array([vocabulary.get(chr(c) + end, -1) for c in range(512)])
+        characters = byte_characters()
+        self.inner = np.array([vocabulary[c] for c in characters])
+        self.last = np.array([vocabulary[c + end] for c in characters])
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.size = max(self.strings) + 1
+        self.size = max(vocabulary.values()) + 1
         keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in merges])
         self.pair_rank = np.argsort(keys)
         self.pair_keys = keys[self.pair_rank]
         self.merged = np.array([vocabulary[a + b] for a, b in merges])
-        self._spell([(t.removesuffix(end), t.endswith(end), i) for t, i in vocabulary.items() if t not in self.special])
+        self._spell({t: i for t, i in vocabulary.items() if t not in self.special}, end)
         self.pairs: dict[int, bool] = {}
-        self.known: dict[str, bytes] = {}
 
-    def _spell(self, tokens: list[tuple[str, bool, int]]) -> None:
+    def _spell(self, tokens: dict[str, int], end: str) -> None:
         """Note the symbols of every token, and a tree of them for the search of the longest one."""
         self.spelled_at, self.spelled_length = np.zeros(self.size, np.int64), np.zeros(self.size, np.int64)
         symbols: list[int] = []
         edges: dict[int, int] = {}
         ends = {}
-        inner, last = self.inner.tolist(), self.last.tolist()
-        for bare, closes, token in tokens:
-            spelled = [inner[ord(c)] for c in bare]
-            if closes:
-                spelled[-1] = last[ord(bare[-1])]
+        for text, token in tokens.items():
+            bare = text.removesuffix(end)
+            spelled = [tokens[c] for c in bare]
+            if bare != text:
+                spelled[-1] = tokens[bare[-1] + end]
             self.spelled_at[token], self.spelled_length[token] = len(symbols), len(spelled)
             symbols += spelled
             node = 0
@@ -185,13 +182,13 @@ class WordBpe:
         two = np.diff(np.append(firsts, len(ids))) == 2
         return two & (ids[firsts] == both[:, 0]) & (ids[np.minimum(firsts + 1, len(ids) - 1)] == both[:, 1])
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of words in byte characters, and the number of the word of each."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of words, and the number of the word of each."""
+        lengths = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
         ends = np.cumsum(lengths)
-        codes = np.frombuffer("".join(words).encode("utf-16-le"), np.uint16)
-        symbols = self.inner[codes]
-        symbols[ends - 1] = self.last[codes[ends - 1]]
+        data = np.frombuffer("".join(words.to_pylist()).encode(), np.uint8)
+        symbols = self.inner[data]
+        symbols[ends - 1] = self.last[data[ends - 1]]
         ids, word = self._greedy(symbols, ends - lengths, ends)
         inner = np.flatnonzero(word[1:] == word[:-1])
         pairs, place = np.unique((ids[inner] << 32) | ids[inner + 1], return_inverse=True)
@@ -206,51 +203,51 @@ class WordBpe:
         right = ~wrong[word]
         return _in_order([(ids[right], word[right]), merged])
 
-    def _parts(self, string: str) -> list[str | int]:
-        """Words in byte characters, and ids of special tokens."""
-        if string.isascii() and string.isprintable() and self.special_starts.isdisjoint(string):
-            return self.split.findall(string.lower())  # stands for itself in byte characters
-        parts: list[str | int] = []
-        for part in self.special_split.split(string) if self.special_split else [string]:
+    def _split(self, strings: pa.Array) -> pa.Array:
+        """The words of all strings, with a line feed after each string and before each special token."""
+        text = "\n".join([*strings.to_pylist(), ""])
+        words: list[str] = []
+        for part in self.special_split.split(text) if self.special_split else [text]:
             if part in self.special:
-                parts.append(self.special[part])
+                words.append("\n" + part)
             else:
-                text = unicodedata.normalize("NFC", part)
-                # A capital sigma by itself: in a word, lower() minds its place.
-                text = "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
-                parts += [w.encode().decode("latin-1").translate(self.characters) for w in self.split.findall(text)]
-        return parts
-
-    def _learn(self, strings: list[str]) -> None:
-        """Encode strings without white space at which texts may be cut."""
-        numbers: dict[str | int, int] = {i: n for n, i in enumerate(self.special.values())}
-        order, counts = [], []
-        for string in strings:
-            parts = self._parts(string)
-            counts.append(len(parts))
-            for part in parts:
-                order.append(numbers.setdefault(part, len(numbers)))
-        special = np.array(list(self.special.values()), np.int64)
-        words = list(numbers)[len(special) :]
-        ids, word = self.encode_words(words) if words else (special[:0], special[:0])
-        lengths = np.concatenate((np.ones(len(special), np.int64), np.bincount(word, minlength=len(words))))
-        ids = np.concatenate((special, ids))
-        used = np.array(order, np.int64)
-        flat = ids[_ranges((np.cumsum(lengths) - lengths)[used], lengths[used])].astype(np.int32).tobytes()
-        ends = np.concatenate(([0], np.cumsum(lengths[used]) * 4))[np.cumsum([0, *counts])].tolist()
-        self.known.update((s, flat[a:b]) for s, (a, b) in zip(strings, itertools.pairwise(ends), strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as 32-bit numbers."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        cut = [t.split() if _SEPARATORS.isdisjoint(t) else t.split(" ") for t in texts]
-        self._learn([s for s in set().union(*cut) if s not in self.known])
-        return [b"".join(map(self.known.__getitem__, strings)) for strings in cut]
-
-    def decode(self, ids: list[int]) -> str:
-        """The tokens with one space between them, as the tokenizer file names no decoder."""
-        return " ".join(map(self.strings.__getitem__, ids))
+                # A capital sigma is replaced by hand: lower() minds its place in the word.
+                words += self.split.findall(unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3").lower())
+        return pa.array(words, pa.string())
+
+    def _encode_strings(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of strings without white space, one after the other, and where each string ends."""
+        words = self._split(strings).dictionary_encode()
+        marks = pc.starts_with(words.dictionary, "\n").to_numpy(zero_copy_only=False)
+        plain = words.dictionary.filter(pa.array(~marks))
+        ids, word = self.encode_words(plain) if len(plain) else _in_order([])
+        lengths, starts = np.zeros((2, len(marks)), np.int64)
+        lengths[~marks] = np.bincount(word, minlength=len(plain))
+        starts[~marks] = np.cumsum(lengths[~marks]) - lengths[~marks]
+        stop = -1
+        for i in np.flatnonzero(marks).tolist():
+            special = words.dictionary[i].as_py()[1:]
+            if special:
+                lengths[i], starts[i] = 1, len(ids)
+                ids = np.append(ids, self.special[special])
+            else:
+                stop = i
+        used = words.indices.to_numpy()
+        ends = np.cumsum(lengths[used])[used == stop]
+        return ids[_ranges(starts[used], lengths[used])], ends
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text; none for null."""
+        pieces = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        strings = pieces.flatten().dictionary_encode()
+        ids, ends = self._encode_strings(strings.dictionary)
+        lengths = np.diff(ends, prepend=0)
+        used = strings.indices.to_numpy()
+        flat = ids[_ranges((ends - lengths)[used], lengths[used])].astype(np.int32)
+        until = np.concatenate(([0], np.cumsum(lengths[used])))
+        sizes = pc.list_value_length(pieces).to_numpy(zero_copy_only=False)
+        offsets = until[np.concatenate(([0], np.cumsum(sizes)))].astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
 @lru_cache(maxsize=2)
@@ -258,15 +255,17 @@ def _bpe(path: str) -> WordBpe:
     return WordBpe(path)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, at_once: int = 500) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     bpe = _bpe(tokenizer)
     for batch in batches:
-        for start in range(0, len(batch), at_once):
-            part = batch.slice(start, at_once)
-            ids = bpe.encode([t or "" for t in part.column(1).to_pylist()])
-            offsets = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(offsets), values)], ["id", "ids"])
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            part = batch.slice(start, stop - start)
+            yield pa.RecordBatch.from_arrays([part.column(0), bpe.encode(part.column(1))], ["id", "ids"])
+            start = stop
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -279,14 +278,30 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     return texts.mapInArrow(partial(_encode, tokenizer=tokenizer), f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
 
 
-def _decoder(tokenizer: str):
-    def decode(ids: pa.Array) -> pa.Array:
-        bpe = _bpe(tokenizer)
-        return pa.array((None if row is None else bpe.decode(row) for row in ids.to_pylist()), pa.string())
+@lru_cache(maxsize=2)
+def _token_strings(path: str) -> pa.Array:
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    strings = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return pa.array([strings.get(i) for i in range(max(strings) + 1)], pa.string())
+
 
-    return decode
+def _decode(ids: pa.Array, tokenizer: str) -> pa.Array:
+    """The tokens with one space between them, as the tokenizer file names no decoder."""
+    strings = _token_strings(tokenizer)
+    rows = []
+    for start in range(0, len(ids), DECODED_ROWS):
+        part = ids.slice(start, DECODED_ROWS)
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(part), 0).to_pylist()]).astype(np.int32)
+        tokens = pa.ListArray.from_arrays(pa.array(ends), strings.take(part.flatten()), mask=part.is_null())
+        rows.append(pc.binary_join(tokens, " "))
+    return pa.concat_arrays(rows) if rows else pa.array([], pa.string())
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "ids", result_col: str = "decoded") -> DataFrame:
     """``encoded`` with the text of its token ids in ``result_col``, special tokens included."""
-    return encoded.withColumn(result_col, F.arrow_udf(_decoder(tokenizer), "string")(ids_col))
+
+    def decode(ids: pa.Array) -> pa.Array:
+        return _decode(ids, tokenizer)
+
+    return encoded.withColumn(result_col, F.arrow_udf(decode, "string")(ids_col))
