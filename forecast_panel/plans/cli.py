@@ -4,6 +4,7 @@
     python -m forecast_panel.plans.cli check  --data-dir D [--out OUT]
     python -m forecast_panel.plans.cli export JOB --data-dir D --out OUT
     python -m forecast_panel.plans.cli run    JOB --data-dir D --out OUT [--csv]
+    python -m forecast_panel.plans.cli publish --data-dir D --out OUT
 
 ``load`` writes the typed panel (partitioned by target_year, so later jobs
 prune whole years) and the quarantine of dropped rows.  ``check`` runs the
@@ -12,7 +13,9 @@ validation gate: it writes the report and the rows loading dropped when
 the one-row panel profile and exits 0 otherwise.  ``export`` writes one job's
 result as a CSV folder with a header; scoring falls back to the recent
 outturns when nothing can be scored yet.  ``run`` writes any job's result as
-a Parquet table (or CSV with ``--csv``).
+a Parquet table (or CSV with ``--csv``).  ``publish`` writes all reports as one
+new set of CSV folders under ``--out`` and prints that set's folder.  ``run`` and
+``publish`` take ``--indicator`` and ``--target-year`` to pick one slice.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from forecast_panel.operators import quality as q
 from forecast_panel.operators import snapshot
-from forecast_panel.plans import cadence, consensus, current, inputs, insights, loading, quality, reports, revisions, scoring, streams
+from forecast_panel.plans import cadence, consensus, current, inputs, insights, loading, publishing, quality, reports, revisions, scoring, streams
 from forecast_panel.sources import panel as panel_src
 from forecast_panel.sources import tables
 from forecast_panel.sources.sinks import write_csv, write_table
@@ -126,10 +129,12 @@ def main(argv: list[str] | None = None) -> int:
     p_run = sub.add_parser("run")
     p_run.add_argument("job", choices=job_names())
     p_run.add_argument("--csv", action="store_true")
-    p_run.add_argument("--indicator")
-    p_run.add_argument("--target-year", type=int)
     p_run.add_argument("--work")
-    for p in (p_load, p_check, p_export, p_run):
+    p_publish = sub.add_parser("publish")
+    for p in (p_run, p_publish):
+        p.add_argument("--indicator")
+        p.add_argument("--target-year", type=int)
+    for p in (p_load, p_check, p_export, p_run, p_publish):
         p.add_argument("--data-dir", required=True)
         p.add_argument("--out", required=p is not p_check)
     args = parser.parse_args(argv)
@@ -143,6 +148,10 @@ def main(argv: list[str] | None = None) -> int:
         picks = {c: v for c, v in (("indicator", args.indicator), ("target_year", args.target_year)) if v is not None}
         run_job(spark, args.job, args.data_dir, args.out, csv=args.csv, picks=picks, work=args.work)
         return 0
+    if args.command == "publish":
+        publishing.publish_reports(spark, args.data_dir, args.out, args.indicator, args.target_year)
+        print(publishing.published_reports(spark, args.out))
+        return 0
     print(export(spark, args.job, args.data_dir, args.out))
     return 0
 
