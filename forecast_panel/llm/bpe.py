@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text encoded together; a longer text is encoded alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Rows of ids decoded together.
 DECODED_ROWS = 500
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
