@@ -26,10 +26,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = near_duplicate_sets(docs.select("doc_id", "text"))
-    copies = store(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies: that with the smallest id, or any if none has an id.
+
+    Rows are told apart by a number of their own, since ids can be repeated or missing.
+    """
+    numbered = store(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicate_sets(numbered.select("_row", "text"), id_col="_row").join(numbered.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
+    kept = store(groups.groupBy("component_id").agg(first.alias("first")).select("first._row"))
+    return numbered.join(broadcast_if_small(kept), "_row", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

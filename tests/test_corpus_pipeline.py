@@ -1,0 +1,14 @@
+"""Stages of the corpus pipeline on rows with repeated and missing ids."""
+
+from __future__ import annotations
+
+from corpus_pipeline import drop_near_copies, drop_repeated_passages
+
+
+def test_one_copy_of_repeated_rows_outlasts_both_stages(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a")), (1, text("a")), (None, text("a")), (2, text("b")), (2, text("c")), (3, text("c")), (None, text("d")), (None, text("d")), (4, None)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long").repartition(3)
+    kept = drop_repeated_passages(spark, drop_near_copies(spark, docs, ""), "")
+    found = sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str)
+    assert found == sorted([(1, text("a")), (2, text("b")), (2, text("c")), (None, text("d")), (4, None)], key=str)
