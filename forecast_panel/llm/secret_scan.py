@@ -1,8 +1,8 @@
 """Credentials in texts, judged by who else has them.
 
-Patterns find candidates.  Then each value is counted over the whole corpus: in how many
-repositories and with how many owners it occurs.  A value that many owners share is
-a copied example; one that a single owner has, and that looks random, may be live.
+Patterns find candidates.  Then each value is counted over the distinct texts of the corpus: in
+how many repositories and with how many owners it occurs.  A value that many of both have put
+into texts of their own is a copied example; any other that looks random may be live.
 Only DataFrame functions are used, and only hashes of values are shuffled.
 """
 
@@ -19,11 +19,15 @@ KINDS = [
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
-#: Owners from which on a value is a copied example.
-COPIED_OWNERS = 2
-#: Distinct characters that a value needs to look random.
-RANDOM_CHARACTERS = 8
-
+#: Owners, and repositories, from which on a value is a copied example.
+COPIED = 5
+#: Distinct characters of a value that looks random, as a share of those expected in as many random digits.
+RANDOM_SHARE = 0.7
+#: Distinct characters up to which a value may be a plain word, which is masked only where it is assigned.
+WORD_CHARACTERS = 8
+
+#: What stands before an assigned value, and the start of a literal.
+_ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)\Q"""
 _SPAN = "array<struct<start: int, rank: int, end: int, kind: string, value_start: int, value: string>>"
 
 
@@ -55,28 +59,33 @@ def candidate_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*(_spans(F.coalesce(text, F.lit("")), rank) for rank in range(len(KINDS)))))
 
 
+def _characters(value: Column) -> Column:
+    return F.size(F.array_distinct(F.split(value, "")))
+
+
 def live_values(found: DataFrame) -> DataFrame:
     """(value_key, repositories, owners) of the values that look live.
 
-    ``found`` has repository, owner and an array of spans.  Missing owners count as one.
+    ``found`` has text_key, repository, owner and an array of spans.  Missing owners count as
+    one.  A text that several owners have counts for one of them, chosen by hash.
     """
-    values = found.select("repository", "owner", F.explode("spans.value").alias("value")).select(
+    values = found.select("text_key", "repository", "owner", F.explode("spans.value").alias("value")).select(
+        "text_key",
         F.xxhash64("value").alias("value_key"),
         F.coalesce("repository", F.lit("")).alias("repository"),
         F.coalesce("owner", F.lit("")).alias("owner"),
-        (F.size(F.array_distinct(F.split("value", ""))) > RANDOM_CHARACTERS).alias("random"),
-    )
-    owned = values.groupBy("value_key", "repository", "owner").agg(F.max("random").alias("random"))
-    counted = owned.groupBy("value_key").agg(
-        F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners"), F.max("random").alias("random")
-    )
-    return counted.where((F.col("owners") < COPIED_OWNERS) & F.col("random")).drop("random")
+        (_characters(F.col("value")) >= RANDOM_SHARE * 10 * (1 - F.pow(F.lit(0.9), F.length("value")))).alias("random"),
+    ).where("random")
+    home = F.min(F.struct(F.xxhash64("text_key", "repository", "owner").alias("order"), "repository", "owner"))
+    owned = values.groupBy("value_key", "text_key").agg(home.alias("home"))
+    counted = owned.groupBy("value_key").agg(F.count_distinct("home.repository").alias("repositories"), F.count_distinct("home.owner").alias("owners"))
+    return counted.where(F.least("repositories", "owners") < COPIED)
 
 
 def scan_secrets(docs: DataFrame, repository: Column, owner: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, spans, live) for every row of ``docs``.
 
-    ``spans`` are all candidates, ``live`` those whose value only one owner has.
+    ``spans`` are all candidates, ``live`` those whose value looks random and is no copied example.
     Null texts are empty; repeated rows are each returned.
     """
     found = store(
@@ -97,7 +106,7 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column, id_col: str
 
 def redact_secrets(docs: DataFrame, repository: Column, owner: Column, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every live-looking value replaced by ``mask``; copied examples stay."""
-    found = docs.select(repository.cast("string").alias("repository"), owner.cast("string").alias("owner"), candidate_spans(F.col(text_col)).alias("spans"))
+    found = docs.select(F.xxhash64(text_col).alias("text_key"), repository.cast("string").alias("repository"), owner.cast("string").alias("owner"), candidate_spans(F.col(text_col)).alias("spans"))
     live = broadcast_if_small(store(live_values(store(found.where(F.size("spans") > 0)))))
     values = docs.select(F.col(text_col).alias("text")).select(F.xxhash64("text").alias("text_key"), F.explode(candidate_spans(F.col("text"))["value"]).alias("value"))
     marks = (
@@ -107,7 +116,13 @@ def redact_secrets(docs: DataFrame, repository: Column, owner: Column, text_col:
         .agg(F.sort_array(F.collect_set(F.struct((-F.length("value")).alias("order"), "value"))).alias("values"))
     )
     marks = broadcast_if_small(store(marks), 200_000).select(F.struct("*").alias("_marks"))
-    clean = F.aggregate(F.col("_marks.values.value"), F.col(text_col), lambda text, value: F.replace(text, value, F.lit(mask)))
+
+    def masked(text: Column, value: Column) -> Column:
+        assigned = F.concat(F.lit(_ASSIGNED), value, F.lit(r"\E(?![A-Za-z0-9+/_.=-])"))
+        everywhere = F.replace(text, value, F.lit(mask))
+        return F.when(_characters(value) > WORD_CHARACTERS, everywhere).otherwise(F.regexp_replace(text, assigned, F.lit("$1" + mask)))
+
+    clean = F.aggregate(F.col("_marks.values.value"), F.col(text_col), masked)
     return (
         docs.join(marks, F.xxhash64(docs[text_col]) == F.col("_marks.text_key"), "left")
         .withColumn(text_col, F.when(F.col("_marks").isNotNull(), clean).otherwise(F.col(text_col)))
