@@ -1,9 +1,9 @@
 """Quality rules: plain limits, then robust multivariate outliers for each language and source.
 
 Each text becomes a few counts, and those a vector of transformed statistics.  For every
-language and source, location and scatter come from the half to three quarters of the texts that lie
+language and source, location and scatter come from the half of the texts that lie
 closest together: the minimum covariance determinant, approached by concentration
-steps from medians.  Texts far away from there in Mahalanobis distance are
+steps from medians, then estimated again from all texts within its reach.  Texts far away from there in Mahalanobis distance are
 rejected.  Groups with few texts share the estimate of their language.
 Only DataFrame functions are used.
 """
@@ -24,11 +24,13 @@ WINDOW = 8
 #: Texts that a language and source need for an estimate of their own.
 LEAST_TEXTS = 200
 #: Share of the texts that the estimate is concentrated on, and number of steps.
-CORE, STEPS = 0.75, 3
+CORE, STEPS = 0.5, 3
 #: Standard deviations that no statistic is taken to fall below.
 FLOOR = 0.15
-#: Median of chi-square with as many degrees of freedom as there are statistics, and the squared distance that is too far.
-MEDIAN, FAR = 3.357, 40.0
+#: Median and 99.9% point of chi-square with as many degrees of freedom as there are statistics; squared distances over the latter are too far.
+MEDIAN, FAR = 3.357, 18.467
+#: Its 97.5% point, up to which texts count for the last estimate, and how much their scatter falls short of that of all.
+NEAR, SHORT = 11.143, 1.0645
 
 _SIZE = 4
 _PAIRS = list(combinations_with_replacement(range(_SIZE), 2))
@@ -109,6 +111,12 @@ def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return joined.withColumn("distance", _distance(lambda i, j: F.col(f"l{i}{j}"), lambda i: F.col(f"m{i}"))).select(*rows.columns, "distance")
 
 
+def _estimated(core: DataFrame) -> DataFrame:
+    means = [F.avg(f"x{i}").alias(f"m{i}") for i in range(_SIZE)]
+    products = [F.avg(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}{j}") for i, j in _PAIRS]
+    return store(_factored(core.groupBy("group").agg(*means, *products)))
+
+
 def robust_distances(rows: DataFrame) -> DataFrame:
     """``rows`` (group, x0, x1, ...) with the squared robust distance from the core of their group."""
     medians = rows.groupBy("group").agg(*(F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(_SIZE)))
@@ -117,14 +125,12 @@ def robust_distances(rows: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         near = _with_distance(rows, estimates)
         limits = broadcast_if_small(store(near.groupBy("group").agg(F.percentile_approx("distance", CORE).alias("limit"))))
-        core = near.join(limits, "group").where("distance <= limit")
-        means = [F.avg(f"x{i}").alias(f"m{i}") for i in range(_SIZE)]
-        products = [F.avg(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}{j}") for i, j in _PAIRS]
-        estimates = store(_factored(core.groupBy("group").agg(*means, *products)))
+        estimates = _estimated(near.join(limits, "group").where("distance <= limit"))
     near = _with_distance(rows, estimates)
     # The core understates the scatter: the median distance tells by how much.
     scale = store(near.groupBy("group").agg(F.greatest(F.percentile_approx("distance", 0.5) / MEDIAN, F.lit(1.0)).alias("scale")))
-    return near.join(broadcast_if_small(scale), "group").withColumn("distance", F.col("distance") / F.col("scale")).drop("scale")
+    usual = near.join(broadcast_if_small(scale), "group").where(F.col("distance") <= NEAR * F.col("scale"))
+    return _with_distance(rows, _estimated(usual)).withColumn("distance", F.col("distance") / SHORT)
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
