@@ -9,6 +9,7 @@ next wider one, so a host with few pages follows its domain.  Bayes' rule joins
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from forecast_panel.llm.frames import broadcast_if_small, store
 
-#: Labelled texts that the n-gram model is fitted on, and the part of each that is read.
-TRAINING_TEXTS, TRAINING_CHARS = 4000, 5000
+#: Distinct texts of each language that the n-gram model is fitted on, about, and the part of each that is read.
+TRAINING_TEXTS, TRAINING_CHARS = 1000, 5000
 BUCKETS = 1 << 15
 #: The text counts as at most so many independent n-grams, since neighbours depend on each other.
 INDEPENDENT = 40
@@ -37,11 +38,12 @@ def ngram_buckets(text: bytes) -> np.ndarray:
     return ((packed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(49)).astype(np.int64)
 
 
-def fit_ngrams(texts: list[str], languages: list[str], names: list[str]) -> np.ndarray:
-    """Log-probability of each bucket in each language."""
+def fit_ngrams(texts: Iterable[tuple[str, str]], names: list[str]) -> np.ndarray:
+    """Log-probability of each bucket in each language, from texts with their language."""
+    place = {name: i for i, name in enumerate(names)}
     counts = np.full((len(names), BUCKETS), 0.1)
-    for text, language in zip(texts, languages, strict=True):
-        counts[names.index(language)] += np.bincount(ngram_buckets(text.encode()), minlength=BUCKETS)
+    for text, language in texts:
+        counts[place[language]] += np.bincount(ngram_buckets(text.encode()), minlength=BUCKETS)
     return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
@@ -68,20 +70,23 @@ def identify_languages(
 ) -> DataFrame:
     """(id, host, declared, language, probability) for every row of ``pages``.
 
-    ``labelled`` has texts with their language; a bounded sample of it fits the n-gram
-    model, all pages give the priors.  Without text, declaration and priors decide; without
+    ``labelled`` has texts with their language; a bounded sample of each language fits the
+    n-gram model, all pages give the priors.  Without text, declaration and priors decide; without
     any labelled text, ``language`` is null.
     """
     known = labelled.select(F.substring(text_col, 1, TRAINING_CHARS).alias("text"), F.col(lang_col).alias("lang")).where("text <> '' and lang is not null")
-    sample = known.orderBy(F.xxhash64("text"), "text", "lang").limit(TRAINING_TEXTS).collect()
-    names = sorted({r["lang"] for r in sample})
+    keyed = known.withColumn("key", F.xxhash64("text"))
+    sizes = store(keyed.select("lang", "key").distinct().groupBy("lang").agg(F.count("*").alias("texts")))
+    names = sorted(r["lang"] for r in sizes.collect())
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]*)", 1))
     declared = F.lower(F.regexp_extract(F.coalesce(F.col(html_col), F.lit("")), r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]{2,3})""", 1))
     read = pages.select(F.col(id_col).alias("id"), host.alias("host"), declared.alias("declared"), F.col(html_col).alias("html"))
     if not names:
         return read.select(F.col("id").alias(id_col), "host", "declared", F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"))
 
-    model = fit_ngrams([r["text"] for r in sample], [r["lang"] for r in sample], names)
+    # The hash of a text decides whether it is in the sample, so copies do not crowd out others.
+    sample = keyed.join(F.broadcast(sizes), "lang").where(F.pmod("key", "texts") < TRAINING_TEXTS).select("text", "lang").distinct()
+    model = fit_ngrams(store(sample).toLocalIterator(), names)
     scored = store(
         read.select("id", "host", "declared", _text_scores(model)("html").alias("scores"))
         .withColumn("guess", F.array_position("scores", F.array_max("scores")).cast("int") - 1)

@@ -47,3 +47,12 @@ def test_page_languages_join_all_evidence(spark):
     found = {r["page_id"]: r for r in identify_languages(spark.createDataFrame(rows, "page_id long, url string, html string"), texts).collect()}
     assert [found[i]["language"] for i in (0, 20, 21)] == ["de", "en", "de"]
     assert len(found) == 23 and 0 <= found[22]["probability"] <= 1
+
+
+def test_rare_languages_are_known(spark):
+    # Invented languages: each has one text of a word of its own, among many English ones.
+    words = {f"x{c}": f"{c}{c}o{c}u " * 20 for c in "bcdfghjklmnp"}
+    texts = spark.range(40000).selectExpr("concat('the cat and the dog number ', id) AS text", "'en' AS lang")
+    texts = texts.union(spark.createDataFrame([(text, lang) for lang, text in words.items()], "text string, lang string"))
+    pages = spark.createDataFrame([(lang, f"http://{lang}.org/", text) for lang, text in words.items()], "page_id string, url string, html string")
+    assert {r["page_id"]: r["language"] for r in identify_languages(pages, texts).collect()} == {lang: lang for lang in words}
