@@ -3,7 +3,8 @@
 Each pass orders all vectors by the concatenated signs of its own random projections and
 compares every vector with a bounded window of its neighbours in that order.
 Verified pairs are united over all passes.  The number of passes follows from the
-number of vectors, so the chance to miss a pair stays the same at every size.
+number of vectors, so the chance to miss a pair stays the same at every size if vectors
+are evenly spread.  Where very many are alike but not linked, more pairs are missed.
 Links are then counted exactly, between all members of a component, in blocks.
 Equal vectors are one class throughout and only counted at the end.
 """
@@ -25,6 +26,8 @@ from forecast_panel.llm.frames import connected_components, on_group, shuffle_pa
 WINDOW = 64
 #: Chance that all passes miss a pair that just reaches the similarity.
 MISSED = 1e-3
+#: Windows that a task's part of a pass holds at least, since neighbours on either side of a border do not meet.
+PART = 32
 #: Members of a component that are compared in one task with as many others.
 BLOCK = 1024
 
@@ -32,7 +35,7 @@ BLOCK = 1024
 def passes_for(vectors: int, similarity: float, window: int = WINDOW) -> int:
     """Passes after which a pair at the similarity has been neighbours with chance 1 - MISSED."""
     same_sign = 1 - math.acos(similarity) / math.pi
-    meet = same_sign ** max(0.0, math.log2(max(1, vectors) / window) + 1)
+    meet = same_sign ** max(0.0, math.log2(max(1, vectors) / window) + 1) * (1 - 1 / PART)
     return 1 if meet >= 1 - MISSED else math.ceil(math.log(MISSED) / math.log1p(-meet))
 
 
@@ -131,13 +134,15 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
         .withColumn("dims", F.size("vector"))
     )
-    passes = passes_for(classes.count(), similarity)
+    number = classes.count()
+    passes = passes_for(number, similarity)
+    parts = min(shuffle_partitions(vectors.sparkSession), max(1, number * passes // (PART * WINDOW)))
     element = vectors.schema[vector_col].dataType.simpleString()
     order = ["pass", "dims", "place"]
     links = (
         classes.select("vector_key", "vector", "dims")
         .mapInArrow(partial(_order_keys, passes=passes), f"pass int, place long, vector_key long, vector {element}, dims int")
-        .repartitionByRange(shuffle_partitions(vectors.sparkSession), *order)
+        .repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .mapInArrow(partial(_neighbour_links, similarity=similarity, window=WINDOW), "a long, b long")
     )

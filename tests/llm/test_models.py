@@ -25,6 +25,19 @@ def test_vector_links_equal_all_pairs(spark):
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True)
 
 
+def test_close_vectors_meet_in_small_tables_with_many_partitions(spark):
+    draw = np.random.default_rng(5)
+    vectors = np.repeat(draw.normal(size=(25, 16)), 2, axis=0) + draw.normal(scale=0.02, size=(50, 16))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        found = {r["vec_id"]: r["component_id"] for r in near_duplicate_vectors(rows).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found == {i: i - i % 2 for i in range(50)}
+
+
 def test_toxicity_is_learnt_from_labelled_texts(spark):
     # Invented texts: "grobly" and its forms stand for abuse.
     draw = np.random.default_rng(4)
