@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from forecast_panel.llm.bpe import decode_ids, encode_texts
 from forecast_panel.llm.embedding_dedup import near_duplicate_vectors
+from forecast_panel.llm.fill_in_middle import fill_in_middle, frame_texts, text_digests
+from forecast_panel.llm.frames import store
 from forecast_panel.llm.language_id import identify_languages
 from forecast_panel.llm.masked_lm import masked_likelihood
 from forecast_panel.llm.ngram_join import near_duplicate_sets
 from forecast_panel.llm.packing import pack_documents
+from forecast_panel.llm.quality_classifier import fit_quality
 from forecast_panel.llm.quality_outliers import quality_verdicts
 from forecast_panel.llm.secret_scan import KINDS, scan_secrets
 from forecast_panel.llm.substring_dedup import remove_repeated_passages
@@ -65,6 +68,27 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def text_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of each document; a third of the ids is held out from training."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    score = fit_quality(docs.where(~held_out), _table(spark, sf_dir, "labels"))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def middle_filling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of each document rearranged to have its middle filled in, and of the text rebuilt from that."""
+    cut = fill_in_middle(store(frame_texts(_table(spark, sf_dir, "documents").select("doc_id", "text"))))
+    found = cut.withColumn("digest", text_digests("cut.output", "cut.form"))
+    return found.select(
+        "doc_id",
+        *(f"cut.{c}" for c in ("n", "form", "prefix_chars", "middle_chars")),
+        F.col("digest.output").alias("output_sha256"),
+        F.col("digest.restored").alias("restored_sha256"),
+    )
+
+
 def _place(start: Column, rank: Column, end: Column, kind: Column) -> Column:
     return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"), kind.alias("kind"))
 
