@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecast_panel.llm.labelled import labelled_sample
 from forecast_panel.llm.text import Words, lower_ascii_table, span_hashes, word_slices
 
 WINDOW, STRIDE = 16, 8
@@ -204,20 +205,14 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> ToxicityNetwor
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Callable[[str], object]:
     """A column function that scores texts, learnt from a bounded sample of the labelled rows.
 
-    At most ``TRAINING_TEXTS`` texts of each label are drawn, of up to ``TRAINING_CHARS`` characters.
-    If a label has none, the score is 0 everywhere.
+    At most ``TRAINING_TEXTS`` texts of each label are drawn, of up to ``TRAINING_CHARS`` characters;
+    ids that are null or labelled both ways are left out.  If a label has none, the score is 0 everywhere.
+    Scores depend on the text alone, so repeated rows get equal ones; texts that are null or without words get 0.
     """
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where("label in (0, 1)").distinct()
-    short = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text").between(1, TRAINING_CHARS))
-    sample = [
-        row
-        for label in (0, 1)
-        for row in short.join(known.where(F.col("label") == label), "id").orderBy(F.xxhash64("id"), "text").select("text", "label").limit(TRAINING_TEXTS).collect()
-    ]
-    answers = np.array([r["label"] for r in sample])
+    texts, answers = labelled_sample(docs, labels, label_col, TRAINING_TEXTS, TRAINING_CHARS, id_col, text_col)
     if len(np.unique(answers)) < 2:
         return lambda text: F.lit(0.0)
-    net = train([r["text"] for r in sample], answers)
+    net = train(texts, answers)
     net.moments = {}
 
     def score(text: pa.Array) -> pa.Array:
