@@ -6,8 +6,8 @@ per document, then per pair:
 
 1. Documents with equal sets form a class; one key stands for all of them.
 2. Every fragment counts, for each class, how many of its n-grams some other class
-   has too.  A class whose sum is below the required share of its own size cannot
-   be linked with anything and is done.
+   has too, and reports those with a fair share.  A class that could not reach the required
+   share of its own size even with the most that other fragments may hide is done.
 3. In the rest, n-grams are ordered from rare to frequent.  Two linked classes must
    share one of the first few n-grams of either.  Each class is paired with the most
    typical class of each such n-gram; the overlaps of these pairs are counted
@@ -16,8 +16,8 @@ per document, then per pair:
    again.  There all remaining pairs are bounded by comparing parity sketches, which never
    underrate an overlap, and those that may be links are counted as before.
 
-No step drops a link: the filters are upper bounds.  N-grams are known by
-48-bit hashes, classes by 64-bit ones.
+No step drops a link: the filters are upper bounds.  N-grams are known by 48-bit hashes (32 bits within
+a fragment, where n-grams taken for equal can only raise a bound), classes by 64-bit ones.
 """
 
 from __future__ import annotations
@@ -120,42 +120,41 @@ def _deal_sets(batches: Iterator[pa.RecordBatch], fragments: int) -> Iterator[pa
             yield _deal(batch.column(0).to_numpy(), n, np.r_[0, np.cumsum(n)], np.concatenate(grams), fragments)
 
 
-def _common(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(set key, set size, n-gram, classes having it) for each entry of a fragment whose n-gram has several."""
-    join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    counts = join("counts", np.uint32)
-    keys, sizes = np.repeat(join("set_keys", np.int64), counts), np.repeat(join("sizes", np.uint32), counts)
-    grams = join("grams", np.uint32)
-    order = np.argsort(grams)
-    grams = grams[order]
-    heads = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
-    lengths = np.diff(np.r_[heads, len(grams)])
-    keep = np.repeat(lengths > 1, lengths)
-    order, grams = order[keep], grams[keep]
-    keys, sizes = keys[order], sizes[order]
+def _classes(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(set key, set size, n-grams here) of each class of a fragment, and all those n-grams."""
+    keys, sizes, counts, grams = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in zip(_DEALT_NAMES[1:], (np.int64, *[np.uint32] * 3)))
     # The same class may come from several tasks; it counts once.
-    order = np.lexsort((keys, grams))
-    keys, sizes, grams = keys[order], sizes[order], grams[order]
-    if len(keys):
-        once = np.r_[True, (grams[1:] != grams[:-1]) | (keys[1:] != keys[:-1])]
-        keys, sizes, grams = keys[once], sizes[once], grams[once]
-    heads = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    once = np.zeros(len(keys), bool)
+    once[np.unique(keys, return_index=True)[1]] = True
+    return keys[once], sizes[once], counts[once].astype(np.int64), grams[np.repeat(once, counts)]
+
+
+def _frequency(grams: np.ndarray) -> np.ndarray:
+    """How often each n-gram occurs among all of them."""
+    order = np.argsort(grams)
+    ordered = grams[order]
+    heads = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][: len(grams)])
     lengths = np.diff(np.r_[heads, len(grams)])
-    frequency = np.repeat(lengths, lengths)
-    keep = frequency > 1
-    return keys[keep], sizes[keep], grams[keep], frequency[keep]
+    found = np.empty(len(grams), np.int64)
+    found[order] = np.repeat(lengths, lengths)
+    return found
 
 
-def _count_common(table: pa.Table) -> pa.Table:
-    keys, sizes, _, _ = _common(table)
-    keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-    return pa.table({"set_key": keys, "n": sizes[first].astype(np.int64), "common": n})
+def _count_common(table: pa.Table, least: int) -> pa.Table:
+    """Classes that share at least ``least`` percent of their n-grams here, and by how many hundredths they exceed that."""
+    keys, sizes, counts, grams = _classes(table)
+    common = np.bincount(np.repeat(np.arange(len(keys)), counts), _frequency(grams) > 1, len(keys)).astype(np.int64)
+    surplus = 100 * common - least * counts
+    kept = surplus >= 0
+    return pa.table({"set_key": keys[kept], "n": sizes[kept].astype(np.int64), "surplus": surplus[kept]})
 
 
 def _list_common(table: pa.Table, fragments: int) -> pa.Table:
-    keys, sizes, grams, frequency = _common(table)
-    fragment = table.column("fragment")[0].as_py()
-    return pa.table({"set_key": keys, "n": sizes.astype(np.int64), "gram": grams.astype(np.int64) * fragments + fragment, "frequency": frequency})
+    keys, sizes, counts, grams = _classes(table)
+    frequency, fragment = _frequency(grams), table.column("fragment")[0].as_py()
+    shared = frequency > 1
+    keys, sizes = (np.repeat(c, counts)[shared] for c in (keys, sizes.astype(np.int64)))
+    return pa.table({"set_key": keys, "n": sizes, "gram": grams[shared].astype(np.int64) * fragments + fragment, "frequency": frequency[shared]})
 
 
 def _parity_sketch(grams: np.ndarray) -> bytes:
@@ -260,14 +259,17 @@ def near_duplicate_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     described = store(texts.mapInArrow(partial(_describe, size=size), f"id {id_type}, n long, set_key long"))
     classes = described.where("n > 0").groupBy("set_key").agg(F.min("id").alias("first_id"))
 
+    # Fragments in which a class shares less than this are not reported.  They hold back less than their part of
+    # the required overlap, so the reported ones must make up for it.
+    least = percent * 4 // 5
     common = (
         texts.select("text")
         .mapInArrow(partial(_deal_texts, size=size, fragments=fragments), _DEALT)
         .groupBy("fragment")
-        .applyInArrow(_count_common, "set_key long, n long, common long")
+        .applyInArrow(on_group(_count_common, least=least), "set_key long, n long, surplus long")
         .groupBy("set_key")
-        .agg(F.max("n").alias("n"), F.sum("common").alias("common"))
-        .where(F.col("common") * 100 >= percent * F.col("n"))
+        .agg(F.max("n").alias("n"), F.sum("surplus").alias("surplus"))
+        .where(F.col("surplus") >= (percent - least) * F.col("n"))
     )
     open_classes = store(common.join(classes, "set_key").select("set_key", F.col("first_id").alias("id")))
     sets = store(
