@@ -29,6 +29,11 @@ MINIMISER_WORDS = 4
 #: Marked intervals up to which they are broadcast (16 bytes each); more are joined by a shuffle.
 BROADCAST_INTERVALS = 4_000_000
 
+#: Bytes of text for each bucket of minimisers, so that a bucket's memory does not grow with the corpus.
+BUCKET_BYTES = 8 << 20
+#: Words of a bucket that are sorted at once.
+SLICE_WORDS = 1 << 20
+
 _PACKED = "bucket int, codes binary, lengths binary, times binary, text_keys binary, starts binary, strings binary"
 _NAMES = [field.split()[0] for field in _PACKED.split(", ")]
 
@@ -99,27 +104,46 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Itera
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(columns)], _NAMES)
 
 
+def _window_hashes(codes: np.ndarray, lengths: np.ndarray, window: int) -> np.ndarray:
+    """Hashes of the windows of all strings, some strings at a time."""
+    ends, found, first = np.cumsum(lengths), [], 0
+    while first < len(lengths):
+        start = ends[first] - lengths[first]
+        last = max(first + 1, int(np.searchsorted(ends, start + SLICE_WORDS)))
+        size = lengths[first:last]
+        at = _gather(np.cumsum(size) - size, size - window + 1)
+        found.append(span_hashes(mix(codes[start : ends[last - 1]].astype(np.uint64)), at, at + window))
+        first = last
+    return np.concatenate(found)
+
+
+def _occur_again(hashes: np.ndarray, owner: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Whether each window occurs more than once, counting a string's windows as often as the string."""
+    often, parts = np.empty(len(hashes), bool), 1 + len(hashes) // SLICE_WORDS
+    for part in range(parts):  # equal windows are in the same part
+        order = np.flatnonzero(hashes % np.uint64(parts) == part)
+        order = order[np.argsort(hashes[order])]
+        ordered = hashes[order]
+        heads = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][: len(order)])
+        total = np.add.reduceat(times[owner[order]], heads) if len(heads) else heads
+        often[order] = np.repeat(total > 1, np.diff(np.r_[heads, len(order)]))
+    return often
+
+
 def _repeated(table: pa.Table, window: int) -> pa.Table:
     """Intervals of words, by text, that repeated windows of this bucket cover."""
     parts = {name: [np.frombuffer(x, np.int64 if name == "text_keys" else np.uint32) for x in table.column(name).to_pylist()] for name in _NAMES[1:]}
     lengths, times = (np.concatenate(parts[n]).astype(np.int64) for n in ("lengths", "times"))
-    codes = mix(np.concatenate(parts["codes"]).astype(np.uint64))
+    codes = np.concatenate(parts.pop("codes"))
     before = np.cumsum([0, *map(len, parts["lengths"])])[:-1]
     string = np.concatenate([s.astype(np.int64) + b for s, b in zip(parts["strings"], before, strict=True)])
     keys, starts = np.concatenate(parts["text_keys"]), np.concatenate(parts["starts"]).astype(np.int64)
 
     windows = lengths - window + 1
-    at = _gather(np.cumsum(lengths) - lengths, windows)
-    hashes = span_hashes(codes, at, at + window)
-    order = np.argsort(hashes)
-    ordered = hashes[order]
-    heads = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-    total = np.add.reduceat(np.repeat(times, windows)[order], heads)
-    often = np.empty(len(order), bool)
-    often[order] = np.repeat(total > 1, np.diff(np.r_[heads, len(order)]))
+    owner = np.repeat(np.arange(len(lengths), dtype=np.int32), windows)
+    often = _occur_again(_window_hashes(codes, lengths, window), owner, times)
 
     # Runs of repeated windows within a string, then those runs at each place of the string.
-    owner = np.repeat(np.arange(len(lengths)), windows)
     begins = often & np.r_[True, ~often[:-1] | (owner[1:] != owner[:-1])]
     stops = often & np.r_[~often[1:] | (owner[1:] != owner[:-1]), True]
     begin, stop = np.flatnonzero(begins), np.flatnonzero(stops)
@@ -156,7 +180,8 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", window: int = 35)
 
     ``text_key`` is xxhash64 of the text.  Intervals may touch or overlap.
     """
-    buckets = 2 * shuffle_partitions(docs.sparkSession)
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    buckets = max(2 * shuffle_partitions(docs.sparkSession), size // BUCKET_BYTES)
     marks = (
         docs.where(F.col(text_col).isNotNull())
         .select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
