@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecast_panel.llm.frames import broadcast_if_small, connected_components, on_group, shuffle_partitions, store
-from forecast_panel.llm.text import lower_ascii_table, mix, span_hashes, window_hashes, word_slices
+from forecast_panel.llm.text import lower_ascii_table, mix, small_batches, span_hashes, window_hashes, word_slices
 
 #: Parts of the global order in which overlaps of pairs are counted.
 PAIR_FRAGMENTS = 8
@@ -97,7 +97,7 @@ _DEALT = "fragment int, set_keys binary, sizes binary, counts binary, grams bina
 
 
 def _deal_texts(batches: Iterator[pa.RecordBatch], size: int, fragments: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 0):
         parts, seen = [], np.zeros(0, np.int64)
         for _, ends, grams, keys in ngram_sets(batch.column(0), size):
             n = np.diff(ends)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecast_panel.llm.frames import on_group, shuffle_partitions, store
-from forecast_panel.llm.text import mix, span_hashes, window_hashes, word_slices
+from forecast_panel.llm.text import mix, small_batches, span_hashes, window_hashes, word_slices
 
 #: Words of the n-grams among which a window's minimiser is chosen.
 MINIMISER_WORDS = 4
@@ -68,7 +68,7 @@ def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         keys = batch.column(0).to_numpy()
         codes, offset, runs = [], 0, []
         for first, end, words in word_slices(batch.column(1)):

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text hashed at once; a longer document makes a slice of its own.
 SLICE_BYTES = 2 << 20
+#: Bytes of text whose words are in memory together where slices are gathered.
+BATCH_BYTES = 8 << 20
 #: Documents hashed at once, so that a row number fits into 16 bits.
 SLICE_ROWS = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -95,6 +97,16 @@ def word_slices(column: pa.Array, letters: np.ndarray | None = None) -> Iterator
         first = end
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with up to ``BATCH_BYTES`` of text each; a longer text has a batch of its own."""
+    for batch in batches:
+        at, first = _buffers(batch.column(column))[1], 0
+        while first < len(batch):
+            end = max(first + 1, int(np.searchsorted(at, at[first] + BATCH_BYTES, "right")) - 1)
+            yield batch.slice(first, end - first)
+            first = end
+
+
 def lower_ascii_table() -> np.ndarray:
     """Byte values under which A-Z hash like a-z."""
     table = _BYTE_VALUES.copy()
