@@ -15,6 +15,8 @@ from forecast_panel.schema import TRUE_FLAGS
 
 # A plain decimal number: optional sign, digits, optional fraction.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# A number as programs print it, exponent included.
+PRINTED_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole number, optionally written with a zero fraction such as 2024.0.
 WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?\z"
 # An ISO calendar date, yyyy-MM-dd.
@@ -53,6 +55,11 @@ def parse_plain_number(c: Column) -> Column:
     return F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double"))
 
 
+def parse_printed_number(c: Column) -> Column:
+    """Numbers written by a program, such as 1.2E7, as doubles; words and NaN give NULL."""
+    return F.when(c.rlike(PRINTED_NUMBER), c.try_cast("double"))
+
+
 def clean_kind(c: Column) -> Column:
     """Trimmed, lower-cased kind; a missing kind means a forecast."""
     return F.coalesce(F.lower(strip(c)), F.lit("forecast"))

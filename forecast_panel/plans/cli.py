@@ -5,6 +5,7 @@
     python -m forecast_panel.plans.cli export JOB --data-dir D --out OUT
     python -m forecast_panel.plans.cli run    JOB --data-dir D --out OUT [--csv]
     python -m forecast_panel.plans.cli publish --data-dir D --out OUT
+    python -m forecast_panel.plans.cli detail --data-dir D --out OUT [--year Y] [--hide-empty] [--institution NAME ...]
 
 ``load`` writes the typed panel (partitioned by target_year, so later jobs
 prune whole years) and the quarantine of dropped rows.  ``check`` runs the
@@ -15,7 +16,8 @@ result as a CSV folder with a header; scoring falls back to the recent
 outturns when nothing can be scored yet.  ``run`` writes any job's result as
 a Parquet table (or CSV with ``--csv``).  ``publish`` writes all reports as one
 new set of CSV folders under ``--out`` and prints that set's folder.  ``run`` and
-``publish`` take ``--indicator`` and ``--target-year`` to pick one slice.
+``publish`` take ``--indicator`` and ``--target-year`` to pick one slice.  ``detail``
+writes the wide comparison table as one CSV folder, for the given or the default current year.
 """
 
 from __future__ import annotations
@@ -98,7 +100,7 @@ def check(spark: SparkSession, data_dir: str, out: str | None) -> int:
     panel = panel_src.panel_load(raw)
     report = q.validation_report(panel, inputs.catalog(spark, data_dir))
     if out:
-        write_table(report, os.path.join(out, "report"), mode="overwrite")
+        write_table(report.orderBy(*report.columns), os.path.join(out, "report"), mode="overwrite")
         write_table(panel_src.rejected_rows(raw), os.path.join(out, "dropped"), mode="overwrite")
     try:
         profile = q.run_gate(report, snapshot.panel_profile(panel))
@@ -131,10 +133,14 @@ def main(argv: list[str] | None = None) -> int:
     p_run.add_argument("--csv", action="store_true")
     p_run.add_argument("--work")
     p_publish = sub.add_parser("publish")
+    p_detail = sub.add_parser("detail")
+    p_detail.add_argument("--year", type=int)
+    p_detail.add_argument("--hide-empty", action="store_true")
+    p_detail.add_argument("--institution", action="append", dest="institutions")
     for p in (p_run, p_publish):
         p.add_argument("--indicator")
         p.add_argument("--target-year", type=int)
-    for p in (p_load, p_check, p_export, p_run, p_publish):
+    for p in (p_load, p_check, p_export, p_run, p_publish, p_detail):
         p.add_argument("--data-dir", required=True)
         p.add_argument("--out", required=p is not p_check)
     args = parser.parse_args(argv)
@@ -152,6 +158,10 @@ def main(argv: list[str] | None = None) -> int:
         publishing.publish_reports(spark, args.data_dir, args.out, args.indicator, args.target_year)
         print(publishing.published_reports(spark, args.out))
         return 0
+    if args.command == "detail":
+        table = reports.publication_table(spark, args.data_dir, args.year, args.hide_empty, args.institutions)
+        write_csv(table.coalesce(1).sortWithinPartitions("pos"), args.out, mode="overwrite")
+        return 0
     print(export(spark, args.job, args.data_dir, args.out))
     return 0
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -13,16 +14,31 @@ from forecast_panel.operators.latest import LATEST_PAYLOAD, latest_vintage
 from forecast_panel.schema import OUTTURN_SCHEMA, RAW_PANEL_SCHEMA, SHARE_MEASURES
 from forecast_panel.operators.scoring import annual_growth
 from forecast_panel.sources import tables
-from forecast_panel.sources.outturns import outturn_load
-from forecast_panel.sources.panel import panel_load, read_landed_csv
+from forecast_panel.sources.outturns import outturn_load, read_outturns_csv, read_shares_csv
+from forecast_panel.sources.panel import conform_raw, panel_load, read_landed_csv
+
+
+def _csv_path(data_dir: str, name: str) -> str:
+    return os.path.join(data_dir, f"{name}.csv")
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed forecast rows, all text: a Parquet table or, failing that, CSV files; empty when none have landed."""
-    csv_path = os.path.join(data_dir, f"{tables.FORECAST_ROWS}.csv")
-    if not tables.exists(spark, tables.table_path(data_dir, tables.FORECAST_ROWS)) and tables.exists(spark, csv_path):
-        return read_landed_csv(spark, csv_path)
-    return tables.read_table_or_empty(spark, data_dir, tables.FORECAST_ROWS, RAW_PANEL_SCHEMA)
+    """All landed forecast rows, as text: those of the Parquet table and those of the CSV files."""
+    table = tables.read_table_or_empty(spark, data_dir, tables.FORECAST_ROWS, RAW_PANEL_SCHEMA)
+    csv_path = _csv_path(data_dir, tables.FORECAST_ROWS)
+    if not tables.exists(spark, csv_path):
+        return table
+    return conform_raw(table).unionByName(read_landed_csv(spark, csv_path))
+
+
+def _side_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, read_csv: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """A table that users replace as a whole, from Parquet or CSV; empty when it has not landed."""
+    csv_path = _csv_path(data_dir, name)
+    if not tables.exists(spark, csv_path):
+        return tables.read_table_or_empty(spark, data_dir, name, schema)
+    if tables.exists(spark, tables.table_path(data_dir, name)):
+        raise ValueError(f"{name} lies in {data_dir} both as Parquet and as CSV; keep the one that is up to date")
+    return read_csv(spark, csv_path)
 
 
 def panel(spark: SparkSession, data_dir: str, keep_landing: bool = False) -> DataFrame:
@@ -51,8 +67,7 @@ def roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outturns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly outturns with parsed periods; no rows when the series has not landed."""
-    raw = tables.read_table_or_empty(spark, data_dir, tables.OUTTURN_QUARTERS, OUTTURN_SCHEMA)
-    return outturn_load(raw)
+    return outturn_load(_side_table(spark, data_dir, tables.OUTTURN_QUARTERS, OUTTURN_SCHEMA, read_outturns_csv))
 
 
 def growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +78,7 @@ def growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of output by year; none when the table has not landed."""
     fields = [T.StructField("year", T.IntegerType()), *(T.StructField(m, T.DoubleType()) for m in SHARE_MEASURES)]
-    return tables.read_table_or_empty(spark, data_dir, tables.EXPENDITURE_SHARES, T.StructType(fields))
+    return _side_table(spark, data_dir, tables.EXPENDITURE_SHARES, T.StructType(fields), read_shares_csv)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

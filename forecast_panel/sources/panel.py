@@ -11,25 +11,16 @@ filter on a pass-through column such as ``indicator`` still reaches the scan.
 
 from __future__ import annotations
 
-import csv
-import io
-import itertools
-import os
-from collections.abc import Iterator
-from functools import partial
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_panel.functions import coerce
 from forecast_panel.schema import (
     LANDING_COLUMNS,
-    MISSING_TEXTS,
     PANEL_COLUMNS,
     RAW_PANEL_SCHEMA,
 )
-from forecast_panel.sources.tables import exists
+from forecast_panel.sources.csv_files import read_csv_text
 
 _KEY_CHECKS = ("institution", "vintage", "target_year", "indicator")
 
@@ -127,30 +118,9 @@ def file_counts(raw: DataFrame) -> DataFrame:
     return conform_raw(raw).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), F.count_if(~_usable()).alias("rejected"))
 
 
-def _parse_csv(batches: Iterator[pa.RecordBatch], columns: tuple[str, ...], at_once: int = 10_000) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(2**31 - 1)
-    for batch in batches:
-        for path, content in zip(*batch.columns, strict=True):
-            text = io.TextIOWrapper(io.BytesIO(content.as_py()), encoding="utf-8-sig", errors="replace", newline="")
-            rows = csv.DictReader(text)
-            while part := list(itertools.islice(rows, at_once)):
-                cells = [[None if row.get(c) in MISSING_TEXTS else row[c] for row in part] for c in columns]
-                if "source_file" not in rows.fieldnames:
-                    cells[columns.index("source_file")] = [os.path.basename(path.as_py())] * len(part)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in cells], list(columns))
-
-
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Landed CSV files as raw rows, every column bound by each file's own header.
+    """Landed CSV files as raw rows (see ``csv_files.read_csv_text``).
 
-    Column order may differ between files; a missing column is NULL and an
-    unknown one is ignored.  Cells that spell out a missing value are NULL, all
-    other text stays as it is, line breaks and outer spaces included.  A file
-    is read by one task, since quoted line breaks forbid splitting it.  Rows
-    without a source file get the file's name.  A missing path gives no rows.
+    Rows without a source file get the file's name.  A missing path gives no rows.
     """
-    if not exists(spark, path):
-        return spark.createDataFrame([], RAW_PANEL_SCHEMA)
-    columns = tuple(RAW_PANEL_SCHEMA.names)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return conform_raw(files.mapInArrow(partial(_parse_csv, columns=columns), ", ".join(f"{c} string" for c in columns)))
+    return conform_raw(read_csv_text(spark, path, RAW_PANEL_SCHEMA.names))
