@@ -23,6 +23,7 @@ writes the wide comparison table as one CSV folder, for the given or the default
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import os
 import sys
@@ -57,7 +58,9 @@ def job_names() -> list[str]:
     for module in JOB_MODULES:
         for name, fn in vars(module).items():
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
-                names.append(name)
+                needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+                if needed == ["spark", "data_dir"]:
+                    names.append(name)
     return sorted(names)
 
 

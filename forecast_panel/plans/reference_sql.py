@@ -759,6 +759,120 @@ GROUP BY l.indicator, l.target_year
 )
 
 
+_REALISED = """
+ranked_actuals AS (
+  SELECT p.indicator, p.target_year AS year, p.value, p.institution, row_number() OVER (
+           PARTITION BY p.indicator, p.target_year
+           ORDER BY r.pos NULLS LAST, p.vintage, p.institution, p.value DESC) AS rn
+  FROM panel p LEFT JOIN forecaster_roster r ON r.institution = p.institution
+  WHERE p.kind = 'actual' AND p.value IS NOT NULL AND p.vintage > make_date(p.target_year, 12, 31)
+),
+realised AS (
+  SELECT indicator, year, growth AS value, 'quarters' AS source, CAST(NULL AS VARCHAR) AS institution FROM growth
+  UNION ALL
+  SELECT indicator, year, value, 'panel', institution FROM ranked_actuals a
+  WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM growth g WHERE g.indicator = a.indicator AND g.year = a.year)
+),
+published AS (
+  SELECT institution, vintage, target_year, indicator, max(value) AS value
+  FROM fc WHERE value IS NOT NULL GROUP BY ALL
+)
+"""
+
+REALISED_VALUES_SQL = _q("SELECT * FROM realised", _REALISED)
+
+FORECAST_SKILL_SQL = _q(
+    """
+SELECT p.institution, p.indicator, count(*) AS n, avg(abs(p.value - r.value)) AS mean_abs_error,
+       avg(abs(c.mean - r.value)) AS rival_error,
+       CASE WHEN avg(abs(c.mean - r.value)) >= 1e-9
+            THEN 1 - avg(abs(p.value - r.value)) / avg(abs(c.mean - r.value)) END AS skill
+FROM published p
+JOIN realised r ON r.indicator = p.indicator AND r.year = p.target_year
+JOIN consensus c ON c.indicator = p.indicator AND c.target_year = p.target_year
+ AND c.month = date_trunc('month', p.vintage) - INTERVAL 1 MONTH
+WHERE year(p.vintage) <= p.target_year
+GROUP BY p.institution, p.indicator
+""",
+    _REALISED,
+)
+
+ACCURACY_WEIGHTED_CONSENSUS_SQL = _q(
+    """
+SELECT indicator, target_year, month, count(*) AS n, count(*) FILTER (k > 0) AS scored, avg(value) AS mean,
+       sum(w * value) / sum(w) AS weighted_mean
+FROM (
+  SELECT *, CASE WHEN p >= 1e-12 THEN (k + 1) / (s + p) ELSE 1 END AS w
+  FROM (
+    SELECT st.indicator, st.target_year, st.month, st.value,
+           coalesce(o.k, 0) AS k, coalesce(o.s, 0) AS s, e.p
+    FROM standing st
+    LEFT JOIN (SELECT m.month, x.institution, x.indicator, count(*) AS k, sum(x.square) AS s
+               FROM months m JOIN errors x ON m.month >= x.known GROUP BY ALL) o
+      ON o.month = st.month AND o.institution = st.institution AND o.indicator = st.indicator
+    LEFT JOIN (SELECT m.month, x.indicator, avg(x.square) AS p
+               FROM months m JOIN errors x ON m.month >= x.known GROUP BY ALL) e
+      ON e.month = st.month AND e.indicator = st.indicator
+    WHERE st.value IS NOT NULL) known) weighted
+GROUP BY indicator, target_year, month
+""",
+    _REALISED
+    + """,
+months AS (SELECT DISTINCT month FROM standing),
+errors AS (
+  SELECT f.institution, f.indicator, (f.value - r.value) ** 2 AS square, make_date(f.target_year + 1, 4, 1) AS known
+  FROM (SELECT *, row_number() OVER (PARTITION BY institution, indicator, target_year
+                                     ORDER BY vintage DESC, value DESC NULLS LAST) AS rn
+        FROM fc WHERE year(vintage) <= target_year) f
+  JOIN realised r ON r.indicator = f.indicator AND r.year = f.target_year
+  WHERE f.rn = 1 AND f.value IS NOT NULL
+)""",
+)
+
+def _mean_distance(start: str, end: str) -> str:
+    """Mean distance between the outturn and a value drawn evenly from start to end."""
+    return (
+        f"CASE WHEN outturn <= {start} THEN ({start} + {end}) / 2 - outturn WHEN outturn >= {end} THEN outturn - ({start} + {end}) / 2 "
+        f"ELSE ((outturn - {start}) ** 2 + ({end} - outturn) ** 2) / (2 * ({end} - {start})) END"
+    )
+
+
+# The score as the mean distance between a draw and the outturn, less half of that between two draws, which
+# lie a third of the range's width apart on average.
+BAND_SCORES_SQL = _q(
+    f"""
+SELECT institution, indicator, target_year, value, outturn, has_range,
+       CASE WHEN has_range
+            THEN ({_mean_distance("low", "value")}) / 2 + ({_mean_distance("value", "high")}) / 2 - (high - low) / 6
+            ELSE abs(value - outturn) END AS score
+FROM (
+  SELECT f.institution, f.indicator, f.target_year, f.value, r.value AS outturn, f.low, f.high,
+         coalesce(f.low <= f.value AND f.value <= f.high, false) AS has_range
+  FROM (SELECT *, row_number() OVER (PARTITION BY institution, indicator, target_year
+          ORDER BY vintage DESC, value DESC NULLS LAST, low DESC NULLS LAST, high DESC NULLS LAST) AS rn FROM fc) f
+  JOIN realised r ON r.indicator = f.indicator AND r.year = f.target_year
+  WHERE f.rn = 1 AND f.value IS NOT NULL) t
+""",
+    _REALISED,
+)
+
+TYPING_SLIPS_SQL = _q(
+    """
+SELECT institution, vintage, target_year, indicator, value, m AS median, value * factor AS suggested
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY institution, vintage, target_year, indicator
+                               ORDER BY round(abs(value * factor - m), 9), factor) AS rn
+  FROM (
+    SELECT *, median(abs(value - m)) OVER (PARTITION BY indicator, target_year) AS s
+    FROM (SELECT *, median(value) OVER (PARTITION BY indicator, target_year) AS m FROM published) a) b
+  CROSS JOIN (SELECT unnest([0.001, 0.01, 0.1, 10, 100, 1000])::DOUBLE AS factor) f
+  WHERE s >= 1e-9 AND abs(value - m) - 10 * s >= 1e-9) c
+WHERE rn = 1 AND abs(value * factor - m) - 3 * s < 1e-9
+""",
+    _REALISED,
+)
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -824,4 +938,9 @@ def reference_queries() -> dict[str, str]:
         "growth_contributions": GROWTH_CONTRIBUTIONS_SQL,
         "forecaster_name_variants": FORECASTER_NAME_VARIANTS_SQL,
         "slice_briefing": SLICE_BRIEFING_SQL,
+        "realised_values": REALISED_VALUES_SQL,
+        "forecast_skill": FORECAST_SKILL_SQL,
+        "accuracy_weighted_consensus": ACCURACY_WEIGHTED_CONSENSUS_SQL,
+        "band_scores": BAND_SCORES_SQL,
+        "typing_slips": TYPING_SLIPS_SQL,
     }

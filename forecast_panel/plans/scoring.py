@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_panel.operators import latest as latest_ops
+from forecast_panel.operators import realised
 from forecast_panel.operators import scoring as s
 from forecast_panel.plans import inputs
 
@@ -92,3 +93,23 @@ def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often final published ranges contained the realised outturn."""
     return s.band_coverage(_latest(spark, data_dir, ("low", "high")), inputs.growth(spark, data_dir))
+
+
+def realised_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One realised value per indicator and year, also for indicators without quarterly outturns."""
+    return realised.realised_values(inputs.panel(spark, data_dir), inputs.growth(spark, data_dir), inputs.roster(spark, data_dir))
+
+
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether forecasters beat the consensus of the month before, per indicator."""
+    return realised.forecast_skill(inputs.panel(spark, data_dir), realised_values(spark, data_dir))
+
+
+def accuracy_weighted_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly consensus weighted by how accurate forecasters had proved by then."""
+    return realised.accuracy_weighted_consensus(inputs.panel(spark, data_dir), realised_values(spark, data_dir))
+
+
+def band_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final forecasts scored together with their published ranges."""
+    return realised.band_scores(inputs.panel(spark, data_dir), realised_values(spark, data_dir))
