@@ -63,6 +63,11 @@ def _characters(value: Column) -> Column:
     return F.size(F.array_distinct(F.split(value, "")))
 
 
+def _unlike_words(value: Column) -> Column:
+    """Whether a value has what plain words lack: a digit, a capital inside, or six consonants in a row."""
+    return value.rlike("[0-9]|[a-z][A-Z]|[A-Z]{2}[a-z]|(?i:[b-df-hj-np-tv-xz]{6})")
+
+
 def live_values(found: DataFrame) -> DataFrame:
     """(value_key, repositories, owners) of the values that look live.
 
@@ -74,8 +79,8 @@ def live_values(found: DataFrame) -> DataFrame:
         F.xxhash64("value").alias("value_key"),
         F.coalesce("repository", F.lit("")).alias("repository"),
         F.coalesce("owner", F.lit("")).alias("owner"),
-        (_characters(F.col("value")) >= RANDOM_SHARE * 10 * (1 - F.pow(F.lit(0.9), F.length("value")))).alias("random"),
-    ).where("random")
+        (_unlike_words(F.col("value")) & (_characters(F.col("value")) >= RANDOM_SHARE * 10 * (1 - F.pow(F.lit(0.9), F.length("value"))))).alias("random"),
+    ).where(F.col("random"))
     home = F.min(F.struct(F.xxhash64("text_key", "repository", "owner").alias("order"), "repository", "owner"))
     owned = values.groupBy("value_key", "text_key").agg(home.alias("home"))
     counted = owned.groupBy("value_key").agg(F.count_distinct("home.repository").alias("repositories"), F.count_distinct("home.owner").alias("owners"))
