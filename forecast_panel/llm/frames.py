@@ -6,12 +6,12 @@ import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_panel.functions.checkpoints import require_checkpoint_dir
 
-#: Rows up to which a side of a join is broadcast; every caller joins rows of at most 64 bytes.
+#: Rows of at most 64 bytes up to which a side of a join is broadcast.
 BROADCAST_ROWS = 500_000
 
 
@@ -27,9 +27,13 @@ def store(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(stored: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it has few; else leave it to shuffle."""
-    return F.broadcast(stored) if stored.count() <= rows else stored
+def broadcast_if_small(stored: DataFrame, rows: int = BROADCAST_ROWS, weight: Column | None = None) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it has few; else leave it to shuffle.
+
+    Where rows hold lists, ``weight`` says for how many narrow rows each counts.
+    """
+    total = stored.count() if weight is None else stored.agg(F.sum(weight)).first()[0] or 0
+    return F.broadcast(stored) if total <= rows else stored
 
 
 def on_group(function: Callable[..., pa.Table], **settings) -> Callable[[pa.Table], pa.Table]:

@@ -3,7 +3,8 @@
 Byte n-grams of the visible text give a likelihood for each language.  How far the
 declared markup language can be trusted, and which languages a host, its domain and its address
 suffix publish, is counted over all pages.  Each of these priors is smoothed towards the
-next wider one, so a host with few pages follows its domain.  Bayes' rule joins all evidence.
+next wider one, so a host with few pages follows its domain.  A page's own text is left out of
+these counts, as it is evidence already.  Bayes' rule joins all evidence.
 """
 
 from __future__ import annotations
@@ -26,7 +27,26 @@ INDEPENDENT = 40
 #: Pages of a wider group that weigh as much as a narrower one's own, and least trust in a declaration.
 SMOOTHING, DOUBT = 5.0, 0.02
 
-_MARKUP = re.compile(rb"<!--.*?-->|<(script|style|nav|footer)\b.*?</\1\s*>|<[^>]*>|&#?\w+;", re.S | re.I)
+_OPENING = re.compile(rb"<(!--|(?:script|style|nav|footer)\b|)", re.I)
+#: What ends a comment, an element that holds no text of the page, and any other tag.
+_CLOSING = {b"!--": re.compile(rb"-->"), b"": re.compile(rb">")} | {name: re.compile(rb"</%s\s*>" % name, re.I) for name in (b"script", b"style", b"nav", b"footer")}
+_ENTITY = re.compile(rb"&#?\w+;")
+
+
+def visible_text(html: bytes) -> bytes:
+    """A page without its markup, in one pass: what is missing once is not looked for again."""
+    kept, done, at, missing = [], 0, 0, set()
+    while b"" not in missing and (opening := _OPENING.search(html, at)):
+        at = opening.end()
+        # An element that is never closed counts as a tag.
+        for kind in (opening[1].lower(), b""):
+            closing = None if kind in missing else _CLOSING[kind].search(html, at)
+            if closing:
+                kept.append(html[done : opening.start()])
+                done = at = closing.end()
+                break
+            missing.add(kind)
+    return _ENTITY.sub(b" ", b" ".join([*kept, html[done:]]))
 
 
 def ngram_buckets(text: bytes) -> np.ndarray:
@@ -51,7 +71,7 @@ def _text_scores(model: np.ndarray):
     def score(html: pa.Array) -> pa.Array:
         rows = []
         for page in html:
-            buckets = ngram_buckets(_MARKUP.sub(b" ", (page.as_py() or "").encode()))
+            buckets = ngram_buckets(visible_text((page.as_py() or "").encode()))
             n = len(buckets)
             rows.append(model[:, buckets].sum(axis=1, dtype=np.float64) * min(n, INDEPENDENT) / n if n else np.zeros(len(model)))
         return pa.array([r.tolist() for r in rows], pa.list_(pa.float64()))
@@ -62,7 +82,12 @@ def _text_scores(model: np.ndarray):
 def _shares(counts: Column, wider: Column) -> Column:
     """Counts by language as shares, smoothed towards the shares of a wider group."""
     total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
-    return F.zip_with(F.coalesce(counts, F.transform(wider, lambda _: F.lit(0.0))), wider, lambda n, w: (n + SMOOTHING * w) / (F.coalesce(total, F.lit(0.0)) + SMOOTHING))
+    return F.zip_with(counts, wider, lambda n, w: (n + SMOOTHING * w) / (total + SMOOTHING))
+
+
+def _others(counts: Column) -> Column:
+    """Counts by language without the page at hand."""
+    return F.transform(counts, lambda n, i: F.when(i == F.col("guess"), n - 1).otherwise(n))
 
 
 def identify_languages(
@@ -72,14 +97,15 @@ def identify_languages(
 
     ``labelled`` has texts with their language; a bounded sample of each language fits the
     n-gram model, all pages give the priors.  Without text, declaration and priors decide; without
-    any labelled text, ``language`` is null.
+    any labelled text, ``language`` is null.  Of equally likely languages the first by name counts.
+    Repeated rows are each returned.
     """
     known = labelled.select(F.substring(text_col, 1, TRAINING_CHARS).alias("text"), F.col(lang_col).alias("lang")).where("text <> '' and lang is not null")
     keyed = known.withColumn("key", F.xxhash64("text"))
     sizes = store(keyed.select("lang", "key").distinct().groupBy("lang").agg(F.count("*").alias("texts")))
     names = sorted(r["lang"] for r in sizes.collect())
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]*)", 1))
-    declared = F.lower(F.regexp_extract(F.coalesce(F.col(html_col), F.lit("")), r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]{2,3})""", 1))
+    declared = F.lower(F.regexp_extract(F.coalesce(F.col(html_col), F.lit("")), r"""(?i)<html\b[^<>]*?\slang\s*=\s*["']?([a-z]{2,3})""", 1))
     read = pages.select(F.col(id_col).alias("id"), host.alias("host"), declared.alias("declared"), F.col(html_col).alias("html"))
     if not names:
         return read.select(F.col("id").alias(id_col), "host", "declared", F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"))
@@ -89,26 +115,28 @@ def identify_languages(
     model = fit_ngrams(store(sample).toLocalIterator(), names)
     scored = store(
         read.select("id", "host", "declared", _text_scores(model)("html").alias("scores"))
-        .withColumn("guess", F.array_position("scores", F.array_max("scores")).cast("int") - 1)
+        .withColumn("guess", F.when(F.array_max("scores") > F.array_min("scores"), F.array_position("scores", F.array_max("scores")).cast("int") - 1))
         .withColumn("domain", F.substring_index("host", ".", -2))
         .withColumn("suffix", F.substring_index("host", ".", -1))
     )
-    counts = F.array(*(F.sum((F.col("guess") == i).cast("double")) for i in range(len(names))))
+    counts = F.array(*(F.count_if(F.col("guess") == i).cast("double") for i in range(len(names))))
     even = F.array(*[F.lit(1.0 / len(names))] * len(names))
 
-    def grouped(*by: str) -> DataFrame:
-        return scored.groupBy(*by).agg(counts.alias("counts"))
+    def grouped(name: str, *by: str) -> DataFrame:
+        return scored.groupBy(*by).agg(counts.alias(name))
+
+    # Hosts and declarations, each with the counts of the groups around them, the widest first.
+    whole = F.broadcast(scored.agg(counts.alias("all")))
+    wider = grouped("of_domain", "domain", "suffix").join(grouped("of_suffix", "suffix"), "suffix").crossJoin(whole)
+    hosts = grouped("of_host", "host", "domain").join(wider, "domain").select("host", F.array("all", "of_suffix", "of_domain", "of_host").alias("groups"))
+    declarations = grouped("of_declared", "declared")
 
-    # Hosts, each with the shares of its domain, suffix and the whole.
-    suffixes = grouped("suffix").crossJoin(F.broadcast(scored.agg(counts.alias("all")))).select("suffix", _shares(F.col("counts"), _shares(F.col("all"), even)).alias("wider"))
-    domains = grouped("domain", "suffix").join(suffixes, "suffix").select("domain", _shares(F.col("counts"), F.col("wider")).alias("wider"))
-    hosts = grouped("host", "domain").join(domains, "domain").select("host", _shares(F.col("counts"), F.col("wider")).alias("prior"))
+    weight = F.lit(1 + len(names) // 2)
+    joined = scored.join(broadcast_if_small(store(hosts), weight=weight), "host").join(broadcast_if_small(store(declarations), weight=weight), "declared")
+    prior = F.aggregate("groups", even, lambda shares, group: _shares(_others(group), shares))
     # How often pages of each language declare this one.
-    trust = grouped("declared").crossJoin(F.broadcast(scored.agg(counts.alias("all")))).select(
-        "declared", F.zip_with("counts", "all", lambda n, a: (n + DOUBT) / (a + 1)).alias("trust")
-    )
-    fused = F.zip_with(F.zip_with("scores", "prior", lambda s, p: s + F.log(p)), "trust", lambda s, t: s + F.log(t))
-    joined = scored.join(broadcast_if_small(store(hosts)), "host").join(broadcast_if_small(store(trust)), "declared")
+    trust = F.zip_with(_others(F.col("of_declared")), _others(F.col("groups")[0]), lambda n, a: (n + DOUBT) / (a + 1))
+    fused = F.zip_with(F.zip_with("scores", prior, lambda s, p: s + F.log(p)), trust, lambda s, t: s + F.log(t))
     best = joined.select("id", "host", "declared", fused.alias("fused")).withColumn("most", F.array_max("fused"))
     return best.select(
         F.col("id").alias(id_col),

@@ -8,6 +8,8 @@ Only DataFrame functions are used, and only hashes of values are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +28,24 @@ RANDOM_SHARE = 0.7
 #: Distinct characters up to which a value may be a plain word, which is masked only where it is assigned.
 WORD_CHARACTERS = 8
 
+#: Matches whose positions are summed in one go.
+RUN = 256
+
 #: What stands before an assigned value, and the start of a literal.
 _ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)\Q"""
 _SPAN = "array<struct<start: int, rank: int, end: int, kind: string, value_start: int, value: string>>"
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it occurs in there."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, rank: int) -> Column:
-    """Matches of one kind: between two of them lies a piece of the text cut at all matches."""
+    """Matches of one kind: between two of them lies a piece of the text cut at all matches.
+
+    Lists grow by copying, so positions are summed within short runs of matches first.
+    """
     kind, pattern, group, least = KINDS[rank]
     found = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
@@ -40,18 +53,29 @@ def _spans(text: Column, rank: int) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
 
-    def step(state: Column, item: Column) -> Column:
+    def span(start: Column, end: Column, value_start: Column, value: Column) -> Column:
+        return F.struct(
+            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), value_start.alias("value_start"), value.alias("value")
+        )
+
+    def add_match(state: Column, item: Column) -> Column:
         start = state["at"] + F.length(item["gap"])
         end = start + F.length(item["match"])
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
-            (end - F.length(item["value"])).alias("value_start"), item["value"].alias("value"),
-        )
+        new = span(start, end, end - F.length(item["value"]), item["value"])
         kept = F.length(item["value"]) >= least
-        return F.struct(F.coalesce(end, start).alias("at"), F.when(kept, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        return F.struct(F.coalesce(end, start).alias("at"), F.when(kept, F.concat(state["spans"], F.array(new))).otherwise(state["spans"]).alias("spans"))
+
+    def add_run(state: Column, run: Column) -> Column:
+        return F.struct((state["at"] + run["at"]).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
+    def moved(run: Column, by: Column) -> Column:
+        return F.transform(run["spans"], lambda s: span(s["start"] + by, s["end"] + by, s["value_start"] + by, s["value"]))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(found, empty, step)["spans"]).otherwise(F.array().cast(_SPAN))
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    runs = _bind(found, lambda items: F.transform(F.sequence(F.lit(1), F.size(items), F.lit(RUN)), lambda i: F.aggregate(F.slice(items, i, RUN), none, add_match)))
+    placed = _bind(runs, lambda r: F.flatten(F.zip_with(r, F.aggregate(r, first, add_run)["starts"], moved)))
+    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(_SPAN))
 
 
 def candidate_spans(text: Column) -> Column:
@@ -100,12 +124,11 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column, id_col: str
         )
     )
     marked = found.where(F.size("spans") > 0)
-    keys = marked.select("text_key", F.explode("spans.value").alias("value")).select("text_key", F.xxhash64("value").alias("value_key")).distinct()
-    live = keys.join(live_values(marked), "value_key").groupBy("text_key").agg(F.collect_set("value_key").alias("live_keys"))
-    is_live = F.filter("spans", lambda s: F.array_contains("live_keys", F.xxhash64(s["value"])))
+    places = marked.select("text_key", F.posexplode("spans.value").alias("place", "value")).select("text_key", "place", F.xxhash64("value").alias("value_key")).distinct()
+    live = store(places.join(live_values(marked), "value_key").groupBy("text_key").agg(F.sort_array(F.collect_set("place")).alias("places")))
     return (
-        found.join(broadcast_if_small(store(live), 200_000), "text_key", "left")
-        .select(F.col("id").alias(id_col), "spans", F.coalesce(is_live, F.array().cast(_SPAN)).alias("live"))
+        found.join(broadcast_if_small(live, weight=F.size("places")), "text_key", "left")
+        .select(F.col("id").alias(id_col), "spans", F.coalesce(F.transform("places", lambda i: F.col("spans")[i]), F.array().cast(_SPAN)).alias("live"))
     )
 
 
@@ -120,7 +143,8 @@ def redact_secrets(docs: DataFrame, repository: Column, owner: Column, text_col:
         .groupBy("text_key")
         .agg(F.sort_array(F.collect_set(F.struct((-F.length("value")).alias("order"), "value"))).alias("values"))
     )
-    marks = broadcast_if_small(store(marks), 200_000).select(F.struct("*").alias("_marks"))
+    characters = F.aggregate("values.value", F.lit(0), lambda n, value: n + F.length(value))
+    marks = broadcast_if_small(store(marks), weight=1 + characters / 64).select(F.struct("*").alias("_marks"))
 
     def masked(text: Column, value: Column) -> Column:
         assigned = F.concat(F.lit(_ASSIGNED), value, F.lit(r"\E(?![A-Za-z0-9+/_.=-])"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from forecast_panel.llm.embedding_dedup import near_duplicate_vectors
-from forecast_panel.llm.language_id import identify_languages
+from forecast_panel.llm.language_id import identify_languages, visible_text
 from forecast_panel.llm.toxicity import fit_toxicity
 
 
@@ -69,3 +71,21 @@ def test_rare_languages_are_known(spark):
     texts = texts.union(spark.createDataFrame([(text, lang) for lang, text in words.items()], "text string, lang string"))
     pages = spark.createDataFrame([(lang, f"http://{lang}.org/", text) for lang, text in words.items()], "page_id string, url string, html string")
     assert {r["page_id"]: r["language"] for r in identify_languages(pages, texts).collect()} == {lang: lang for lang in words}
+
+
+def test_visible_text_takes_one_pass():
+    page = b"a<!-- x > -->b<SCRIPT src=1>if (a < b)</script >c<nav>d<b>e</b>&amp;f<i"
+    assert visible_text(page).split() == [b"a", b"b", b"c", b"d", b"e", b"f<i"]
+    start = time.perf_counter()
+    for piece in (b"<", b"<!-- ", b"<script ", b"<nav>x", b"<b", b"</script"):
+        visible_text(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - start < 10
+
+
+def test_page_languages_of_odd_tables(spark):
+    texts = spark.createDataFrame([("the cat and the dog", "en"), ("der hund und die katze", "de")], "text string, lang string")
+    schema = "page_id long, url string, html string, host string, guess int, lang string"
+    assert identify_languages(spark.createDataFrame([], schema), texts).count() == 0
+    row = (1, "http://a.de/", "<p>der hund und die katze</p>", "x", 1, "en")
+    found = identify_languages(spark.createDataFrame([row, row, (None, None, "", None, None, None)], schema), texts).collect()
+    assert sorted((r["page_id"] or 0, r["language"]) for r in found)[1:] == [(1, "de"), (1, "de")]
