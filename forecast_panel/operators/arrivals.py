@@ -44,6 +44,32 @@ def forecast_validity(landed: DataFrame) -> DataFrame:
     )
 
 
+def monthly_digest(landed: DataFrame) -> DataFrame:
+    """Per slice and month of arrival: who joined, left, raised or lowered, and the mean before and after.
+
+    Only each forecaster's last change in a month is compared with its view before that month.
+    Means follow from running sums over the months of a slice, which the calendar bounds.
+    """
+    views = forecast_validity(landed).groupBy(*SERIES, F.trunc("valid_from", "month").alias("month"))
+    views = views.agg(F.max_by("value", _arrival("valid_from")).alias("_after"))
+    views = views.withColumn("_before", F.lag("_after").over(Window.partitionBy(*SERIES).orderBy("month")))
+    before, after = F.col("_before"), F.col("_after")
+    changes = views.filter(~before.eqNullSafe(after)).groupBy(*SLICE, "month").agg(
+        F.count_if(before.isNull()).alias("entered"),
+        F.count_if(after.isNull()).alias("withdrawn"),
+        F.count_if(after > before).alias("raised"),
+        F.count_if(after < before).alias("lowered"),
+        F.sum(F.coalesce(after, F.lit(0.0)) - F.coalesce(before, F.lit(0.0))).alias("_moved"),
+    )
+    by_month = Window.partitionBy(*SLICE).orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = F.sum(F.col("entered") - F.col("withdrawn")).over(so_far)
+    means = changes.withColumn("mean_after", F.when(n > 0, settled(F.sum("_moved").over(so_far) / n)))
+    return means.select(
+        *SLICE, "month", "entered", "withdrawn", "raised", "lowered", F.lag("mean_after").over(by_month).alias("mean_before"), "mean_after"
+    )
+
+
 def landing_review(landed: DataFrame, file_counts: DataFrame) -> DataFrame:
     """Per landed file: its rows and what its keys add, rewrite or repeat.
 

@@ -23,6 +23,11 @@ def landing_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.landing_review(inputs.panel(spark, data_dir, keep_landing=True), file_counts(inputs.raw_rows(spark, data_dir)))
 
 
+def monthly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in each month for every indicator and target year, as readers learned it."""
+    return arrivals.monthly_digest(inputs.panel(spark, data_dir, keep_landing=True))
+
+
 def consensus_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each late round moved the published monthly consensus."""
     return arrivals.consensus_revision_impact(inputs.panel(spark, data_dir, keep_landing=True))

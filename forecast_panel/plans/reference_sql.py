@@ -873,6 +873,50 @@ WHERE rn = 1 AND abs(value * factor - m) - 3 * s < 1e-9
 )
 
 
+# Rounds after which a forecaster's next one came late or not at all.
+OVERDUE_ROUNDS_SQL = f"""
+WITH {_BASE},
+arrivals AS (SELECT institution, received_at, max(vintage) AS vintage FROM landed WHERE kind = 'forecast' GROUP BY ALL),
+rounds AS (
+  SELECT * FROM arrivals a
+  WHERE NOT EXISTS (SELECT 1 FROM arrivals b WHERE b.institution = a.institution AND b.received_at < a.received_at AND b.vintage >= a.vintage)
+),
+gaps AS (
+  SELECT *, vintage - lag(vintage) OVER by_arrival AS gap, lead(received_at) OVER by_arrival AS next_received
+  FROM rounds WINDOW by_arrival AS (PARTITION BY institution ORDER BY received_at)
+),
+deadlines AS (
+  SELECT *, CAST(received_at AS DATE) + CAST(ceil(median(gap) OVER (PARTITION BY institution ORDER BY received_at) + 30) AS INTEGER) AS due
+  FROM gaps
+)
+SELECT institution, vintage, due, next_received FROM deadlines
+WHERE gap IS NOT NULL AND due < CAST(coalesce(next_received, (SELECT max(received_at) FROM forecast_rows)) AS DATE)
+"""
+
+# Views of all forecasters at the start and the end of each month in which rows of a slice arrived.
+MONTHLY_DIGEST_SQL = f"""
+WITH {_BASE},
+arrived AS (SELECT * FROM landed WHERE kind = 'forecast'),
+months AS (SELECT DISTINCT indicator, target_year, CAST(date_trunc('month', received_at) AS DATE) AS month FROM arrived),
+views AS (
+  SELECT m.indicator, m.target_year, m.month, a.institution,
+         max({{'vintage': vintage, 'known': value IS NOT NULL, 'value': value}}) FILTER (received_at < m.month).value AS before,
+         max({{'vintage': vintage, 'known': value IS NOT NULL, 'value': value}}).value AS after
+  FROM months m JOIN arrived a
+    ON a.indicator = m.indicator AND a.target_year = m.target_year AND a.received_at < m.month + INTERVAL 1 MONTH
+  GROUP BY ALL
+)
+SELECT indicator, target_year, month,
+       count(*) FILTER (before IS NULL AND after IS NOT NULL) AS entered,
+       count(*) FILTER (before IS NOT NULL AND after IS NULL) AS withdrawn,
+       count(*) FILTER (after > before) AS raised,
+       count(*) FILTER (after < before) AS lowered,
+       avg(before) AS mean_before, avg(after) AS mean_after
+FROM views GROUP BY ALL
+HAVING bool_or(before IS DISTINCT FROM after)
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -943,4 +987,6 @@ def reference_queries() -> dict[str, str]:
         "accuracy_weighted_consensus": ACCURACY_WEIGHTED_CONSENSUS_SQL,
         "band_scores": BAND_SCORES_SQL,
         "typing_slips": TYPING_SLIPS_SQL,
+        "monthly_digest": MONTHLY_DIGEST_SQL,
+        "overdue_rounds": OVERDUE_ROUNDS_SQL,
     }

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecast_panel.plans import inputs
 from forecast_panel.sources import incremental, tables
 from forecast_panel.streaming import current as stream_current
-from forecast_panel.streaming import ingest
+from forecast_panel.streaming import ingest, overdue
 from forecast_panel.streaming.landing import is_folder, landing_stream, run_until_drained
 
 
@@ -62,6 +62,14 @@ def consensus_stream(spark: SparkSession, data_dir: str, work: str | None = None
     return stream_current.read_consensus_table(spark, result_path)
 
 
+def overdue_rounds(spark: SparkSession, data_dir: str, work: str | None = None, grace_days: int = 30) -> DataFrame:
+    """Watch the landing stream for forecasters whose next round is late; return the reports."""
+    work = work or inputs.work_folder(spark, "overdue_rounds")
+    reports_path = os.path.join(work, "reports")
+    run_until_drained([overdue.start_overdue_watch(_landing(spark, data_dir), reports_path, os.path.join(work, "checkpoints"), grace_days)])
+    return overdue.read_overdue(spark, reports_path)
+
+
 def panel_incremental_merge(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Append the landed rows batch by batch in arrival order; return the merged panel."""
     work = work or inputs.work_folder(spark, "panel_incremental_merge")

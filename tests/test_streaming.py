@@ -7,10 +7,12 @@ drained, receive the remaining files and resume from their checkpoints.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from forecast_panel.operators.consensus import consensus_monthly
 from forecast_panel.operators.latest import latest_vintage
@@ -124,6 +126,40 @@ def test_incremental_merge_takes_late_rows_of_old_periods(spark, tmp_path):
     assert incremental.append_batches(raw, table, quarantine, progress)
     assert_same_rows(incremental.read_merged_panel(spark, table, progress).collect(), panel_load(raw).collect(), "merged")
     assert_same_rows(incremental.read_rejected(spark, quarantine, progress).collect(), rejected_rows(raw).collect(), "rejected")
+    # One more copy of a row that the table has causes one more row and no other.
+    stored = spark.read.parquet(table).count()
+    assert stored == panel_load(raw).count()
+    one_more = raw.unionByName(one_usable_row(raw))
+    assert len(incremental.append_batches(one_more, table, quarantine, progress)) == 1
+    assert spark.read.parquet(table).count() == stored + 1
+    assert_same_rows(incremental.read_merged_panel(spark, table, progress).collect(), panel_load(one_more).collect(), "one more")
+
+
+def one_usable_row(raw):
+    """One usable row, as landed."""
+    return raw.sparkSession.createDataFrame([raw.filter("institution <> '' and indicator <> '' and vintage like '20__-__-1_' and target_year like '20__'").first()], raw.schema)
+
+
+def test_overdue_watch_goes_on_after_a_restart(spark, tmp_path):
+    from forecast_panel.plans import streams
+
+    raw, folder, work = spark.read.parquet(source_table()), str(tmp_path / "data"), str(tmp_path / "work")
+    path, reports = f"{folder}/forecast_rows.parquet", str(tmp_path / "work" / "reports")
+    raw.write.parquet(f"{tmp_path}/whole/forecast_rows.parquet")
+    whole = streams.overdue_rounds(spark, f"{tmp_path}/whole").collect()
+    # The first run ends just before a late round arrives.
+    late = max((r for r in whole if r["next_received"]), key=lambda r: r["next_received"] - dt.datetime.combine(r["due"], dt.time()))
+    before = F.col("received_at") < F.lit(late["next_received"])
+    raw.filter(before).write.parquet(path)
+    alerts = streams.overdue_rounds(spark, folder, work).filter("next_received is null").collect()
+    assert (late["institution"], late["vintage"]) in {(r["institution"], r["vintage"]) for r in alerts}
+    raw.filter(~before).write.mode("append").parquet(path)
+    resumed = streams.overdue_rounds(spark, folder, work).collect()
+    assert_same_rows(resumed, whole, "resumed")
+    written = spark.read.parquet(reports).count()
+    assert len(resumed) < written <= len(resumed) + len(alerts)
+    assert_same_rows(streams.overdue_rounds(spark, folder, work).collect(), resumed, "nothing new")
+    assert spark.read.parquet(reports).count() == written
 
 
 @pytest.mark.parametrize("job", ["panel_stream_ingest", "latest_vintage_stream", "consensus_stream"])
