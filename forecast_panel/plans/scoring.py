@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecast_panel.operators import latest as latest_ops
-from forecast_panel.operators import realised
+from forecast_panel.operators import paths, realised
 from forecast_panel.operators import scoring as s
 from forecast_panel.plans import inputs
 
@@ -113,3 +113,8 @@ def accuracy_weighted_consensus(spark: SparkSession, data_dir: str) -> DataFrame
 def band_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final forecasts scored together with their published ranges."""
     return realised.band_scores(inputs.panel(spark, data_dir), realised_values(spark, data_dir))
+
+
+def quarterly_paths(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
+    """The quarterly path that each forecaster's annual growth forecasts imply."""
+    return paths.quarterly_paths(inputs.panel(spark, data_dir), inputs.outturns(spark, data_dir), indicator)
