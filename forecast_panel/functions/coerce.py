@@ -23,6 +23,10 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?\z"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # White-space characters removed at both ends of flags and kinds.
 WHITESPACE = " \t\n\r\f\u000b"
+# All characters that Unicode counts as white space.
+UNICODE_WHITESPACE = "".join(
+    map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+)
 
 
 def blank_to_null(c: Column) -> Column:
@@ -35,6 +39,11 @@ def strip(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITESPACE))
 
 
+def strip_unicode(c: Column) -> Column:
+    """Remove white space of any Unicode kind at both ends."""
+    return F.btrim(c, F.lit(UNICODE_WHITESPACE))
+
+
 def parse_iso_date(c: Column) -> Column:
     """Text of the exact form yyyy-MM-dd naming a real calendar date, else NULL."""
     return F.when(c.rlike(ISO_DATE), c.try_cast("date"))

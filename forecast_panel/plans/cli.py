@@ -5,6 +5,7 @@
     python -m forecast_panel.plans.cli export JOB --data-dir D --out OUT
     python -m forecast_panel.plans.cli run    JOB --data-dir D --out OUT [--csv]
     python -m forecast_panel.plans.cli publish --data-dir D --out OUT
+    python -m forecast_panel.plans.cli repair --data-dir D --out OUT
     python -m forecast_panel.plans.cli detail --data-dir D --out OUT [--year Y] [--hide-empty] [--institution NAME ...]
 
 ``load`` writes the typed panel (partitioned by target_year, so later jobs
@@ -18,6 +19,7 @@ a Parquet table (or CSV with ``--csv``).  ``publish`` writes all reports as one
 new set of CSV folders under ``--out`` and prints that set's folder.  ``run`` and
 ``publish`` take ``--indicator`` and ``--target-year`` to pick one slice.  ``detail``
 writes the wide comparison table as one CSV folder, for the given or the default current year.
+``repair`` writes a corrected copy of the landed rows and the list of corrections into ``--out``.
 """
 
 from __future__ import annotations
@@ -136,6 +138,7 @@ def main(argv: list[str] | None = None) -> int:
     p_run.add_argument("--csv", action="store_true")
     p_run.add_argument("--work")
     p_publish = sub.add_parser("publish")
+    p_repair = sub.add_parser("repair")
     p_detail = sub.add_parser("detail")
     p_detail.add_argument("--year", type=int)
     p_detail.add_argument("--hide-empty", action="store_true")
@@ -143,7 +146,7 @@ def main(argv: list[str] | None = None) -> int:
     for p in (p_run, p_publish):
         p.add_argument("--indicator")
         p.add_argument("--target-year", type=int)
-    for p in (p_load, p_check, p_export, p_run, p_publish, p_detail):
+    for p in (p_load, p_check, p_export, p_run, p_publish, p_repair, p_detail):
         p.add_argument("--data-dir", required=True)
         p.add_argument("--out", required=p is not p_check)
     args = parser.parse_args(argv)
@@ -161,6 +164,9 @@ def main(argv: list[str] | None = None) -> int:
         publishing.publish_reports(spark, args.data_dir, args.out, args.indicator, args.target_year)
         print(publishing.published_reports(spark, args.out))
         return 0
+    if args.command == "repair":
+        write_table(quality.landing_repair(spark, args.data_dir, args.out), tables.table_path(args.out, "repairs"))
+        return 0
     if args.command == "detail":
         table = reports.publication_table(spark, args.data_dir, args.year, args.hide_empty, args.institutions)
         write_csv(table.coalesce(1).sortWithinPartitions("pos"), args.out, mode="overwrite")
