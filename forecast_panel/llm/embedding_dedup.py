@@ -4,7 +4,8 @@ Each pass orders all vectors by the concatenated signs of its own random project
 compares every vector with a bounded window of its neighbours in that order.
 Verified pairs are united over all passes.  The number of passes follows from the
 number of vectors, so the chance to miss a pair stays the same at every size if vectors
-are evenly spread.  Where very many are alike but not linked, more pairs are missed.
+are evenly spread.  The first passes also measure how crowded the order is around each vector;
+where very many are alike but not linked, vectors go through as many more passes as that takes.
 Links are then counted exactly, between all members of a component, in blocks.
 Equal vectors are one class throughout and only counted at the end.
 """
@@ -22,20 +23,30 @@ from pyspark.sql import functions as F
 
 from forecast_panel.llm.frames import connected_components, on_group, shuffle_partitions, store
 
-#: Neighbours that each vector is compared with in a pass.
-WINDOW = 64
+#: Neighbours on either side that each vector is compared with in a pass, at least.
+WINDOW = 512
 #: Chance that all passes miss a pair that just reaches the similarity.
 MISSED = 1e-3
 #: Windows that a task's part of a pass holds at least, since neighbours on either side of a border do not meet.
-PART = 32
+PART = 16
+#: Passes that measure how crowded the order is.
+MEASURED = 4
+#: A vector is crowded if the planned passes miss its pairs with this many times the intended chance.
+TOLERANCE = 10
+#: Largest error of a cosine in single precision; closer calls are computed in double precision.
+SINGLE = 1e-5
 #: Members of a component that are compared in one task with as many others.
 BLOCK = 1024
 
 
+def _same_sign(similarity: float) -> float:
+    """Chance that a random projection gives both vectors of a pair at the similarity the same sign."""
+    return 1 - math.acos(similarity) / math.pi
+
+
 def passes_for(vectors: int, similarity: float, window: int = WINDOW) -> int:
     """Passes after which a pair at the similarity has been neighbours with chance 1 - MISSED."""
-    same_sign = 1 - math.acos(similarity) / math.pi
-    meet = same_sign ** max(0.0, math.log2(max(1, vectors) / window) + 1) * (1 - 1 / PART)
+    meet = _same_sign(similarity) ** max(0.0, math.log2(max(1, vectors) / window) + 1) * (1 - 1 / PART)
     return 1 if meet >= 1 - MISSED else math.ceil(math.log(MISSED) / math.log1p(-meet))
 
 
@@ -46,19 +57,22 @@ def _units(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _order_keys(batches: Iterator[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBatch]:
+def _order_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector's place in the orders of the passes from its ``first`` up to its ``last``."""
     places = 1 << np.arange(62, -1, -1, dtype=np.int64)
     for batch in batches:
         lengths = batch.column("dims").to_numpy()
         for dims in np.unique(lengths):
             part = batch.filter(pa.array(lengths == dims))
+            first, last = part.column("first").to_numpy(), part.column("last").to_numpy()
+            part = part.select(["vector_key", "vector", "dims"])
             units = _units(part.column("vector"))
-            for p in range(passes):
+            for p in range(first.min(), last.max()):
+                taken = (first <= p) & (p < last)
                 planes = np.random.default_rng([p, int(dims)]).standard_normal((dims, 63))
-                order = (units @ planes > 0) @ places
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(part), p, np.int32)), pa.array(order), *part.columns], ["pass", "place", *part.schema.names]
-                )
+                order = (units[taken] @ planes > 0) @ places
+                rows = part.filter(pa.array(taken))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), p, np.int32)), pa.array(order), *rows.columns], ["pass", "place", *rows.schema.names])
 
 
 def _local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -73,11 +87,41 @@ def _local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = new
 
 
+def _close_pairs(units: np.ndarray, similarity: float, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows at the similarity among those at most ``window`` apart, and some further apart."""
+    single = units.astype(np.float32)
+    a, b = [], []
+    for start in range(0, len(units), window):
+        cosines = single[start : start + window] @ single[start : start + 2 * window].T
+        x, y = np.nonzero(cosines >= similarity - SINGLE)
+        x, y = x[y > x], y[y > x]
+        close = cosines[x, y] >= similarity + SINGLE
+        unsure = np.flatnonzero(~close)
+        close[unsure] = np.einsum("ij,ij->i", units[start + x[unsure]], units[start + y[unsure]]) >= similarity
+        a.append(start + x[close])
+        b.append(start + y[close])
+    return np.concatenate(a), np.concatenate(b)
+
+
+def _meeting_chance(places: np.ndarray, similarity: float, window: int) -> np.ndarray:
+    """For each place, the chance that a vector at the similarity is within the window.
+
+    It is so at least if it shares all signs that set the place apart from those beyond the window.
+    """
+    depth = np.zeros(len(places), np.int64)
+    if len(places) > window:
+        shared = 63 - np.frexp((places[window:] ^ places[:-window]).astype(np.float64))[1] + 1
+        depth[window:] = shared
+        depth[:-window] = np.maximum(depth[:-window], shared)
+    return _same_sign(similarity) ** depth
+
+
 def _neighbour_links(batches: Iterator[pa.RecordBatch], similarity: float, window: int) -> Iterator[pa.RecordBatch]:
-    """Stars of linked vectors among neighbours in the order of one pass."""
+    """Stars of linked vectors among neighbours in the order of one pass, and chances to meet in the first passes."""
     last: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
+        seen = len(last) if last is not None else 0
         table = pa.concat_tables([last, table]).combine_chunks() if last is not None else table
         last = table.slice(max(0, len(table) - window))
         run = np.stack([table.column("pass").to_numpy().astype(np.int64), table.column("dims").to_numpy().astype(np.int64)])
@@ -87,15 +131,33 @@ def _neighbour_links(batches: Iterator[pa.RecordBatch], similarity: float, windo
             if len(part) < 2:
                 continue
             keys, units = part.column("vector_key").to_numpy(), _units(part.column("vector").combine_chunks())
-            a, b = [], []
-            for step in range(1, min(window, len(part) - 1) + 1):
-                near = np.flatnonzero(np.einsum("ij,ij->i", units[:-step], units[step:]) >= similarity)
-                a.append(near)
-                b.append(near + step)
-            a, b = np.concatenate(a), np.concatenate(b)
+            a, b = _close_pairs(units, similarity, window)
             root = _local_roots(a, b, len(part))
             moved = np.flatnonzero(root != np.arange(len(part)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys[moved]), pa.array(keys[root[moved]])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[moved]), pa.array(keys[root[moved]]), pa.nulls(len(moved), pa.float64())], _FOUND_NAMES)
+            if run[0, start] < MEASURED:
+                chance = _meeting_chance(part.column("place").to_numpy(), similarity, window)
+                # Whatever is close to a vector amid its own links is close to many of them, and one link is enough.
+                chance[np.bincount(np.r_[a, b], minlength=len(part)) >= window // 2] = 1
+                new = slice(max(0, seen - start), None)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[new]), pa.nulls(len(keys[new]), pa.int64()), pa.array(chance[new])], _FOUND_NAMES)
+
+
+_FOUND_NAMES = ["a", "b", "chance"]
+
+
+def _compare_neighbours(vectors: DataFrame, rows: int, similarity: float) -> DataFrame:
+    """(a, b, chance): links found in the passes that each of the vectors goes through, and measured chances."""
+    parts = min(shuffle_partitions(vectors.sparkSession), max(1, rows // (PART * WINDOW)))
+    vector = vectors.schema["vector"].dataType.simpleString()
+    order = ["pass", "dims", "place", "vector_key"]
+    return store(
+        vectors.select("vector_key", "vector", "dims", "first", "last")
+        .mapInArrow(_order_keys, f"pass int, place long, vector_key long, vector {vector}, dims int")
+        .repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(partial(_neighbour_links, similarity=similarity, window=WINDOW), "a long, b long, chance double")
+    )
 
 
 def _count_links(table: pa.Table, similarity: float) -> pa.Table:
@@ -136,16 +198,19 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     )
     number = classes.count()
     passes = passes_for(number, similarity)
-    parts = min(shuffle_partitions(vectors.sparkSession), max(1, number * passes // (PART * WINDOW)))
-    element = vectors.schema[vector_col].dataType.simpleString()
-    order = ["pass", "dims", "place"]
-    links = (
-        classes.select("vector_key", "vector", "dims")
-        .mapInArrow(partial(_order_keys, passes=passes), f"pass int, place long, vector_key long, vector {element}, dims int")
-        .repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(partial(_neighbour_links, similarity=similarity, window=WINDOW), "a long, b long")
+    found = _compare_neighbours(classes.withColumns({"first": F.lit(0), "last": F.lit(passes)}), number * passes, similarity)
+    # Vectors in crowded places go on until their pairs are missed no more often than others.
+    crowded = store(
+        found.where("chance is not null")
+        .groupBy(F.col("a").alias("vector_key"))
+        .agg(F.log1p(-F.least(F.avg("chance"), F.lit(1 - MISSED))).alias("miss"))
+        .where(F.col("miss") * passes > math.log(TOLERANCE * MISSED))
+        .select("vector_key", F.lit(passes).alias("first"), F.ceil(math.log(MISSED) / F.col("miss")).cast("int").alias("last"))
     )
+    links = found.where("b is not null").select("a", "b")
+    more = crowded.agg(F.sum(F.col("last") - F.col("first"))).first()[0]
+    if more:
+        links = links.union(_compare_neighbours(classes.join(crowded, "vector_key"), more, similarity).where("b is not null").select("a", "b"))
     components = store(connected_components(links))
     members = classes.join(components, F.col("vector_key") == F.col("id"))
     blocks = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pyarrow as pa
 
 from forecast_panel.llm.embedding_dedup import near_duplicate_vectors
 from forecast_panel.llm.language_id import identify_languages, visible_text
@@ -89,3 +90,25 @@ def test_page_languages_of_odd_tables(spark):
     row = (1, "http://a.de/", "<p>der hund und die katze</p>", "x", 1, "en")
     found = identify_languages(spark.createDataFrame([row, row, (None, None, "", None, None, None)], schema), texts).collect()
     assert sorted((r["page_id"] or 0, r["language"]) for r in found)[1:] == [(1, "de"), (1, "de")]
+
+
+def test_close_pairs_are_found_within_a_crowded_topic(spark):
+    draw = np.random.default_rng(5)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    # A third of the vectors have a cosine of about 0.85 with each other; 800 of them have a partner closer than that.
+    own = unit(draw.normal(size=(15_000, 48)))
+    partner = unit(0.72 * own[:800] + np.sqrt(1 - 0.72**2) * unit(draw.normal(size=(800, 48))))
+    topic = unit(np.sqrt(0.85) * unit(draw.normal(size=(1, 48))) + np.sqrt(0.15) * np.concatenate([own, partner]))
+    vectors = np.concatenate([topic, unit(draw.normal(size=(30_000, 48)))])
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+    found = {r["vec_id"]: r["component_id"] for r in near_duplicate_vectors(spark.createDataFrame(table)).collect()}
+    linked = [i for i in range(800) if vectors[i] @ vectors[15_000 + i] >= 0.95]
+    assert len(linked) > 300
+    assert np.mean([found[i] == found[15_000 + i] for i in linked]) >= 0.99
+
+
+def test_no_vectors_give_no_rows(spark):
+    assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).collect() == []
