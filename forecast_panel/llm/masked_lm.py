@@ -4,8 +4,9 @@ A small network predicts each word from the two words on either side.  The sum o
 these conditional log-probabilities scores a document: it is low for text unlike the corpus.
 
 A word is predicted in two steps, its class and then the word within the class.  The
-most frequent words are classes of their own; others fall into classes by hash.
-Word frequencies are counted over the whole corpus.  The network is trained in numpy on
+most frequent words are classes of their own; others share classes with words about as frequent.
+Every word is counted over the whole corpus, and the vocabulary grows with the number of
+distinct words.  The network is trained in numpy on
 all of it too: every task starts from the same parameters and learns from its documents,
 and the results are averaged by number of words.
 """
@@ -20,10 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecast_panel.llm.frames import store
 from forecast_panel.llm.text import lower_ascii_table, word_slices
 
-#: Word hashes told apart, classes, and how many of those are single words.
-BUCKETS, CLASSES, SINGLE = 1 << 18, 256, 192
+#: Classes, and how many of them are single words.
+CLASSES, SINGLE = 256, 192
+#: Entries of the largest vocabulary, which takes each task 40 MB.  Of more words than that, some share an entry.
+MOST_WORDS = 1 << 23
 #: Places of the words that predict, relative to the predicted one.
 PLACES = (-2, -1, 1, 2)
 HIDDEN, BATCH, RATE, ROUNDS = 16, 4096, 0.1, 1
@@ -33,24 +37,42 @@ Parameters = dict[str, np.ndarray]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(BUCKETS, np.int64)
     for batch in batches:
         for _, _, words in word_slices(batch.column(0)):
-            total += np.bincount((words.hashes(_LOWER) % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "number"])
+            found, number = np.unique(words.hashes(_LOWER).view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(number)], ["word", "number"])
 
 
 class Vocabulary:
-    """Class of each word bucket and log-probability of the bucket within it, from corpus counts."""
+    """Class of each word and log-probability of the word within it, from corpus counts.
+
+    A word's entry is given by the low bits of its hash; ``counts`` has a power of two of them.
+    """
 
     def __init__(self, counts: np.ndarray):
-        self.classes = SINGLE + np.arange(BUCKETS) % (CLASSES - SINGLE)
-        frequent = np.argsort(-counts, kind="stable")[:SINGLE]
-        self.classes[frequent] = np.arange(SINGLE)
+        order = np.argsort(-counts, kind="stable")
+        rest = counts[order[SINGLE:]]
+        # Classes of equal weight, from frequent to rare words.
+        share = (np.cumsum(rest) - rest / 2) / max(1, rest.sum())
+        self.classes = np.empty(len(counts), np.uint8)
+        self.classes[order[:SINGLE]] = np.arange(SINGLE)
+        self.classes[order[SINGLE:]] = np.minimum(SINGLE + share * (CLASSES - SINGLE), CLASSES - 1)
         self.sizes = np.bincount(self.classes, weights=counts, minlength=CLASSES)
         self.within = (np.log(np.maximum(counts, 1)) - np.log(np.maximum(self.sizes, 1))[self.classes]).astype(np.float32)
 
+    def entries(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes & np.uint64(len(self.classes) - 1)).astype(np.int64)
+
+
+def count_words(texts: DataFrame, most: int = MOST_WORDS) -> np.ndarray:
+    """How often the words of each vocabulary entry occur, with at least four entries for each distinct word up to ``most``."""
+    words = store(texts.mapInArrow(_count, "word long, number long").groupBy("word").agg(F.sum("number").alias("number")))
+    counts = np.zeros(min(most, max(2 * CLASSES, 1 << (4 * words.count()).bit_length())))
+    entry = F.col("word").bitwiseAND(F.lit(len(counts) - 1)).cast("int").alias("entry")
+    found = words.groupBy(entry).agg(F.sum("number").alias("number")).toArrow()
+    counts[found.column("entry").to_numpy()] = found.column("number").to_numpy()
+    return counts
+
 
 def start_parameters(vocabulary: Vocabulary) -> Parameters:
     draw = np.random.default_rng(0).normal
@@ -99,7 +121,7 @@ def _train(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, parameters
     squares, seen = {k: np.zeros_like(v) for k, v in p.items()}, 0
     for batch in batches:
         for _, _, words in word_slices(batch.column(0)):
-            classes = vocabulary.classes[(words.hashes(_LOWER) % np.uint64(BUCKETS)).astype(np.int64)]
+            classes = vocabulary.classes[vocabulary.entries(words.hashes(_LOWER))].astype(np.int64)
             context = _contexts(classes, words.bounds)
             for first in range(0, len(classes), BATCH):
                 learn(p, squares, context[first : first + BATCH], classes[first : first + BATCH])
@@ -112,9 +134,9 @@ def _train(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, parameters
 def _score(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, parameters: Parameters) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end, words in word_slices(batch.column(1)):
-            bucket = (words.hashes(_LOWER) % np.uint64(BUCKETS)).astype(np.int64)
-            classes = vocabulary.classes[bucket]
-            context, found = _contexts(classes, words.bounds), vocabulary.within[bucket].astype(np.float64)
+            entries = vocabulary.entries(words.hashes(_LOWER))
+            classes = vocabulary.classes[entries].astype(np.int64)
+            context, found = _contexts(classes, words.bounds), vocabulary.within[entries].astype(np.float64)
             for i in range(0, len(classes), BATCH):
                 part = classes[i : i + BATCH]
                 _, scores, _, total = _predict(parameters, context[i : i + BATCH])
@@ -130,13 +152,11 @@ def masked_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """(id, n_words, log_likelihood, per_word) for every row of ``docs``.
 
     ``log_likelihood`` sums the log-probability of each word given those around it;
-    it is 0, and ``per_word`` null, for texts without words.
+    it is 0, and ``per_word`` null, for texts without words, null ones included.  Repeated rows
+    are each returned and each count in training.
     """
     texts = docs.select(F.col(text_col).alias("text"))
-    counts = np.zeros(BUCKETS)
-    for row in texts.mapInArrow(_count, "bucket long, number long").groupBy("bucket").agg(F.sum("number").alias("number")).toLocalIterator():
-        counts[row["bucket"]] = row["number"]
-    vocabulary = Vocabulary(counts)
+    vocabulary = Vocabulary(count_words(texts))
     parameters = start_parameters(vocabulary)
     for _ in range(ROUNDS):
         trained = texts.mapInArrow(partial(_train, vocabulary=vocabulary, parameters=parameters), "place long, value double, words long")
