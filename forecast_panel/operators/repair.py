@@ -20,13 +20,13 @@ _DECORATED_NUMBER = r"^[+-]?([0-9]+|[0-9]{1,3}(?:,[0-9]{3})++)(\.[0-9]+)?(\p{IsW
 def plain_number(c: Column) -> Column:
     """The number without its percent sign and thousands commas; NULL for text without either or of another form."""
     text = strip_unicode(c)
-    return F.when(text.rlike("[,%]") & text.rlike(_DECORATED_NUMBER), F.regexp_replace(text, r"[,%\p{IsWhite_Space}]", ""))
+    return F.when(c.rlike("[,%]"), F.when(text.rlike(_DECORATED_NUMBER), F.regexp_replace(text, r"[,%\p{IsWhite_Space}]", "")))
 
 
 def known_type(c: Column) -> Column:
     """The forecaster type that differs from the text only in case or outer white space."""
     text = F.lower(strip_unicode(c))
-    return F.when(~c.isin(*INSTITUTION_TYPES) & text.isin(*INSTITUTION_TYPES), text)
+    return F.when(~c.isin(*INSTITUTION_TYPES), F.when(text.isin(*INSTITUTION_TYPES), text))
 
 
 def known_indicator(c: Column, keys: list[str]) -> Column:
@@ -41,8 +41,10 @@ def known_indicator(c: Column, keys: list[str]) -> Column:
     text, known = F.lower(strip_unicode(c)), F.array(*map(F.lit, keys))
     same = F.filter(known, lambda key: F.lower(key) == text)
     near = F.filter(known, lambda key: F.levenshtein(F.lower(key), text, 1) == 1)
-    unusable = ~c.isin(*keys) & F.length(text).between(1, max(map(len, keys)) + 1)
-    return F.when(unusable & (F.size(same) == 1), same[0]).when(unusable & (F.size(same) == 0) & (F.size(near) == 1), near[0])
+    short = F.length(text).between(1, max(map(len, keys)) + 1)
+    fit = F.when(F.size(same) == 1, same[0]).when((F.size(same) == 0) & (F.size(near) == 1), near[0])
+    # Nested conditions keep Spark from comparing the usable texts of most rows as well.
+    return F.when(~c.isin(*keys), F.when(short, fit))
 
 
 def _corrections(keys: list[str]) -> dict[str, Column]:
