@@ -185,3 +185,11 @@ def test_briefing_of_a_picked_slice(spark):
     found = insights.slice_briefing(clean_panel(spark), catalog(spark), "gdp_growth", 2024).collect()
     assert [tuple(r) for r in found] == [("gdp_growth", 2024, "Output growth", 3, 2.75, 2.75, 1.5, "A", "B", 0, 2, -0.25)]
     assert insights.slice_briefing(clean_panel(spark), catalog(spark), "unknown").count() == 0
+
+
+def test_matrix_headings_that_differ_only_in_case(spark):
+    rows = [("A", "gdp_growth", 1.0), ("A", "GDP_growth", 2.0), ("B", "OUTPUT GROWTH", 3.0), ("B", "Institution", 4.0)]
+    latest_rows = spark.createDataFrame(rows, "institution string, indicator string, value double").withColumn("target_year", F.lit(2024))
+    wide = reports.indicator_matrix(latest_rows, catalog(spark), 2024, [key for _, key, _ in rows])
+    assert wide.columns == ["institution", "Output growth", "GDP_growth", "OUTPUT GROWTH (OUTPUT GROWTH)", "Institution (Institution)"]
+    assert sorted(map(tuple, wide.collect())) == [("A", 1.0, 2.0, None, None), ("B", None, None, 3.0, 4.0)]
