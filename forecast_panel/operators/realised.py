@@ -63,10 +63,21 @@ def forecast_skill(panel: DataFrame, realised: DataFrame) -> DataFrame:
     return errors.withColumn("skill", skill)
 
 
+def _last_known(month: str) -> Column:
+    """The newest year whose errors are known in ``month``."""
+    return F.year(month) - F.when(F.month(month) >= KNOWN_FROM_MONTH, 1).otherwise(2)
+
+
+def _by_known_year(standing: DataFrame) -> DataFrame:
+    """Standing values cut where the errors of another year become known; ``known`` is the newest known year."""
+    cut = standing.withColumn("known", F.explode(F.sequence(_last_known("month"), _last_known("until"))))
+    first, last = (F.make_date(F.col("known") + year, F.lit(month), F.lit(1)) for year, month in ((1, KNOWN_FROM_MONTH), (2, KNOWN_FROM_MONTH - 1)))
+    return cut.withColumns({"month": F.greatest("month", first), "until": F.least("until", last)})
+
+
 def _known(errors: str, field: str) -> Column:
-    """Sum of ``field`` over the yearly errors that are known in the row's month."""
-    last = F.year("month") - F.when(F.month("month") >= KNOWN_FROM_MONTH, 1).otherwise(2)
-    return F.aggregate(errors, F.lit(0.0), lambda total, e: total + F.when(e["target_year"] <= last, e[field]).otherwise(0.0))
+    """Sum of ``field`` over the yearly errors up to the row's newest known year."""
+    return F.aggregate(errors, F.lit(0.0), lambda total, e: total + F.when(e["target_year"] <= F.col("known"), e[field]).otherwise(0.0))
 
 
 def accuracy_weighted_consensus(panel: DataFrame, realised: DataFrame) -> DataFrame:
@@ -74,8 +85,8 @@ def accuracy_weighted_consensus(panel: DataFrame, realised: DataFrame) -> DataFr
 
     A forecaster with k known errors, whose squares sum to s, has the weight (k + 1) / (s + p), where p is
     the average square of all known errors for the indicator: those without a record count as average.
-    Errors are listed by year, so their number is bounded by the calendar; they join a
-    forecaster's rounds before these are spread over the months in which they stand.
+    Errors are listed by year, so their number is bounded by the calendar.  A weight changes once a year, so
+    it is worked out for each year in which a value stands, before that is spread over its months.
     """
     final = latest_vintage(_in_time(panel), ()).join(_outturns(realised), list(SLICE))
     errors = final.select(*SERIES, ((F.col("value") - F.col("outturn")) ** 2).alias("square")).filter("square IS NOT NULL")
@@ -84,19 +95,28 @@ def accuracy_weighted_consensus(panel: DataFrame, realised: DataFrame) -> DataFr
     yearly = errors.groupBy("indicator", "target_year").agg(F.count("*").cast("double").alias("number"), F.sum("square").alias("square"))
     everyone = yearly.groupBy("indicator").agg(F.collect_list(F.struct("target_year", "number", "square")).alias("everyone"))
 
-    standing = c.standing_values(panel, lambda rounds: rounds.join(own, ["institution", "indicator"], "left"))
+    standing = _by_known_year(c.standing_values(panel).join(own, ["institution", "indicator"], "left"))
     none = F.array().cast("array<struct<target_year: int, number: double, square: double>>")
     rows = standing.join(F.broadcast(everyone), "indicator", "left").withColumns({name: F.coalesce(name, none) for name in ("own", "everyone")})
     known = rows.select(
-        *SLICE, "month", "value", _known("own", "number").alias("k"), _known("own", "square").alias("s"),
+        *SLICE, "month", "until", "value", _known("own", "number").alias("k"), _known("own", "square").alias("s"),
         (_known("everyone", "square") / F.nullif(_known("everyone", "number"), F.lit(0.0))).alias("p"),
     )
     weight = F.when(F.col("p") >= NO_SQUARE, (F.col("k") + 1) / (F.col("s") + F.col("p"))).otherwise(1.0)
-    return known.withColumn("weight", weight).groupBy(*SLICE, "month").agg(
+    weighted = known.select(*SLICE, "month", "until", "value", (F.col("k") > 0).alias("scored"), weight.alias("weight"))
+    # Sums of values that stand over the same months are spread over these together.
+    together = weighted.groupBy(*SLICE, "month", "until").agg(
         F.count("*").alias("n"),
-        F.count_if(F.col("k") > 0).alias("scored"),
-        F.avg("value").alias("mean"),
-        (F.sum(F.col("weight") * F.col("value")) / F.sum("weight")).alias("weighted_mean"),
+        F.count_if("scored").alias("scored"),
+        F.sum("value").alias("total"),
+        F.sum(F.col("weight") * F.col("value")).alias("weighted_total"),
+        F.sum("weight").alias("weight"),
+    )
+    return c.every_month(together).groupBy(*SLICE, "month").agg(
+        F.sum("n").alias("n"),
+        F.sum("scored").alias("scored"),
+        (F.sum("total") / F.sum("n")).alias("mean"),
+        (F.sum("weighted_total") / F.sum("weight")).alias("weighted_mean"),
     )
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from forecast_panel.operators import consensus, insights, latest, quality, reports, revisions, scoring, snapshot
+from forecast_panel.operators import consensus, insights, latest, quality, realised, reports, revisions, scoring, snapshot
 from tests.panel_cases import catalog, clean_panel, roster
 
 D = dt.date
@@ -193,3 +193,14 @@ def test_matrix_headings_that_differ_only_in_case(spark):
     wide = reports.indicator_matrix(latest_rows, catalog(spark), 2024, [key for _, key, _ in rows])
     assert wide.columns == ["institution", "Output growth", "GDP_growth", "OUTPUT GROWTH (OUTPUT GROWTH)", "Institution (Institution)"]
     assert sorted(map(tuple, wide.collect())) == [("A", 1.0, 2.0, None, None), ("B", None, None, 3.0, 4.0)]
+
+
+def test_weights_are_worked_out_once_a_year(spark):
+    rows = spark.createDataFrame([("2020-02-01", "2022-04-01")], "month string, until string").select(*(F.col(c).cast("date") for c in ("month", "until")))
+    parts = realised._by_known_year(rows).select("known", F.col("month").cast("string"), F.col("until").cast("string"))
+    assert sorted(map(tuple, parts.collect())) == [
+        (2018, "2020-02-01", "2020-03-01"),
+        (2019, "2020-04-01", "2021-03-01"),
+        (2020, "2021-04-01", "2022-03-01"),
+        (2021, "2022-04-01", "2022-04-01"),
+    ]
