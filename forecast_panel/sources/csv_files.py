@@ -8,31 +8,48 @@ import itertools
 import os
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecast_panel.schema import MISSING_TEXTS
 from forecast_panel.sources.tables import exists
 
 
-def _parse_csv(
-    batches: Iterator[pa.RecordBatch], columns: tuple[str, ...], defaults: dict[str, str], at_once: int = 10_000
-) -> Iterator[pa.RecordBatch]:
+#: Splits files into records and leaves the text of each as it is.
+_RECORDS = {
+    "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "record",
+}
+
+
+def _parse_records(batches: Iterator[pa.RecordBatch], columns: tuple[str, ...], defaults: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    """The named columns of records that come file by file, each file's header first."""
     csv.field_size_limit(2**31 - 1)
+    current, places, known = None, {}, {}
     for batch in batches:
-        for path, content in zip(*batch.columns, strict=True):
-            text = io.TextIOWrapper(io.BytesIO(content.as_py()), encoding="utf-8-sig", errors="replace", newline="")
-            rows = csv.DictReader(text)
-            known = {"source_file": os.path.basename(path.as_py()), **defaults}
-            while part := list(itertools.islice(rows, at_once)):
-                cells = [
-                    [None if row.get(c) in MISSING_TEXTS else row[c] for row in part]
-                    if c in rows.fieldnames
-                    else [known.get(c)] * len(part)
-                    for c in columns
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in cells], list(columns))
+        for path, records in itertools.groupby(zip(*(c.to_pylist() for c in batch.columns), strict=True), itemgetter(0)):
+            text = "\n".join(record for _, record in records)
+            rows = csv.reader(io.StringIO(text if path == current else text.removeprefix("\ufeff"), newline=""))
+            if path != current:
+                current, places = path, {name: i for i, name in enumerate(next(rows, []))}
+                known = {"source_file": unquote(os.path.basename(path)), **defaults}
+            part = [row for row in rows if row]
+            cells = [
+                [None if places[c] >= len(row) or row[places[c]] in MISSING_TEXTS else row[places[c]] for row in part]
+                if c in places
+                else [known.get(c)] * len(part)
+                for c in columns
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in cells], list(columns))
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str], defaults: dict[str, str] | None = None) -> DataFrame:
@@ -42,10 +59,13 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str], defaults:
     that a file's header lacks holds its entry in ``defaults`` there, ``source_file`` the file's name,
     and any other NULL.  Cells that spell out a missing value are NULL; all other text
     stays as it is, line breaks and outer spaces included.  A file is read by one task, since
-    quoted line breaks forbid splitting it.  A missing path, an empty file or a lone header gives no rows.
+    quoted line breaks forbid splitting it, but only some records at a time.  A missing path, an empty file or a lone header gives no rows.
     """
     schema = ", ".join(f"`{c}` string" for c in columns)
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(partial(_parse_csv, columns=tuple(columns), defaults=defaults or {}), schema)
+    # A record with more fields than the one column asked for is handed over as text; one with a single field is quoted again.
+    records = spark.read.schema("field string, record string").options(**_RECORDS).csv(path)
+    single = F.concat(F.lit('"'), F.replace(F.coalesce("field", F.lit("")), F.lit('"'), F.lit('""')), F.lit('"'))
+    texts = records.select("_metadata.file_path", F.coalesce("record", single).alias("record"))
+    return texts.mapInArrow(partial(_parse_records, columns=tuple(columns), defaults=defaults or {}), schema)

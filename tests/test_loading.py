@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import functions as F
 
 from forecast_panel.operators import quality
@@ -142,3 +144,21 @@ def test_csv_files_with_their_own_headers(spark, tmp_path):
         (" A ", 2024, 1.5, None, 'two\nlines, "quoted"', "a.csv"),
         ("B", 2025, None, None, None, "b.csv"),
     ]
+
+
+def test_csv_records_are_read_in_batches(spark, tmp_path):
+    # Made-up notes, with line breaks, quotes and a header in the middle of the file's records.
+    notes = [f'note {i},\r\n"{i}"\n' for i in range(50)]
+    with open(tmp_path / "a b.csv", "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([["note", "indicator"], *([note, 'five" pipe'] for note in notes), ["note", "indicator"]])
+    (tmp_path / "single.csv").write_text('note\n"a ""b"""\n')
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        read = read_landed_csv(spark, str(tmp_path))
+        assert "binaryFile" not in read._jdf.queryExecution().toString()
+        found = [(r["note"], r["indicator"], r["source_file"]) for r in read.collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    expected = [*((note, 'five" pipe', "a b.csv") for note in notes), ("note", "indicator", "a b.csv"), ('a "b"', None, "single.csv")]
+    assert sorted(found, key=str) == sorted(expected, key=str)
