@@ -29,7 +29,7 @@ from forecast_panel.operators.consensus import CONSENSUS_COLUMNS, consensus_mont
 from forecast_panel.operators.latest import LATEST_COLUMNS, forecasts_only, latest_vintage
 from forecast_panel.schema import PANEL_SCHEMA
 from forecast_panel.sources.panel import panel_load
-from forecast_panel.streaming.versioned import SPREAD, VersionedTable
+from forecast_panel.streaming.versioned import VersionedTable
 
 LATEST_SCHEMA = T.StructType([PANEL_SCHEMA[c] for c in LATEST_COLUMNS])
 STATE_COLUMNS = ("institution", "indicator", "target_year", "vintage", "kind", "value")
@@ -125,12 +125,8 @@ def start_consensus_stream(
 
     def recompute(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
-        (
-            batch.repartition("indicator", F.pmod(F.xxhash64("institution"), F.lit(SPREAD)))
-            .write.mode("errorifexists")
-            .partitionBy("indicator")
-            .parquet(os.path.join(rows_path, f"batch={batch_id}", f"attempt={attempt}"))
-        )
+        # Each task writes the rows that it read, so its memory is bounded by the size of an input split.
+        batch.write.mode("errorifexists").partitionBy("indicator").parquet(os.path.join(rows_path, f"batch={batch_id}", f"attempt={attempt}"))
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         marker = spark.createDataFrame([(int(batch_id), attempt, now)], MARKER_SCHEMA)
         marker.write.mode("append").parquet(markers_path)
