@@ -5,9 +5,10 @@ fragment counts what its own n-grams contribute and the parts are summed, first
 per document, then per pair:
 
 1. Documents with equal sets form a class; one key stands for all of them.
-2. Every fragment counts, for each class, how many of its n-grams some other class
-   has too, and reports those with a fair share.  A class that could not reach the required
-   share of its own size even with the most that other fragments may hide is done.
+2. Of each class, a fixed part of its n-grams, those with the smallest hashes, is looked up:
+   linked classes have many of these in common (see ``_deal_texts``).  A fragment answers the
+   task that sent them with one short number for each n-gram that some other class has too.
+   A class with too few such n-grams is done.
 3. In the rest, n-grams are ordered from rare to frequent.  Two linked classes must
    share one of the first few n-grams of either.  Each class is paired with the most
    typical class of each such n-gram; the overlaps of these pairs are counted
@@ -73,30 +74,37 @@ def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             )
 
 
-def _deal(keys: np.ndarray, sizes: np.ndarray, bounds: np.ndarray, grams: np.ndarray, fragments: int) -> pa.RecordBatch:
-    """One row for each fragment: the classes that have n-grams there, and those n-grams packed."""
+def _record_batch(rows: list[tuple], schema: dict[str, pa.DataType]) -> pa.RecordBatch:
+    columns = list(zip(*rows, strict=True)) or [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.values(), strict=True)], list(schema))
+
+
+def _deal(keys: np.ndarray, notes: np.ndarray, bounds: np.ndarray, grams: np.ndarray, fragments: int) -> Iterator[tuple]:
+    """For each fragment, the classes that have n-grams there, a note on each, and those n-grams packed."""
     owner = np.repeat(np.arange(len(keys)), np.diff(bounds))
     fragment = (grams % np.uint64(fragments)).astype(np.int32)
     order = np.argsort(fragment, kind="stable")
     owner, grams = owner[order], (grams[order] // np.uint64(fragments)).astype(np.uint32)
     cuts = np.searchsorted(fragment[order], np.arange(fragments + 1))
-    rows: list[tuple] = []
     for f in np.flatnonzero(np.diff(cuts)):
         own = owner[cuts[f] : cuts[f + 1]]
         heads = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
         who = own[heads]
         counts = np.diff(np.r_[heads, len(own)]).astype(np.uint32)
-        rows.append((f, keys[who].tobytes(), sizes[who].astype(np.uint32).tobytes(), counts.tobytes(), grams[cuts[f] : cuts[f + 1]].tobytes()))
-    columns = list(zip(*rows, strict=True)) or [()] * 5
-    types = [pa.int32(), *[pa.binary()] * 4]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=_DEALT_NAMES)
+        yield f, keys[who].tobytes(), notes[who].tobytes(), counts.tobytes(), grams[cuts[f] : cuts[f + 1]].tobytes()
+
 
+_DEALT_SETS = {"fragment": pa.int32(), **dict.fromkeys(["set_keys", "sizes", "counts", "grams"], pa.binary())}
+_DEALT_TEXTS = {"fragment": pa.int32(), **dict.fromkeys(["set_keys", "members", "counts", "grams"], pa.binary()), "batch": pa.int64()}
 
-_DEALT_NAMES = ["fragment", "set_keys", "sizes", "counts", "grams"]
-_DEALT = "fragment int, set_keys binary, sizes binary, counts binary, grams binary"
 
+def _deal_texts(batches: Iterator[pa.RecordBatch], size: int, percent: int, fragments: int) -> Iterator[pa.RecordBatch]:
+    """The n-grams with the smallest hashes of each class, dealt to fragments, and a list of the classes of each batch.
 
-def _deal_texts(batches: Iterator[pa.RecordBatch], size: int, fragments: int) -> Iterator[pa.RecordBatch]:
+    With t the required similarity, these are c = 1 - 2t/3 of the set.  Linked classes of a and b n-grams have
+    o >= t(a + b)/(1 + t) in common, of which at least ca - (a - o) are dealt for the first and cb - (b - o) for the
+    second.  Both take them from the same end, so the smaller number is dealt for both: at least ta/3.
+    """
     for batch in small_batches(batches, 0):
         parts, seen = [], np.zeros(0, np.int64)
         for _, ends, grams, keys in ngram_sets(batch.column(0), size):
@@ -106,10 +114,17 @@ def _deal_texts(batches: Iterator[pa.RecordBatch], size: int, fragments: int) ->
             new[first] = True
             new &= (n > 0) & ~np.isin(keys, seen)
             seen = np.union1d(seen, keys[new])
-            parts.append((keys[new], n[new], grams[np.repeat(new, n)]))
-        if parts:
-            keys, n, grams = (np.concatenate(x) for x in zip(*parts, strict=True))
-            yield _deal(keys, n, np.r_[0, np.cumsum(n)], grams, fragments)
+            dealt = np.where(new, (n * (150 - percent) + 149) // 150, 0)
+            place = np.arange(len(grams)) - np.repeat(ends[:-1], n)
+            parts.append((keys[new], n[new], dealt[new], grams[place < np.repeat(dealt, n)]))
+        if parts and len(seen):
+            keys, n, dealt, grams = (np.concatenate(x) for x in zip(*parts, strict=True))
+            # The same classes in the same order have the same number, so that a repeated task changes nothing.
+            number = int(span_hashes(keys.view(np.uint64), np.array([0]), np.array([len(keys)])).view(np.int64)[0])
+            members = np.arange(len(keys)).astype(np.uint16)
+            rows = [(*row, number) for row in _deal(keys, members, np.r_[0, np.cumsum(dealt)], grams, fragments)]
+            listed = (-1 - number % fragments, keys.tobytes(), None, n.astype(np.uint32).tobytes(), None, number)
+            yield _record_batch([*rows, listed], _DEALT_TEXTS)
 
 
 def _deal_sets(batches: Iterator[pa.RecordBatch], fragments: int) -> Iterator[pa.RecordBatch]:
@@ -117,16 +132,19 @@ def _deal_sets(batches: Iterator[pa.RecordBatch], fragments: int) -> Iterator[pa
         grams = [np.frombuffer(b"".join(parts), np.uint64) for parts in batch.column(2).to_pylist()]
         n = np.array([len(g) for g in grams])
         if len(n):
-            yield _deal(batch.column(0).to_numpy(), n, np.r_[0, np.cumsum(n)], np.concatenate(grams), fragments)
+            rows = _deal(batch.column(0).to_numpy(), n.astype(np.uint32), np.r_[0, np.cumsum(n)], np.concatenate(grams), fragments)
+            yield _record_batch(list(rows), _DEALT_SETS)
+
+
+def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(x for x in table.column(column).to_pylist() if x), kind)
 
 
-def _classes(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(set key, set size, n-grams here) of each class of a fragment, and all those n-grams."""
-    keys, sizes, counts, grams = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in zip(_DEALT_NAMES[1:], (np.int64, *[np.uint32] * 3)))
-    # The same class may come from several tasks; it counts once.
+def _first_of_each(keys: np.ndarray) -> np.ndarray:
+    """The same class may come from several tasks; it counts once."""
     once = np.zeros(len(keys), bool)
     once[np.unique(keys, return_index=True)[1]] = True
-    return keys[once], sizes[once], counts[once].astype(np.int64), grams[np.repeat(once, counts)]
+    return once
 
 
 def _frequency(grams: np.ndarray) -> np.ndarray:
@@ -140,17 +158,36 @@ def _frequency(grams: np.ndarray) -> np.ndarray:
     return found
 
 
-def _count_common(table: pa.Table, least: int) -> pa.Table:
-    """Classes that share at least ``least`` percent of their n-grams here, and by how many hundredths they exceed that."""
-    keys, sizes, counts, grams = _classes(table)
-    common = np.bincount(np.repeat(np.arange(len(keys)), counts), _frequency(grams) > 1, len(keys)).astype(np.int64)
-    surplus = 100 * common - least * counts
-    kept = surplus >= 0
-    return pa.table({"set_key": keys[kept], "n": sizes[kept].astype(np.int64), "surplus": surplus[kept]})
+def _mark_common(table: pa.Table) -> pa.Table:
+    """For each batch, the member that has it for every n-gram here that some other class has too; lists of classes pass."""
+    if table.column("fragment")[0].as_py() < 0:
+        return table.select(["batch", "set_keys", "counts"]).append_column("common", pa.nulls(len(table), pa.binary()))
+    # Of equal classes every fragment counts that of the same batch.
+    table = table.sort_by("batch")
+    keys, members, counts, grams = (_joined(table, c, t) for c, t in zip(["set_keys", "members", "counts", "grams"], [np.int64, np.uint16, np.uint32, np.uint32], strict=True))
+    row = np.repeat(np.arange(len(table)), [len(x) // 2 for x in table.column("members").to_pylist()])
+    once = _first_of_each(keys)
+    common = _frequency(grams[np.repeat(once, counts)]) > 1
+    row, members = (np.repeat(c[once], counts[once])[common] for c in (row, members))
+    cuts = np.searchsorted(row, np.arange(len(table) + 1))
+    found = np.flatnonzero(np.diff(cuts))
+    none = pa.nulls(len(found), pa.binary())
+    answers = pa.array([members[cuts[i] : cuts[i + 1]].tobytes() for i in found], pa.binary())
+    return pa.table({"batch": table.column("batch").to_numpy()[found], "set_keys": none, "counts": none, "common": answers})
+
+
+def _open_classes(table: pa.Table, percent: int) -> pa.Table:
+    """The classes of a batch that have enough of their dealt n-grams in common with others."""
+    listed = table.filter(table.column("set_keys").is_valid()).slice(0, 1)
+    keys, sizes = _joined(listed, "set_keys", np.int64), _joined(listed, "counts", np.uint32).astype(np.int64)
+    common = np.bincount(_joined(table, "common", np.uint16), minlength=len(keys))
+    return pa.table({"set_key": keys[(common > 0) & (300 * common >= percent * sizes)]})
 
 
 def _list_common(table: pa.Table, fragments: int) -> pa.Table:
-    keys, sizes, counts, grams = _classes(table)
+    keys, sizes, counts, grams = (_joined(table, c, t) for c, t in zip(["set_keys", "sizes", "counts", "grams"], [np.int64, *[np.uint32] * 3], strict=True))
+    once = _first_of_each(keys)
+    grams, keys, sizes, counts = grams[np.repeat(once, counts)], keys[once], sizes[once], counts[once]
     frequency, fragment = _frequency(grams), table.column("fragment")[0].as_py()
     shared = frequency > 1
     keys, sizes = (np.repeat(c, counts)[shared] for c in (keys, sizes.astype(np.int64)))
@@ -174,9 +211,7 @@ def _pack_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
                 own = grams[ends[i] : ends[i + 1]]
                 cuts = np.searchsorted(part[ends[i] : ends[i + 1]], np.arange(PAIR_FRAGMENTS + 1))
                 rows.append((keys[i], len(own), [own[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], _parity_sketch(own)))
-            columns = list(zip(*rows, strict=True)) or [()] * 4
-            types = [pa.int64(), pa.int64(), pa.list_(pa.binary()), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["set_key", "n", "parts", "sketch"])
+            yield _record_batch(rows, {"set_key": pa.int64(), "n": pa.int64(), "parts": pa.list_(pa.binary()), "sketch": pa.binary()})
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,17 +294,17 @@ def near_duplicate_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     described = store(texts.mapInArrow(partial(_describe, size=size), f"id {id_type}, n long, set_key long"))
     classes = described.where("n > 0").groupBy("set_key").agg(F.min("id").alias("first_id"))
 
-    # Fragments in which a class shares less than this are not reported.  They hold back less than their part of
-    # the required overlap, so the reported ones must make up for it.
-    least = percent * 4 // 5
+    # Half as many fragments as below, since about half of the n-grams are dealt.
     common = (
         texts.select("text")
-        .mapInArrow(partial(_deal_texts, size=size, fragments=fragments), _DEALT)
+        .mapInArrow(
+            partial(_deal_texts, size=size, percent=percent, fragments=fragments // 2),
+            "fragment int, set_keys binary, members binary, counts binary, grams binary, batch long",
+        )
         .groupBy("fragment")
-        .applyInArrow(on_group(_count_common, least=least), "set_key long, n long, surplus long")
-        .groupBy("set_key")
-        .agg(F.max("n").alias("n"), F.sum("surplus").alias("surplus"))
-        .where(F.col("surplus") >= (percent - least) * F.col("n"))
+        .applyInArrow(on_group(_mark_common), "batch long, set_keys binary, counts binary, common binary")
+        .groupBy("batch")
+        .applyInArrow(on_group(_open_classes, percent=percent), "set_key long")
     )
     open_classes = store(common.join(classes, "set_key").select("set_key", F.col("first_id").alias("id")))
     sets = store(
@@ -283,7 +318,7 @@ def near_duplicate_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     own = Window.partitionBy("set_key")
     first_grams = store(
         sets.select("set_key", "n", "parts")
-        .mapInArrow(partial(_deal_sets, fragments=fragments), _DEALT)
+        .mapInArrow(partial(_deal_sets, fragments=fragments), "fragment int, set_keys binary, sizes binary, counts binary, grams binary")
         .groupBy("fragment")
         .applyInArrow(on_group(_list_common, fragments=fragments), "set_key long, n long, gram long, frequency long")
         .withColumn("alone", F.col("n") - F.count("*").over(own))

@@ -98,11 +98,12 @@ def word_slices(column: pa.Array, letters: np.ndarray | None = None) -> Iterator
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with up to ``BATCH_BYTES`` of text each; a longer text has a batch of its own."""
+    """The same rows in batches of up to ``SLICE_ROWS`` with up to ``BATCH_BYTES`` of text; a longer text has a batch of its own."""
     for batch in batches:
         at, first = _buffers(batch.column(column))[1], 0
         while first < len(batch):
             end = max(first + 1, int(np.searchsorted(at, at[first] + BATCH_BYTES, "right")) - 1)
+            end = min(end, first + SLICE_ROWS)
             yield batch.slice(first, end - first)
             first = end
 
