@@ -225,11 +225,14 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that reach the similarity: overlaps counted by fragment, then summed."""
+    pairs = store(pairs)
+    paired = store(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
+    sets = sets.join(broadcast_if_small(paired), "set_key", "left_semi")
     parts = sets.select("set_key", F.col("n").alias("size"), F.posexplode("parts").alias("fragment", "grams")).where("length(grams) > 0")
     left = parts.select(F.col("set_key").alias("a"), F.col("size").alias("size_a"), "fragment", F.col("grams").alias("parts_a"))
     right = parts.select(F.col("set_key").alias("b"), F.col("size").alias("size_b"), "fragment", F.col("grams").alias("parts_b"))
     counted = (
-        pairs.join(left, "a")
+        left.join(broadcast_if_small(pairs), "a")
         .join(right, ["b", "fragment"])
         .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "parts_a", "parts_b")
         .mapInArrow(_overlaps, "a long, b long, sizes long, overlap long")
