@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecast_panel.llm.frames import broadcast_if_small, connected_components, on_group, shuffle_partitions, store
-from forecast_panel.llm.text import lower_ascii_table, mix, small_batches, span_hashes, window_hashes, word_slices
+from forecast_panel.llm.text import FINE_SLICE_BYTES, lower_ascii_table, mix, small_batches, span_hashes, window_hashes, word_slices
 
 #: Parts of the global order in which overlaps of pairs are counted.
 PAIR_FRAGMENTS = 8
@@ -45,7 +45,7 @@ MIN_SKETCH_BITS = 512
 def ngram_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, set bounds, sorted distinct n-gram hashes, set keys) for slices of a text column."""
     table = lower_ascii_table()
-    for first, end, words in word_slices(column):
+    for first, end, words in word_slices(column, size=FINE_SLICE_BYTES):
         rows, bounds = end - first, words.bounds
         hashes = words.hashes(table)
         grams, at = window_hashes(hashes, bounds, size)

@@ -36,7 +36,7 @@ GROUPS = 64
 #: Lengths above this part of the capacity count as large.
 LARGE = 1 / 4
 #: Pieces of text whose tokens a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 #: How byte-level BPE splits text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

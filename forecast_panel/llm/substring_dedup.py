@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecast_panel.llm.frames import on_group, shuffle_partitions, store
-from forecast_panel.llm.text import mix, small_batches, span_hashes, window_hashes, word_slices
+from forecast_panel.llm.text import FINE_SLICE_BYTES, mix, small_batches, span_hashes, window_hashes, word_slices
 
 #: Words of the n-grams among which a window's minimiser is chosen.
 MINIMISER_WORDS = 4
@@ -71,7 +71,7 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Itera
     for batch in small_batches(batches, 1):
         keys = batch.column(0).to_numpy()
         codes, offset, runs = [], 0, []
-        for first, end, words in word_slices(batch.column(1)):
+        for first, end, words in word_slices(batch.column(1), size=FINE_SLICE_BYTES):
             hashes = words.hashes()
             start, length, least = _super_kmers(hashes, words.bounds, window)
             row = np.searchsorted(words.bounds, start, "right") - 1
@@ -159,7 +159,7 @@ def _repeated(table: pa.Table, window: int) -> pa.Table:
 def _without(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     """Texts as their kept words with one space between them."""
     n_words, n_removed, kept = [], [], []
-    for first, end, words in word_slices(text):
+    for first, end, words in word_slices(text, size=FINE_SLICE_BYTES):
         data = words.data.tobytes()
         marks = zip(starts.slice(first, end - first), ends.slice(first, end - first), strict=True)
         for lo, hi, (begin, stop) in zip(words.bounds[:-1], words.bounds[1:], marks, strict=True):

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text hashed at once; a longer document makes a slice of its own.
 SLICE_BYTES = 2 << 20
+#: The same for steps whose results do not depend on slices; hashing needs many times these bytes for a moment.
+FINE_SLICE_BYTES = 256 << 10
 #: Bytes of text whose words are in memory together where slices are gathered.
 BATCH_BYTES = 8 << 20
 #: Documents hashed at once, so that a row number fits into 16 bits.
@@ -35,7 +37,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _power_table(kind: str, size: int) -> np.ndarray:
     if len(_powers[kind]) < size:
-        steps = np.full(max(size, SLICE_BYTES + 1), _ODD if kind == "up" else _INVERSE, np.uint64)
+        steps = np.full(max(size, 2 * len(_powers[kind])), _ODD if kind == "up" else _INVERSE, np.uint64)
         steps[0] = 1
         _powers[kind] = np.multiply.accumulate(steps)
     return _powers[kind]
@@ -86,12 +88,12 @@ def split_words(raw: np.ndarray, at: np.ndarray, letters: np.ndarray | None = No
     return Words(data, starts, ends, np.searchsorted(starts, at))
 
 
-def word_slices(column: pa.Array, letters: np.ndarray | None = None) -> Iterator[tuple[int, int, Words]]:
-    """(first row, end row, words) for consecutive slices of a text column; null is empty."""
+def word_slices(column: pa.Array, letters: np.ndarray | None = None, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words]]:
+    """(first row, end row, words) for consecutive slices of up to ``size`` bytes of a text column; null is empty."""
     raw, at = _buffers(column)
     first, rows = 0, len(column)
     while first < rows:
-        end = max(first + 1, int(np.searchsorted(at, at[first] + SLICE_BYTES, "right")) - 1)
+        end = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
         end = min(end, rows, first + SLICE_ROWS)
         yield first, end, split_words(raw, at[first : end + 1], letters)
         first = end

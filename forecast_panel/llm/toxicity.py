@@ -25,6 +25,8 @@ WINDOW, STRIDE = 16, 8
 BUCKETS, INPUTS, WIDTH, HIDDEN = 1 << 13, 4, 8, 8
 #: Windows scored at once.
 CHUNK = 1 << 13
+#: Words whose letters are hashed at once.
+HASHED_WORDS = 1 << 15
 #: Labelled texts of each class that are sampled for training, and their largest length in characters.
 TRAINING_TEXTS, TRAINING_CHARS = 1500, 5000
 EPOCHS = 12
@@ -36,16 +38,20 @@ _LOWER = lower_ascii_table()
 
 def word_inputs(words: Words) -> np.ndarray:
     """Table rows of each word: whole, first four and six and last four bytes; a last row stands for no word."""
-    values = _LOWER[words.data]
-    spans = [
-        (words.starts, words.ends),
-        (words.starts, np.minimum(words.ends, words.starts + 4)),
-        (words.starts, np.minimum(words.ends, words.starts + 6)),
-        (np.maximum(words.starts, words.ends - 4), words.ends),
-    ]
-    rows = np.full((len(words.starts) + 1, INPUTS), BUCKETS, np.int64)
-    for i, (start, end) in enumerate(spans):
-        rows[:-1, i] = span_hashes(values, start, end) % np.uint64(BUCKETS)
+    rows = np.full((len(words.starts) + 1, INPUTS), BUCKETS, np.int16)
+    for first in range(0, len(words.starts), HASHED_WORDS):
+        last = min(first + HASHED_WORDS, len(words.starts))
+        origin = words.starts[first]
+        values = _LOWER[words.data[origin : words.ends[last - 1]]]
+        starts, ends = words.starts[first:last] - origin, words.ends[first:last] - origin
+        spans = [
+            (starts, ends),
+            (starts, np.minimum(ends, starts + 4)),
+            (starts, np.minimum(ends, starts + 6)),
+            (np.maximum(starts, ends - 4), ends),
+        ]
+        for i, (start, end) in enumerate(spans):
+            rows[first:last, i] = span_hashes(values, start, end) % np.uint64(BUCKETS)
     return rows
 
 
@@ -171,13 +177,13 @@ def window_words(start: np.ndarray, end: np.ndarray, none: int) -> tuple[np.ndar
 
 def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> ToxicityNetwork:
     """A network for texts labelled 1 (toxic) or 0."""
-    slices = [words for _, _, words in word_slices(pa.array(texts, pa.string()), _LETTERS)]
-    rows = np.concatenate([*(word_inputs(words)[:-1] for words in slices), np.full((1, INPUTS), BUCKETS)])
-    bounds = np.r_[0, np.cumsum(np.concatenate([np.diff(words.bounds) for words in slices]))]
+    slices = [(word_inputs(words)[:-1], np.diff(words.bounds)) for _, _, words in word_slices(pa.array(texts, pa.string()), _LETTERS)]
+    rows = np.concatenate([*(inputs for inputs, _ in slices), np.full((1, INPUTS), BUCKETS, np.int16)])
+    bounds = np.r_[0, np.cumsum(np.concatenate([number for _, number in slices]))]
     net, draw = ToxicityNetwork(seed), np.random.default_rng(seed)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
     for i in range(INPUTS):  # start from how much more often a word is in toxic texts
-        pairs = np.unique(rows[:-1, i] * len(texts) + owner)
+        pairs = np.unique(rows[:-1, i].astype(np.int64) * len(texts) + owner)
         seen = [np.bincount(pairs[labels[pairs % len(texts)] == y] // len(texts), minlength=BUCKETS + 1) for y in (0, 1)]
         odds = np.log((seen[1] + 0.5) / (labels.sum() + 1)) - np.log((seen[0] + 0.5) / ((1 - labels).sum() + 1))
         net.p["words"][i][:, 0] = np.clip(odds, -1, 4) * (seen[0] + seen[1] > 1) / 4
