@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,11 +39,46 @@ def broadcast_if_small(stored: DataFrame, rows: int = BROADCAST_ROWS, weight: Co
     return F.broadcast(stored) if total <= rows else stored
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their tasks.  What one step has freed would else stay with
+    them, beside what the next steps and the executor itself need.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:  # other C libraries than glibc have none
+        trim(0)
+
+
+def releasing(function: Callable) -> Callable:
+    """``function``, with the memory that it has freed given back after each call."""
+
+    @wraps(function)
+    def run(*args, **settings):
+        try:
+            return function(*args, **settings)
+        finally:
+            release_memory()
+
+    return run
+
+
 def on_group(function: Callable[..., pa.Table], **settings) -> Callable[[pa.Table], pa.Table]:
     """``function`` with its settings, in the form that applyInArrow takes."""
 
     def run(table: pa.Table) -> pa.Table:
-        return function(table, **settings)
+        return releasing(function)(table, **settings)
+
+    return run
+
+
+def on_batches(function: Callable[..., Iterator[pa.RecordBatch]], **settings) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``function`` with its settings, in the form that mapInArrow takes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches, **settings)
+        release_memory()
 
     return run
 

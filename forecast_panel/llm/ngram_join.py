@@ -24,14 +24,13 @@ a fragment, where n-grams taken for equal can only raise a bound), classes by 64
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecast_panel.llm.frames import broadcast_if_small, connected_components, on_group, shuffle_partitions, store
+from forecast_panel.llm.frames import broadcast_if_small, connected_components, on_batches, on_group, shuffle_partitions, store
 from forecast_panel.llm.text import FINE_SLICE_BYTES, lower_ascii_table, mix, small_batches, span_hashes, window_hashes, word_slices
 
 #: Parts of the global order in which overlaps of pairs are counted.
@@ -235,7 +234,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         left.join(broadcast_if_small(pairs), "a")
         .join(right, ["b", "fragment"])
         .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "parts_a", "parts_b")
-        .mapInArrow(_overlaps, "a long, b long, sizes long, overlap long")
+        .mapInArrow(on_batches(_overlaps), "a long, b long, sizes long, overlap long")
     )
     summed = counted.groupBy("a", "b", "sizes").agg(F.sum("overlap").alias("overlap"))
     return summed.where(F.col("overlap") * 100 >= percent * (F.col("sizes") - F.col("overlap"))).select("a", "b")
@@ -294,14 +293,14 @@ def near_duplicate_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    described = store(texts.mapInArrow(partial(_describe, size=size), f"id {id_type}, n long, set_key long"))
+    described = store(texts.mapInArrow(on_batches(_describe, size=size), f"id {id_type}, n long, set_key long"))
     classes = described.where("n > 0").groupBy("set_key").agg(F.min("id").alias("first_id"))
 
     # Half as many fragments as below, since about half of the n-grams are dealt.
     common = (
         texts.select("text")
         .mapInArrow(
-            partial(_deal_texts, size=size, percent=percent, fragments=fragments // 2),
+            on_batches(_deal_texts, size=size, percent=percent, fragments=fragments // 2),
             "fragment int, set_keys binary, members binary, counts binary, grams binary, batch long",
         )
         .groupBy("fragment")
@@ -313,7 +312,7 @@ def near_duplicate_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sets = store(
         texts.join(broadcast_if_small(open_classes), "id")
         .select("text", "set_key")
-        .mapInArrow(partial(_pack_sets, size=size), "set_key long, n long, parts array<binary>, sketch binary")
+        .mapInArrow(on_batches(_pack_sets, size=size), "set_key long, n long, parts array<binary>, sketch binary")
         .dropDuplicates(["set_key"])
     )
 
@@ -321,7 +320,7 @@ def near_duplicate_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     own = Window.partitionBy("set_key")
     first_grams = store(
         sets.select("set_key", "n", "parts")
-        .mapInArrow(partial(_deal_sets, fragments=fragments), "fragment int, set_keys binary, sizes binary, counts binary, grams binary")
+        .mapInArrow(on_batches(_deal_sets, fragments=fragments), "fragment int, set_keys binary, sizes binary, counts binary, grams binary")
         .groupBy("fragment")
         .applyInArrow(on_group(_list_common, fragments=fragments), "set_key long, n long, gram long, frequency long")
         .withColumn("alone", F.col("n") - F.count("*").over(own))

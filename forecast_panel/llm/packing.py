@@ -20,7 +20,6 @@ import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecast_panel.llm.bpe import byte_characters
-from forecast_panel.llm.frames import shuffle_partitions, store
+from forecast_panel.llm.frames import on_batches, shuffle_partitions, store
 
 #: Distinct sizes for which configurations are optimised.
 GROUPS = 64
@@ -82,13 +81,9 @@ class PieceEncoder:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> PieceEncoder:
-    return PieceEncoder(path)
-
-
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, last = _encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+    # Loaded for each task: that takes a moment, while a kept one would take memory from all later steps.
+    encoder, last = PieceEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
     for batch in batches:
         rows = []
         for row, text in enumerate(batch.column(1)):
@@ -210,7 +205,7 @@ def pack_documents(
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, piece long, start long, length long, ids_crc32 long"
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    pieces = store(texts.mapInArrow(partial(_cut, tokenizer=tokenizer, capacity=capacity, end_id=end_id), schema))
+    pieces = store(texts.mapInArrow(on_batches(_cut, tokenizer=tokenizer, capacity=capacity, end_id=end_id), schema))
 
     # Numbers within a length: by part of the rows, after those of the parts before.
     parts = 4 * shuffle_partitions(docs.sparkSession)
@@ -223,6 +218,6 @@ def pack_documents(
     ranked = dealt.withColumn("number", F.row_number().over(within)).join(bases, ["length", "part"])
     return (
         ranked.select("id", "piece", "start", "length", "ids_crc32", (F.col("base") + F.col("number") - 1).alias("rank"))
-        .mapInArrow(partial(_place, places=plan(histogram, capacity)), f"{schema}, sequence_id long, offset long")
+        .mapInArrow(on_batches(_place, places=plan(histogram, capacity)), f"{schema}, sequence_id long, offset long")
         .withColumnRenamed("id", id_col)
     )

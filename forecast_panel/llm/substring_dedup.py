@@ -14,14 +14,13 @@ equal with a chance of one in four billion.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecast_panel.llm.frames import on_group, shuffle_partitions, store
+from forecast_panel.llm.frames import on_batches, on_group, releasing, shuffle_partitions, store
 from forecast_panel.llm.text import FINE_SLICE_BYTES, mix, small_batches, span_hashes, window_hashes, word_slices
 
 #: Words of the n-grams among which a window's minimiser is chosen.
@@ -32,7 +31,7 @@ BROADCAST_INTERVALS = 4_000_000
 #: Bytes of text for each bucket of minimisers, so that a bucket's memory does not grow with the corpus.
 BUCKET_BYTES = 8 << 20
 #: Words of a bucket that are sorted at once.
-SLICE_WORDS = 1 << 20
+SLICE_WORDS = 1 << 18
 
 _PACKED = "bucket int, codes binary, lengths binary, times binary, text_keys binary, starts binary, strings binary"
 _NAMES = [field.split()[0] for field in _PACKED.split(", ")]
@@ -156,6 +155,7 @@ def _repeated(table: pa.Table, window: int) -> pa.Table:
     return pa.table({"text_key": np.repeat(keys, runs), "start": base + begin[which], "end": base + stop[which] + window})
 
 
+@releasing
 def _without(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     """Texts as their kept words with one space between them."""
     n_words, n_removed, kept = [], [], []
@@ -185,7 +185,7 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", window: int = 35)
     marks = (
         docs.where(F.col(text_col).isNotNull())
         .select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-        .mapInArrow(partial(_pack, window=window, buckets=buckets), _PACKED)
+        .mapInArrow(on_batches(_pack, window=window, buckets=buckets), _PACKED)
         .groupBy("bucket")
         .applyInArrow(on_group(_repeated, window=window), "text_key long, start long, end long")
     )

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecast_panel.llm.frames import releasing
 from forecast_panel.llm.labelled import labelled_sample
 from forecast_panel.llm.text import Words, lower_ascii_table, span_hashes, word_slices
 
@@ -88,20 +89,26 @@ class ToxicityNetwork:
     def embed(self, rows: np.ndarray) -> np.ndarray:
         return sum(self.p["words"][i][rows[:, i]] for i in range(INPUTS)) * (rows[:, :1] < BUCKETS)
 
-    def forward(self, driven: np.ndarray, at: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, dict]:
-        """Scores of windows; driven[d] has each word's input to the gates of direction d."""
+    def forward(self, driven: np.ndarray, at: np.ndarray, real: np.ndarray, learning: bool = False) -> tuple[np.ndarray, dict]:
+        """Scores of windows; driven[d] has each word's input to the gates of direction d.
+
+        Only learning needs the gates and states of every step; they are large.
+        """
         number = len(at)
-        states = np.zeros((2, WINDOW + 1, number, HIDDEN), np.float32)
-        gates = np.zeros((2, WINDOW, number, 2 * HIDDEN), np.float32)
+        both = np.zeros((WINDOW, number, 2 * HIDDEN), np.float32)
+        states = np.zeros((2, WINDOW + 1, number if learning else 0, HIDDEN), np.float32)
+        gates = np.zeros((2, WINDOW, number if learning else 0, 2 * HIDDEN), np.float32)
         for d in range(2):
+            state = np.zeros((number, HIDDEN), np.float32)
             for k in range(WINDOW):
                 t = k if d == 0 else WINDOW - 1 - k
-                g = driven[d][at[:, t]] + states[d, k] @ self.p["gates"][d]
+                g = driven[d][at[:, t]] + state @ self.p["gates"][d]
                 g[:, :HIDDEN] = _sigmoid(g[:, :HIDDEN]) * real[:, t, None]
                 g[:, HIDDEN:] = np.tanh(g[:, HIDDEN:])
-                gates[d, k] = g
-                states[d, k + 1] = states[d, k] + g[:, :HIDDEN] * (g[:, HIDDEN:] - states[d, k])
-        both = np.concatenate([states[0, 1:], states[1, :0:-1]], axis=2)
+                state = state + g[:, :HIDDEN] * (g[:, HIDDEN:] - state)
+                both[t, :, d * HIDDEN : (d + 1) * HIDDEN] = state
+                if learning:
+                    gates[d, k], states[d, k + 1] = g, state
         weight = np.where(real.T, both @ self.p["attention"], -1e9)
         weight = np.exp(weight - weight.max(axis=0))
         weight /= weight.sum(axis=0)
@@ -116,7 +123,7 @@ class ToxicityNetwork:
         used, inverse = np.unique(at, return_inverse=True)
         rows, at = rows[used], inverse.reshape(at.shape)
         embedded = self.embed(rows)
-        score, c = self.forward(self.drive(embedded), at, real)
+        score, c = self.forward(self.drive(embedded), at, real, learning=True)
         error = ((_sigmoid(score) - label) / len(label)).astype(np.float32)
         grad = {k: np.zeros_like(v) for k, v in self.p.items()}
         grad["output"], grad["offset"] = error @ c["pooled"], error.sum(keepdims=True)
@@ -175,6 +182,7 @@ def window_words(start: np.ndarray, end: np.ndarray, none: int) -> tuple[np.ndar
     return np.where(real, at, none), real
 
 
+@releasing
 def train(texts: list[str], labels: np.ndarray, seed: int = 0) -> ToxicityNetwork:
     """A network for texts labelled 1 (toxic) or 0."""
     slices = [(word_inputs(words)[:-1], np.diff(words.bounds)) for _, _, words in word_slices(pa.array(texts, pa.string()), _LETTERS)]
@@ -221,6 +229,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     net = train(texts, answers)
     net.moments = {}
 
+    @releasing
     def score(text: pa.Array) -> pa.Array:
         return pa.array(net.score(text), pa.float64())
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import tracemalloc
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from multiprocessing import get_context
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from forecast_panel.llm.frames import on_batches
 from forecast_panel.llm.ngram_join import ngram_sets
 from forecast_panel.llm.text import word_slices
 from forecast_panel.llm.toxicity import word_inputs
@@ -41,3 +45,26 @@ def test_network_inputs_hash_little_text_at_once(texts):
         assert sum(len(word_inputs(words)) - 1 for _, _, words in word_slices(texts)) == 300 * len(texts)
 
     assert _peak_mb(step) < 30
+
+
+def _own_mb() -> int:
+    return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) // 1024
+
+
+def _kept_mb() -> int:
+    """What this process still has of 120 MB that a step took and freed, all but the newest part."""
+    newest = []
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.ones(8000) for _ in range(2000)]
+        newest.append(parts[-1])
+        yield from batches
+
+    before = _own_mb()
+    assert list(on_batches(step)(iter([]))) == []
+    return _own_mb() - before
+
+
+def test_workers_give_freed_memory_back_after_a_step():
+    with get_context("spawn").Pool(1) as pool:
+        assert pool.apply(_kept_mb) < 30
